@@ -1,0 +1,20 @@
+"""Join helpers that only broadcast a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows above which a lookup side is joined by shuffle instead of broadcast.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting at most ``max_rows + 1`` of its rows.
+
+    The count stops early, so it is cheap on the small lookup sides it is
+    meant for; beyond the bound the join falls back to a shuffle join, where
+    adaptive execution handles skewed keys.
+    """
+    seen = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if seen <= max_rows else df
