@@ -116,11 +116,11 @@ def date_text_value(text: Column, strip=strip_whitespace) -> Column:
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.substring(t, 1, 3))
     named_month = F.format_string("%s-%02d-01", F.substring(t, 5, 4), month_no.cast("int"))
     return (
-        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
         .when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
               F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))))
-        .when(t.rlike(r"^\d{4}-\d{2}$"), F.try_to_date(F.concat(t, F.lit("-01")), F.lit("yyyy-MM-dd")))
-        .when(t.rlike(rf"^({months}) \d{{4}}$"), F.try_to_date(named_month, F.lit("yyyy-MM-dd")))
+        .when(t.rlike(r"^\d{4}-\d{2}$"), F.try_to_date(F.concat(t, F.lit("-01")), "yyyy-MM-dd"))
+        .when(t.rlike(rf"^({months}) \d{{4}}$"), F.try_to_date(named_month, "yyyy-MM-dd"))
     )
 
 
