@@ -86,41 +86,72 @@ def repeated_grain(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _model_checks(model: str, df: DataFrame, not_null: Sequence[str],
-                  accepted: Mapping[str, Sequence[str]]) -> DataFrame:
-    """not_null and accepted_values checks of one model in a single aggregate."""
+                  accepted: Mapping[str, Sequence[str]], keys: Sequence[str] = ()) -> DataFrame:
+    """not_null and accepted_values checks of one model in a single aggregate (per scope ``keys``)."""
     specs: list[tuple[str, str, Column]] = []
     for c in not_null:
         specs.append((c, "not_null", F.count_if(F.col(c).isNull())))
     for c, values in accepted.items():
         outside = F.when(F.col(c).isNotNull() & ~F.col(c).isin(list(values)), F.col(c))
         specs.append((c, "accepted_values", F.count_distinct(outside)))
-    agg = df.agg(*[expr.alias(f"_f{i}") for i, (_, _, expr) in enumerate(specs)])
+    agg = df.groupBy(*keys).agg(*[expr.alias(f"_f{i}") for i, (_, _, expr) in enumerate(specs)])
     rows = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("test"), F.col(f"_f{i}").cast("bigint").alias("failures"))
         for i, (c, t, _) in enumerate(specs)
     ]))
-    return agg.select(F.lit(model).alias("model"), rows.alias("r")).select("model", "r.*")
+    return agg.select(*keys, F.lit(model).alias("model"), rows.alias("r")).select(*keys, "model", "r.*")
 
 
-def _unique_check(model: str, df: DataFrame, column: str) -> DataFrame:
-    repeated = df.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
-    return repeated.agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
-        F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit("unique").alias("test"), "failures")
+def _unique_check(model: str, df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
+    repeated = df.where(F.col(column).isNotNull()).groupBy(*keys, column).count().where(F.col("count") > 1)
+    return repeated.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("failures")).select(
+        *keys, F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit("unique").alias("test"),
+        "failures")
+
+
+# The declared checks: (model, column, test).
+DECLARED_CHECKS = [
+    ("stg_building_consents", "consent_year", "not_null"), ("stg_building_consents", "all_dwellings", "not_null"),
+    ("stg_building_consents", "houses", "not_null"), ("stg_building_consents", "consent_year", "unique"),
+    ("stg_hud_rental", "region", "not_null"), ("stg_hud_rental", "period", "not_null"),
+    ("stg_hud_rental", "rental_price_index", "not_null"),
+    ("stg_mortgage_rates", "rate_date", "not_null"), ("stg_mortgage_rates", "rate_pct", "not_null"),
+    ("stg_mortgage_rates", "term", "not_null"), ("stg_mortgage_rates", "series", "not_null"),
+    ("stg_mortgage_rates", "term", "accepted_values"), ("stg_mortgage_rates", "series", "accepted_values"),
+    ("mart_affordability", "region", "not_null"), ("mart_affordability", "period", "not_null"),
+    ("mart_affordability", "rental_price_index", "not_null"),
+    ("mart_affordability", "supply_pressure", "accepted_values"),
+]
 
 
 def model_checks(stg_consents: DataFrame, stg_rental: DataFrame, stg_rates: DataFrame,
-                 mart: DataFrame) -> DataFrame:
-    """The seventeen declared column checks over the staging models and the mart."""
+                 mart: DataFrame, keys: Sequence[str] = (), scopes: DataFrame | None = None) -> DataFrame:
+    """The seventeen declared column checks over the staging models and the mart.
+
+    With ``keys``, the checks run per scope (for example per landing folder);
+    ``scopes`` lists every scope so that one without rows still reports its
+    seventeen checks, with zero failures.
+    """
     frames = [
-        _model_checks("stg_building_consents", stg_consents, ["consent_year", "all_dwellings", "houses"], {}),
-        _unique_check("stg_building_consents", stg_consents, "consent_year"),
-        _model_checks("stg_hud_rental", stg_rental, ["region", "period", "rental_price_index"], {}),
+        _model_checks("stg_building_consents", stg_consents, ["consent_year", "all_dwellings", "houses"], {}, keys),
+        _unique_check("stg_building_consents", stg_consents, "consent_year", keys),
+        _model_checks("stg_hud_rental", stg_rental, ["region", "period", "rental_price_index"], {}, keys),
         _model_checks("stg_mortgage_rates", stg_rates, ["rate_date", "rate_pct", "term", "series"],
-                      {"term": STAGED_TERMS, "series": ACCEPTED_SERIES}),
+                      {"term": STAGED_TERMS, "series": ACCEPTED_SERIES}, keys),
         _model_checks("mart_affordability", mart, ["region", "period", "rental_price_index"],
-                      {"supply_pressure": ACCEPTED_PRESSURE}),
+                      {"supply_pressure": ACCEPTED_PRESSURE}, keys),
     ]
-    return _union(frames).withColumn("passed", F.col("failures") == 0)
+    found = _union(frames)
+    if not keys:
+        found = found.withColumn("failures", F.coalesce(F.col("failures"), F.lit(0)).cast("bigint"))
+        return found.withColumn("passed", F.col("failures") == 0)
+    checks = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.lit(c).alias("column_name"),
+                                          F.lit(t).alias("test")) for m, c, t in DECLARED_CHECKS]))
+    grid = scopes.select(*keys, checks.alias("k")).select(*keys, "k.*")
+    out = grid.join(found, [*keys, "model", "column_name", "test"], "left")
+    return out.select(*keys, "model", "column_name", "test",
+                      F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"),
+                      (F.coalesce(F.col("failures"), F.lit(0)) == 0).alias("passed"))
 
 
 def rejects(raw_consents: DataFrame, raw_rental: DataFrame, raw_rates: DataFrame) -> dict[str, DataFrame]:
