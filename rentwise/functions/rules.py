@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 # or currency signs, type suffixes, NaN or Infinity.
 DECIMAL_NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 
-# Unicode white space, as Python's str.strip() sees it (tabs, line breaks, no-break spaces).
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# Every character Python's str.strip() treats as white space (tabs, line breaks, no-break spaces, ...),
+# derived from the Unicode database rather than listed by hand.
+WHITESPACE_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 _WHITESPACE_RUN = r"(?U)\s+"
 
 # English month names, January first, used in release file names and labels.
@@ -41,7 +42,7 @@ def strip_spaces(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (tabs, line breaks, no-break spaces)."""
-    return F.regexp_replace(_text(c), _EDGE_WHITESPACE, "")
+    return F.trim(_text(c), F.lit(WHITESPACE_CHARS))
 
 
 def collapse_whitespace(c: Column | str, sep: str = "_") -> Column:

@@ -95,8 +95,10 @@ def detect_header(cells: DataFrame, sheets: DataFrame | None = None) -> DataFram
     """Header row of each rate workbook's chosen sheet: the first row with a 'date' marker, else 4."""
     sheets = workbook_sheets(cells) if sheets is None else sheets
     rate_sheets = sheets.where(F.col("family") == "rates").select("path", "sheet")
+    # A cheap substring test first, so the exact white-space-stripped comparison runs on few cells.
+    candidate = F.lower(F.col("text")).contains("date")
     marker = F.lower(strip_whitespace(F.col("text"))) == "date"
-    markers = cells.where(marker).groupBy("path", "sheet").agg(F.min("row_idx").alias("_marker"))
+    markers = cells.where(candidate).where(marker).groupBy("path", "sheet").agg(F.min("row_idx").alias("_marker"))
     return rate_sheets.join(markers, ["path", "sheet"], "left").select(
         "path", "sheet",
         F.coalesce(F.col("_marker"), F.lit(RATES_DEFAULT_HEADER_ROW)).cast("int").alias("header_row"),

@@ -1,8 +1,11 @@
 """Jobs over the landed workbooks: scanning, sheet shaping, cleaning and release histories.
 
-A :class:`Workbooks` context decodes the landed files once (kept in the
-shared checkpoint folder) and derives the cell-table stages lazily, so each
-job only computes what it returns.
+A :class:`Workbooks` context decodes the landed files once and derives the
+cell-table stages lazily, so each job only computes what it returns.  The
+decoded cells and the stages that several outputs reuse (data sheets, body
+cells, kept columns) are written once to the shared checkpoint folder: later
+stages read them instead of re-deriving them, and a lost executor re-reads
+files instead of re-running the decode.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions import integer_rule, last_segment, RELEASE_MONTH_ABBREVIATIONS, MONTH_NAMES, strip_whitespace
 from rentwise.operators import sheets as H
-from rentwise.session import publish_table
+from rentwise.session import materialize, publish_table
 from rentwise.sources import releases as R
 from rentwise.sources.tables import read_table
 from rentwise.sources.workbooks import decoded_once, scan_workbooks as scan, unreadable_files
@@ -44,15 +47,15 @@ class Workbooks:
 
     @cached_property
     def sheets(self) -> DataFrame:
-        return H.data_sheets(self.cells)
+        return materialize(H.data_sheets(self.cells))
 
     @cached_property
     def body(self) -> DataFrame:
-        return H.body_cells(self.cells, self.sheets)
+        return materialize(H.body_cells(self.cells, self.sheets))
 
     @cached_property
     def kept(self) -> DataFrame:
-        return H.kept_columns(self.body)
+        return materialize(H.kept_columns(self.body))
 
     @cached_property
     def consents_cells(self) -> DataFrame:

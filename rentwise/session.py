@@ -45,14 +45,17 @@ def new_version() -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing ``df`` to the shared checkpoint folder.
+    """Cut lineage by writing ``df`` once as Parquet in the shared folder and reading it back.
 
-    Used where one expensive input (decoded workbooks) feeds several outputs,
-    so the bytes are decoded once and an executor loss re-reads files instead
-    of recomputing the decode.
+    Used where one expensive input (decoded workbooks, shaped cells) feeds
+    several outputs: it is computed in a single pass, later stages read only
+    the columns they need, and a lost executor re-reads files instead of
+    recomputing the stage.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = job_folder(spark, "stages", new_version())
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def publish_table(df: DataFrame, name: str, sort_by: list | None = None,

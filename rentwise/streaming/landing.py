@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.operators import sheets as H
+from rentwise.plans.workbooks import Workbooks
 from rentwise.session import job_folder, new_version
 from rentwise.sources.tables import read_table
-from rentwise.sources.workbooks import decode_workbooks, scan_workbooks, unreadable_files
 
 STATUS_SCHEMA = "path string, family string, status string, row_count bigint, batch_id bigint, attempt string"
 
@@ -38,43 +38,28 @@ class LandingIngest:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Decode and clean the files of one micro-batch."""
         attempt = new_version()
-        files = batch.select("path", "content").persist()
-        try:
-            decoded = decode_workbooks(files).persist()
-            cells = scan_workbooks(decoded)
-            sheets = H.workbook_sheets(cells)
-            data = H.data_sheets(cells)
-            body = H.body_cells(cells, data)
-            kept = H.kept_columns(body)
-            consents = H.clean_consents_cells(body, kept)
-            rental = H.clean_rental(body, kept)
-            rates = H.clean_rates(cells, body, kept)
-            counts = (consents.groupBy("path").agg(F.count_distinct("row_idx").alias("row_count"))
-                      .unionByName(rental.groupBy("path").agg(F.count(F.lit(1)).alias("row_count")))
-                      .unionByName(rates.groupBy("path").agg(F.count(F.lit(1)).alias("row_count"))))
-            tag = [F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt")]
-            family = H.file_family(F.col("path"))
-            status = (files.select("path", family.alias("family"))
-                      .join(unreadable_files(decoded).select("path", F.lit(True).alias("unreadable")), "path", "left")
-                      .join(sheets.select("path", F.lit(True).alias("readable")), "path", "left")
-                      .join(data.select("path", F.lit(True).alias("has_sheet")), "path", "left")
-                      .join(counts, "path", "left"))
-            state = (F.when(F.col("family").isNull(), "ignored")
-                     .when(F.col("unreadable") | F.col("readable").isNull(), "unreadable")
-                     .when(F.col("has_sheet").isNull(), "no_sheet")
-                     .otherwise("cleaned"))
-            status = status.select(
-                "path", "family", state.alias("status"),
-                F.when(state == "cleaned", F.coalesce(F.col("row_count"), F.lit(0))).cast("bigint").alias("row_count"),
-                *tag)
-            self._append(H.clean_consents(body, kept).select("*", *tag), "consents")
-            self._append(rental.select("*", *tag), "rental")
-            self._append(rates.select("*", *tag), "rates")
-            self._append(unreadable_files(decoded).select("*", *tag), "quarantine")
-            self._append(status, "status")
-            decoded.unpersist()
-        finally:
-            files.unpersist()
+        wb = Workbooks(batch.select("path", "content"))
+        counts = (wb.consents_cells.groupBy("path").agg(F.count_distinct("row_idx").alias("row_count"))
+                  .unionByName(wb.rental_rows.groupBy("path").agg(F.count(F.lit(1)).alias("row_count")))
+                  .unionByName(wb.rate_rows.groupBy("path").agg(F.count(F.lit(1)).alias("row_count"))))
+        tag = [F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(attempt).alias("attempt")]
+        status = (wb.decoded.groupBy("path").agg(F.max(F.col("error").isNotNull()).alias("unreadable"))
+                  .join(wb.sheets.select("path", F.lit(True).alias("has_sheet")), "path", "left")
+                  .join(counts, "path", "left")
+                  .withColumn("family", H.file_family(F.col("path"))))
+        state = (F.when(F.col("family").isNull(), "ignored")
+                 .when(F.col("unreadable"), "unreadable")
+                 .when(F.col("has_sheet").isNull(), "no_sheet")
+                 .otherwise("cleaned"))
+        status = status.select(
+            "path", "family", state.alias("status"),
+            F.when(state == "cleaned", F.coalesce(F.col("row_count"), F.lit(0))).cast("bigint").alias("row_count"),
+            *tag)
+        self._append(H.clean_consents(wb.body, wb.kept).select("*", *tag), "consents")
+        self._append(wb.rental_rows.select("*", *tag), "rental")
+        self._append(wb.rate_rows.select("*", *tag), "rates")
+        self._append(wb.unreadable.select("*", *tag), "quarantine")
+        self._append(status, "status")
 
     def read(self, part: str, schema: str | None = None) -> DataFrame:
         """Rows of one output, keeping only the newest attempt of each batch."""

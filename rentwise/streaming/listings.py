@@ -87,7 +87,13 @@ class WeeklyListings:
         new_first.write.parquet(self._path(f"first_seen/version={new_version()}"))
 
         # Rows are only ever appended; equal rows (also from a replayed batch) count once when read.
-        rows.write.mode("append").partitionBy("week_start").parquet(self._path("rows"))
+        # Few files per week: a batch spanning many weeks writes one file per week, a batch of a
+        # few weeks still spreads each week over several tasks.
+        tasks = spark.sparkContext.defaultParallelism
+        spread = max(1, -(-tasks // max(1, weeks.count())))
+        salt = F.pmod(F.xxhash64("listing_id"), F.lit(spread))
+        rows.repartition(tasks, "week_start", salt).write.mode("append").partitionBy("week_start") \
+            .parquet(self._path("rows"))
 
         week_rows = (self._read("rows").join(F.broadcast(affected), "week_start", "left_semi")
                      .dropDuplicates())
@@ -100,7 +106,7 @@ class WeeklyListings:
         # Each rewrite of a week is a new version of that week; readers take the newest.
         version = new_version()
         stamped = affected.select("week_start", F.lit(version).alias("version")).join(weekly, "week_start", "left")
-        stamped.write.mode("append").partitionBy("week_start").parquet(self._path("weekly"))
+        stamped.repartition("week_start").write.mode("append").partitionBy("week_start").parquet(self._path("weekly"))
         affected.unpersist()
 
     def result(self) -> DataFrame:
