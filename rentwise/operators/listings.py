@@ -116,9 +116,17 @@ STATE_VALUES = ["region", "suburb", "property_type", "bedrooms", "asking_price",
 
 
 def _newest_first(df: DataFrame):
-    """Ordering key: newest fetch first, then the smallest asking price, NULL price last."""
+    """Ordering key: newest fetch first, then the smallest asking price, NULL price last.
+
+    Remaining ties (equal fetch time and price, other values differing) are
+    broken deterministically: non-NULL values first, then the larger value,
+    column by column.
+    """
+    ties = []
+    for c, empty in (("region", ""), ("suburb", ""), ("property_type", ""), ("bedrooms", -1), ("status", "")):
+        ties += [F.col(c).isNotNull(), F.coalesce(F.col(c), F.lit(empty))]
     return F.struct(F.col("fetched_at"), F.col("asking_price").isNotNull(),
-                    -F.coalesce(F.col("asking_price"), F.lit(0.0)))
+                    -F.coalesce(F.col("asking_price"), F.lit(0.0)), *ties)
 
 
 def listing_state(snapshots: DataFrame) -> DataFrame:
