@@ -2,7 +2,7 @@
 
 Every check is one aggregate per table (partial aggregation happens before
 the shuffle), and results are small tables of counts rather than rows pulled
-to the driver.
+to the Spark driver.
 """
 
 from __future__ import annotations

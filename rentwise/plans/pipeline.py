@@ -28,10 +28,6 @@ RAW_TABLE_NAMES = {"building_consents": "BUILDING_CONSENTS", "hud_rental_index":
                    "mortgage_rates": "MORTGAGE_RATES"}
 
 
-def _data_sheet_present(family: str):
-    return F.col("has_consents_sheet") if family == "consents" else F.col("has_rental_sheet")
-
-
 # ---------------------------------------------------------------- snapshots
 
 def write_snapshots(requests: DataFrame, landed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.functions import integer_rule, last_segment, RELEASE_MONTH_ABBREVIATIONS, MONTH_NAMES, strip_whitespace
+from rentwise.functions import MONTH_NAMES, RELEASE_MONTH_ABBREVIATIONS, integer_rule, last_segment, strip_whitespace
 from rentwise.operators import sheets as H
 from rentwise.session import materialize, publish_table
 from rentwise.sources import releases as R

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentwise.functions import MONTH_NAMES, RELEASE_MONTH_ABBREVIATIONS, last_segment, month_name
+from rentwise.functions import RELEASE_MONTH_ABBREVIATIONS, last_segment, month_name
 
 STATS_SOURCES = ["building_consents", "hud_rental_index"]
 # Rate sources and the exact workbook name each one expects.

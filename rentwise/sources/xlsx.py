@@ -5,7 +5,7 @@ tasks; it depends on the standard library only, so it ships to Python
 workers as it is.  A workbook is a zip archive of XML parts: the workbook
 part lists the sheets in order, relationship parts point to each sheet,
 shared strings and styles, and each sheet holds sparse ``<c>`` cells with an
-A1-style reference.
+A1-style cell reference.
 
 Each cell comes out as ``(sheet, sheet_idx, row_idx, col_idx, kind, text)``
 with 0-based positions.  ``kind`` is ``string``, ``number``, ``date``,
@@ -22,10 +22,7 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 
-MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 DOC_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
-STRICT_MAIN_NS = "http://purl.oclc.org/ooxml/spreadsheetml/main"
 
 # Built-in number formats that show dates or times (ECMA-376 Part 1, 18.8.30).
 BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}

@@ -1,4 +1,4 @@
-"""Staging models, the mart and the checks: golden rows and agreement with the reference SQL."""
+"""Staging models, the mart and the checks: golden rows and agreement with the SQL that states each result."""
 
 from __future__ import annotations
 
@@ -123,7 +123,7 @@ QUERIES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, data_root, folder, name):
+def test_query_matches_expected_sql(spark, data_root, folder, name):
     data_dir = data_root / folder
     got = rows_of(QUERIES[name](spark, str(data_dir)).collect())
     want = rows_of(duck(data_dir).execute((SQL_DIR / f"{name}.sql").read_text()).fetchall())

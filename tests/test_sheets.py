@@ -45,7 +45,7 @@ def py_number(kind, text):
     return None
 
 
-def reference(cells):
+def plain_python_clean(cells):
     """Clean every workbook in plain Python: consents cells, rental rows, rate rows."""
     by_path = defaultdict(list)
     for c in cells:
@@ -141,28 +141,28 @@ def reference(cells):
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def shaped(request, spark, data_root):
     wb = Workbooks.from_dir(spark, str(data_root / request.param))
-    return wb, reference(wb.cells.collect())
+    return wb, plain_python_clean(wb.cells.collect())
 
 
-def test_clean_consents_matches_reference(shaped):
+def test_clean_consents_matches_plain_python(shaped):
     wb, (consents, _, _, _) = shaped
     assert consents
     assert rows_of(H.clean_consents(wb.body, wb.kept).collect()) == rows_of(consents)
 
 
-def test_clean_rental_matches_reference(shaped):
+def test_clean_rental_matches_plain_python(shaped):
     wb, (_, rental, _, _) = shaped
     assert rental
     assert rows_of(wb.rental_rows.collect()) == rows_of(rental)
 
 
-def test_clean_rates_matches_reference(shaped):
+def test_clean_rates_matches_plain_python(shaped):
     wb, (_, _, rates, _) = shaped
     assert rates
     assert rows_of(wb.rate_rows.collect()) == rows_of(rates)
 
 
-def test_prepare_consents_matches_reference(shaped):
+def test_prepare_consents_matches_plain_python(shaped):
     wb, (_, _, _, prepared) = shaped
     assert rows_of(H.prepare_consents(wb.consents_cells).collect()) == rows_of(prepared)
 
