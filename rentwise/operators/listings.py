@@ -16,8 +16,15 @@ from rentwise.functions import guarded_ratio, month_start, utc_date
 
 
 def distinct_rows(snapshots: DataFrame) -> DataFrame:
-    """Rows equal in every column count once."""
-    return snapshots.dropDuplicates()
+    """Rows equal in every column count once.
+
+    The rows are hash-partitioned by listing id first: equal rows share a
+    listing id, so the de-duplication needs no shuffle of its own, and the
+    same partitioning already satisfies a following distinct count of
+    listings grouped by region and month (its first phase groups by region,
+    month and listing).  One wide shuffle, keyed by a value with no hot keys.
+    """
+    return snapshots.repartition("listing_id").dropDuplicates()
 
 
 def listings_monthly(snapshots: DataFrame) -> DataFrame:
