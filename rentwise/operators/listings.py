@@ -9,7 +9,7 @@ has no hot values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions import guarded_ratio, month_start, utc_date
@@ -148,3 +148,28 @@ def listing_state(snapshots: DataFrame) -> DataFrame:
         F.count_distinct("fetched_at").alias("fetches"),
         F.max_by(F.struct(*STATE_VALUES), _newest_first(snapshots)).alias("v"),
     ).select("listing_id", "first_seen", "last_seen", "fetches", *[F.col(f"v.{c}").alias(c) for c in STATE_VALUES])
+
+
+def listing_price_cuts(snapshots: DataFrame) -> DataFrame:
+    """Per region and UTC month of fetch: listings, listings whose asking price was cut, and the mean cut.
+
+    A listing's price at a fetch is the smallest non-NULL asking price among
+    its distinct rows of that fetch; a cut is a fetch whose price is below the
+    price at the listing's previous fetch.  ``cut_share`` is price_cuts over
+    listings and ``avg_cut_pct`` the mean cut in percent of the earlier price.
+    The listing-id partitioning of :func:`distinct_rows` also serves the
+    per-fetch collapse and the per-listing window, so only the small partial
+    aggregates are shuffled again.
+    """
+    fetches = distinct_rows(snapshots).groupBy("listing_id", "fetched_at").agg(
+        F.min("region").alias("region"), F.min("asking_price").alias("price"))
+    previous = F.lag("price").over(Window.partitionBy("listing_id").orderBy("fetched_at"))
+    steps = fetches.withColumn("prev_price", previous).withColumn(
+        "cut", F.col("price") < F.col("prev_price"))
+    monthly = steps.groupBy("region", month_start(utc_date("fetched_at")).alias("month")).agg(
+        F.count_distinct("listing_id").alias("listings"),
+        F.count_distinct(F.when(F.col("cut"), F.col("listing_id"))).alias("price_cuts"),
+        F.avg(F.when(F.col("cut"), (F.col("prev_price") - F.col("price")) / F.col("prev_price") * 100))
+        .alias("avg_cut_pct"))
+    return monthly.select("region", "month", "listings", "price_cuts",
+                          (F.col("price_cuts") / F.col("listings")).alias("cut_share"), "avg_cut_pct")

@@ -233,3 +233,8 @@ def supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How monthly listing growth responds to one-year special rate changes, per region."""
     return L.rate_sensitivity(listings_monthly(spark, data_dir), _monthly_rate(spark, data_dir))
+
+
+def listing_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings with an asking-price cut per region and month, with the mean cut."""
+    return L.listing_price_cuts(read_table(spark, data_dir, "listing_snapshots"))

@@ -30,15 +30,24 @@ DECODED_SCHEMA = StructType([
 CELL_COLUMNS = ["path", "sheet", "sheet_idx", "row_idx", "col_idx", "kind", "text"]
 
 
+# Files per decoding task on average; bounds the bytes one Arrow batch of file contents holds.
+FILES_PER_TASK = 64
+
+
 def decode_workbooks(landed: DataFrame, partitions: int | None = None) -> DataFrame:
     """Decode every landed file; readable files give cells, others one row with ``error`` set.
 
     ``landed`` needs ``path`` and ``content``.  Files are hash-spread by path
-    over ``partitions`` tasks (default: the cluster's parallelism) so that
-    decoding runs in parallel whatever the input file layout.
+    over ``partitions`` tasks so that decoding runs in parallel whatever the
+    input file layout.  By default there are at least as many tasks as the
+    cluster's parallelism and about :data:`FILES_PER_TASK` files per task, so
+    the number of tasks grows with the number of files (counted from the
+    listing, never from the bytes).
     """
-    n = partitions or landed.sparkSession.sparkContext.defaultParallelism
-    files = landed.select("path", "content").repartition(max(int(n), 1), "path")
+    if partitions is None:
+        files_count = landed.select("path").count()
+        partitions = max(landed.sparkSession.sparkContext.defaultParallelism, -(-files_count // FILES_PER_TASK))
+    files = landed.select("path", "content").repartition(max(int(partitions), 1), "path")
     return files.mapInArrow(xlsx.decode_arrow_batches, DECODED_SCHEMA)
 
 

@@ -3,11 +3,12 @@
 The feed is read with Structured Streaming; each micro-batch is folded into
 stored state by ``foreachBatch``:
 
-* ``rows``: the distinct snapshot rows, partitioned by week, so a batch only
-  rewrites the weeks it touches;
+* ``rows``: the snapshot rows, appended and partitioned by the month of their
+  week, so a batch only reads back the weeks it touches;
 * ``first_seen``: each listing's earliest fetch, which decides the week it
   counts as new in;
-* ``weekly``: the result per region and week, rewritten for affected weeks.
+* ``weekly``: the result per region and week, a new version of every
+  affected week (readers take the newest).
 
 Every step is a union followed by a de-duplication or a minimum, so
 re-running a batch after a failure gives the same state (the checkpoint's
@@ -92,11 +93,15 @@ class WeeklyListings:
         tasks = spark.sparkContext.defaultParallelism
         spread = max(1, -(-tasks // max(1, weeks.count())))
         salt = F.pmod(F.xxhash64("listing_id"), F.lit(spread))
-        rows.repartition(tasks, "week_start", salt).write.mode("append").partitionBy("week_start") \
-            .parquet(self._path("rows"))
-
-        week_rows = (self._read("rows").join(F.broadcast(affected), "week_start", "left_semi")
-                     .dropDuplicates())
+        rows.withColumn("week_month", F.trunc("week_start", "month")).repartition(tasks, "week_start", salt) \
+            .write.mode("append").partitionBy("week_month").parquet(self._path("rows"))
+
+        # The touched weeks are few (bounded by the calendar span of one batch); filtering on them
+        # by value prunes the stored rows to those week partitions before any shuffle.
+        touched = [r[0] for r in affected.collect()]
+        months = sorted({d.replace(day=1) for d in touched})
+        week_rows = (self._read("rows").where(F.col("week_month").isin(months) & F.col("week_start").isin(touched))
+                     .drop("week_month").dropDuplicates())
         tagged = week_rows.join(self._latest_first_seen(), "listing_id", "left").withColumn(
             "is_new", week_start(F.col("first_seen")) == F.col("week_start"))
         weekly = tagged.groupBy("region", "week_start").agg(
@@ -106,7 +111,8 @@ class WeeklyListings:
         # Each rewrite of a week is a new version of that week; readers take the newest.
         version = new_version()
         stamped = affected.select("week_start", F.lit(version).alias("version")).join(weekly, "week_start", "left")
-        stamped.repartition("week_start").write.mode("append").partitionBy("week_start").parquet(self._path("weekly"))
+        stamped.withColumn("week_month", F.trunc("week_start", "month")).repartition("week_month") \
+            .write.mode("append").partitionBy("week_month").parquet(self._path("weekly"))
         affected.unpersist()
 
     def result(self) -> DataFrame:
@@ -116,6 +122,7 @@ class WeeklyListings:
             return self.spark.createDataFrame(
                 [], "region string, week_start date, listings bigint, new_listings bigint, avg_asking_price double")
         newest = weekly.groupBy("week_start").agg(F.max("version").alias("version"))
+        weekly = weekly.drop("week_month")
         current = weekly.join(newest, ["week_start", "version"]).where(F.col("region").isNotNull())
         return current.select("region", F.col("week_start").cast("date").alias("week_start"), "listings",
                               "new_listings", "avg_asking_price")

@@ -118,6 +118,7 @@ QUERIES = {
     "listings_monthly": models.listings_monthly, "price_affordability": models.price_affordability,
     "supply_gap": models.supply_gap, "rate_sensitivity": models.rate_sensitivity,
     "listing_current_state": listing_state.listing_current_state,
+    "listing_price_cuts": models.listing_price_cuts,
 }
 
 
