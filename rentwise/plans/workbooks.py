@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.functions import MONTH_NAMES, RELEASE_MONTH_ABBREVIATIONS, integer_rule, last_segment, strip_whitespace
@@ -31,7 +31,21 @@ class Workbooks:
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Workbooks":
-        return cls(read_table(spark, data_dir, "landed_files"))
+        """The workbooks of ``<data_dir>/landed_files``, reusing stages already written in this session.
+
+        Stages are reused only while the table's files are unchanged (same
+        names, sizes and modification times), so a changed landing table is
+        decoded again.
+        """
+        path = f"{data_dir.rstrip('/')}/landed_files.parquet"
+        key = (spark.sparkContext.applicationId, path)
+        signature = _files_signature(spark, path)
+        cached = _SESSION_WORKBOOKS.get(key)
+        if cached is not None and cached[0] == signature:
+            return cached[1]
+        wb = cls(read_table(spark, data_dir, "landed_files"))
+        _SESSION_WORKBOOKS[key] = (signature, wb)
+        return wb
 
     @cached_property
     def decoded(self) -> DataFrame:
@@ -70,6 +84,25 @@ class Workbooks:
         return H.clean_rates(self.cells, self.body, self.kept)
 
 
+# Workbooks already decoded per Spark application and landing table, with the table's file signature.
+_SESSION_WORKBOOKS: dict[tuple[str, str], tuple[tuple, Workbooks]] = {}
+
+
+def _files_signature(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files under ``path`` (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return ()
+    found = fs.listFiles(jpath, True)
+    out = []
+    while found.hasNext():
+        st = found.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-empty cell of every readable landed workbook; unreadable files are listed apart."""
     wb = Workbooks.from_dir(spark, data_dir)
@@ -195,7 +228,7 @@ def resolve_rate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- release histories
 
-def _release_month(name, pattern: str, months: list[str], lower: bool) -> "F.Column":
+def _release_month(name, pattern: str, months: list[str], lower: bool) -> Column:
     m = F.regexp_extract(name, pattern, 1)
     y = F.regexp_extract(name, pattern, 2)
     names = [x.lower() for x in months] if lower else months
@@ -250,7 +283,7 @@ def consent_release_history(spark: SparkSession, data_dir: str) -> DataFrame:
                        *[F.col(f"w.{c}").alias(c) for c in CONSENT_COUNTS], F.col("files").alias("releases"))
 
 
-def drop_day(path) -> "F.Column":
+def drop_day(path) -> Column:
     """The yyyymmdd day at the end of a 'drop-<n>-<yyyymmdd>' folder name in a path."""
     day = F.regexp_extract(path, r"/drop-\d+-(\d{8})(/|$)", 1)
     return F.when(day != "", F.try_to_date(day, "yyyyMMdd"))

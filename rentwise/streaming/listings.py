@@ -18,7 +18,7 @@ land in their own week and still count; nothing is dropped by a watermark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.functions import utc_date
@@ -26,7 +26,7 @@ from rentwise.session import job_folder, new_version
 from rentwise.sources.tables import read_table
 
 
-def week_start(ts) -> "F.Column":
+def week_start(ts) -> Column:
     """The Monday (UTC date) that starts the week of a timestamp."""
     d = utc_date(ts)
     return F.date_sub(d, ((F.dayofweek(d) + 5) % 7).cast("int"))
