@@ -77,7 +77,7 @@ def ingest_stats_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_table(spark, data_dir, "landed_files")
     chosen = R.latest_release(requests, landed.select("path"))
     write_snapshots(requests, landed)
-    wb = Workbooks(landed.join(chosen.where(F.col("path").isNotNull()).select("path").distinct(), "path", "left_semi"))
+    wb = Workbooks.for_paths(spark, data_dir, chosen.where(F.col("path").isNotNull()))
     sheets = H.workbook_sheets(wb.cells)
     counts = (wb.consents_cells.groupBy("path").agg(F.count_distinct("row_idx").alias("n"))
               .unionByName(wb.rental_rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"))))
@@ -107,7 +107,7 @@ def ingest_rate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "ingest_requests")
     landed = read_table(spark, data_dir, "landed_files")
     chosen = R.resolve_rate_files(requests, landed.select("path"))
-    wb = Workbooks(landed.join(chosen.where(F.col("path").isNotNull()).select("path").distinct(), "path", "left_semi"))
+    wb = Workbooks.for_paths(spark, data_dir, chosen.where(F.col("path").isNotNull()))
     sheets = H.workbook_sheets(wb.cells).select("path", F.lit(True).alias("readable"), F.lit(True).alias("has_sheet"))
     stats = wb.rate_rows.groupBy("path").agg(
         F.count(F.lit(1)).alias("n"), F.min("date").alias("lo"), F.max("date").alias("hi"))
@@ -135,10 +135,13 @@ def _drops(requests: DataFrame) -> DataFrame:
         drop_day(folder).alias("drop_day"))
 
 
-def drop_loads(requests: DataFrame, landed: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+def drop_loads(requests: DataFrame, landed: DataFrame,
+               open_workbooks=None) -> tuple[DataFrame, dict[str, DataFrame]]:
     """What each drop loads: per (landing_dir, table) a loaded flag, plus the rows per table.
 
     The rows of each table carry the ``landing_dir`` that loaded them.
+    ``open_workbooks(paths)`` gives the decoded workbooks of the chosen paths
+    (by default they are decoded from ``landed``).
     """
     files = landed.select("path")
     stats_latest = R.latest_requests(requests.where(F.col("source").isin(R.STATS_SOURCES)), ["landing_dir", "source"])
@@ -146,7 +149,10 @@ def drop_loads(requests: DataFrame, landed: DataFrame) -> tuple[DataFrame, dict[
                                                               "request_id")
     rate_chosen = chosen_rate_files(requests, files)
     wanted = stats_chosen.select("path").unionByName(rate_chosen.select("path")).where(F.col("path").isNotNull())
-    wb = Workbooks(landed.join(wanted.distinct(), "path", "left_semi"))
+    if open_workbooks is None:
+        wb = Workbooks(landed.join(wanted.distinct(), "path", "left_semi"))
+    else:
+        wb = open_workbooks(wanted)
     sheets = H.workbook_sheets(wb.cells)
 
     consents_src = stats_chosen.where(F.col("source") == "building_consents").join(
@@ -192,20 +198,19 @@ def standing_sources(status: DataFrame) -> DataFrame:
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each drop's chosen releases into its area's three raw tables and report what was loaded.
 
-    Stores, per table, the rows each drop loaded and the tables standing in
-    each area after its last drop; columns follow the declared raw layouts by
-    name, absent ones as typed NULLs.  A rebuild from the same inputs stores
+    Stores, per table, the table standing in each area after its last drop
+    (partitioned by area); columns follow the declared raw layouts by name,
+    absent ones as typed NULLs.  A rebuild from the same inputs stores
     the same rows.
     """
     requests = read_table(spark, data_dir, "ingest_requests")
     landed = read_table(spark, data_dir, "landed_files")
-    status, rows = drop_loads(requests, landed)
+    status, rows = drop_loads(requests, landed, lambda paths: Workbooks.for_paths(spark, data_dir, paths))
     status = publish_table(status, "raw_load_status")
     standing = standing_sources(status)
     last = standing.groupBy("area", "table_name").agg(
         F.max_by("source_dir", F.struct("drop_day", "landing_dir")).alias("source_dir"))
     for name, df in rows.items():
-        publish_table(df, f"raw_loads_{name}", partition_by=["landing_dir"])
         current = df.join(last.where(F.col("table_name") == name).select("area", F.col("source_dir").alias("landing_dir")),
                           "landing_dir").drop("landing_dir")
         publish_table(current, f"raw_{name}", partition_by=["area"])
@@ -223,7 +228,7 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "ingest_requests")
     landed = read_table(spark, data_dir, "landed_files")
     write_snapshots(requests, landed)
-    status, rows = drop_loads(requests, landed)
+    status, rows = drop_loads(requests, landed, lambda paths: Workbooks.for_paths(spark, data_dir, paths))
     standing = standing_sources(publish_table(status, "refresh_load_status")).where(F.col("source_dir").isNotNull())
     keys = ["landing_dir"]
 

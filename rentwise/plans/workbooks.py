@@ -47,6 +47,23 @@ class Workbooks:
         _SESSION_WORKBOOKS[key] = (signature, wb)
         return wb
 
+    @classmethod
+    def for_paths(cls, spark: SparkSession, data_dir: str, paths: DataFrame) -> "Workbooks":
+        """The workbooks of the given paths only.
+
+        Every shaping step works one workbook at a time, so when this session
+        already decoded the whole (unchanged) landing table its stages are
+        reused, filtered to ``paths``; otherwise only these files are decoded.
+        """
+        landed_path = f"{data_dir.rstrip('/')}/landed_files.parquet"
+        cached = _SESSION_WORKBOOKS.get((spark.sparkContext.applicationId, landed_path))
+        wanted = paths.select("path").distinct()
+        if cached is not None and cached[0] == _files_signature(spark, landed_path) \
+                and "decoded" in cached[1].__dict__:
+            return _Subset(cached[1], wanted)
+        landed = read_table(spark, data_dir, "landed_files")
+        return cls(landed.join(wanted, "path", "left_semi"))
+
     @cached_property
     def decoded(self) -> DataFrame:
         return decoded_once(self.landed)
@@ -84,6 +101,34 @@ class Workbooks:
         return H.clean_rates(self.cells, self.body, self.kept)
 
 
+class _Subset(Workbooks):
+    """Stages of an already decoded set of workbooks, restricted to some paths."""
+
+    def __init__(self, full: Workbooks, paths: DataFrame):
+        super().__init__(full.landed.join(paths, "path", "left_semi"))
+        self._full = full
+        self._paths = paths
+
+    def _only(self, df: DataFrame) -> DataFrame:
+        return df.join(self._paths, "path", "left_semi")
+
+    @cached_property
+    def decoded(self) -> DataFrame:
+        return self._only(self._full.decoded)
+
+    @cached_property
+    def sheets(self) -> DataFrame:
+        return self._only(self._full.sheets)
+
+    @cached_property
+    def body(self) -> DataFrame:
+        return self._only(self._full.body)
+
+    @cached_property
+    def kept(self) -> DataFrame:
+        return self._only(self._full.kept)
+
+
 # Workbooks already decoded per Spark application and landing table, with the table's file signature.
 _SESSION_WORKBOOKS: dict[tuple[str, str], tuple[tuple, Workbooks]] = {}
 
@@ -206,7 +251,7 @@ def prepare_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rate series found for each landing folder, stacked in the raw mortgage-rates layout."""
     landed = read_table(spark, data_dir, "landed_files")
     chosen = chosen_rate_files(_requests(spark, data_dir), landed.select("path")).where(F.col("path").isNotNull())
-    wb = Workbooks(landed.join(chosen.select("path").distinct(), "path", "left_semi"))
+    wb = Workbooks.for_paths(spark, data_dir, chosen)
     rows = wb.rate_rows.join(chosen.select("path", "landing_dir"), "path")
     return rows.select("landing_dir", "date", "term", F.col("rate_text").alias("rate_pct"), "series")
 
