@@ -182,4 +182,6 @@ def test_preview_rows_are_the_first_three_kept_rows(shaped):
     want = {(p, sorted(rows)[i]) for p, rows in firsts.items() for i in range(min(3, len(rows)))}
     got = H.preview_rows(wb.consents_cells).collect()
     assert {(r.path, r.row_idx) for r in got} == want
-    assert all(1 <= r.rank <= 3 for r in got)
+    for path, rows in firsts.items():
+        ranked = sorted((r.rank, r.row_idx) for r in got if r.path == path)
+        assert ranked == [(i + 1, row) for i, row in enumerate(sorted(rows)[:3])]
