@@ -173,3 +173,27 @@ def listing_price_cuts(snapshots: DataFrame) -> DataFrame:
         .alias("avg_cut_pct"))
     return monthly.select("region", "month", "listings", "price_cuts",
                           (F.col("price_cuts") / F.col("listings")).alias("cut_share"), "avg_cut_pct")
+
+
+def days_to_sell(snapshots: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per region and UTC month of sale: listings sold and how many weeks they were on the market.
+
+    A listing is sold at its first fetch with status 'sold'; its time on
+    market runs from its first fetch to that one, in weeks (UTC dates, days
+    over 7).  The region is the listing's region at the sold fetch (smallest
+    text if rows disagree).  Medians and 90th percentiles come from
+    percentile sketches, so even the largest region never holds all its
+    values in one group; groups smaller than ``accuracy`` are exact.
+    """
+    per_listing = snapshots.groupBy("listing_id").agg(
+        F.min("fetched_at").alias("first_seen"),
+        F.min(F.when(F.col("status") == "sold", F.struct("fetched_at", "region"))).alias("sold"))
+    sold = per_listing.where(F.col("sold").isNotNull()).select(
+        F.col("sold.region").alias("region"),
+        month_start(utc_date("sold.fetched_at")).alias("month"),
+        (F.datediff(utc_date("sold.fetched_at"), utc_date("first_seen")) / F.lit(7.0)).alias("weeks"))
+    return sold.groupBy("region", "month").agg(
+        F.count(F.lit(1)).alias("sold"),
+        F.avg("weeks").alias("avg_weeks"),
+        F.percentile_approx("weeks", 0.5, accuracy).alias("median_weeks"),
+        F.percentile_approx("weeks", 0.9, accuracy).alias("p90_weeks"))

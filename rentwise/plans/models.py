@@ -238,3 +238,8 @@ def rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings with an asking-price cut per region and month, with the mean cut."""
     return L.listing_price_cuts(read_table(spark, data_dir, "listing_snapshots"))
+
+
+def days_to_sell(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings sold per region and month, with mean, median and 90th-percentile weeks on the market."""
+    return L.days_to_sell(read_table(spark, data_dir, "listing_snapshots"))

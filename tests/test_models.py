@@ -156,3 +156,30 @@ def test_approx_counts_stay_within_bounds(spark, data_root):
         if r.exact < 100:
             assert abs(r.approx_listings - r.exact) <= 1
         assert abs(r.approx_listings - r.exact) <= 0.05 * r.exact
+
+
+def test_days_to_sell_matches_brute_force(spark, data_root):
+    import math
+    from collections import defaultdict
+    snaps = spark.read.parquet(str(data_root / "odd" / "listing_snapshots.parquet")).collect()
+    first, sold = {}, {}
+    for r in snaps:
+        ts = r.fetched_at.astimezone(dt.timezone.utc)
+        first[r.listing_id] = min(first.get(r.listing_id, ts), ts)
+        if r.status == "sold":
+            key = (ts, r.region if r.region is not None else "")
+            if r.listing_id not in sold or key < sold[r.listing_id]:
+                sold[r.listing_id] = key
+    groups = defaultdict(list)
+    for lid, (ts, region) in sold.items():
+        weeks = (ts.date() - first[lid].date()).days / 7.0
+        groups[(region, ts.date().replace(day=1))].append(weeks)
+    got = {(r.region, r.month): r for r in models.days_to_sell(spark, str(data_root / "odd")).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        row = got[key]
+        assert row.sold == len(values)
+        assert abs(row.avg_weeks - sum(values) / len(values)) < 1e-9
+        for p, col in ((0.5, row.median_weeks), (0.9, row.p90_weeks)):
+            assert col == values[max(0, math.ceil(p * len(values)) - 1)]
