@@ -252,21 +252,24 @@ def clean_rates(cells: DataFrame, body: DataFrame, kept: DataFrame) -> DataFrame
 
 # ---------------------------------------------------------------- raw-table layouts
 
-def prepare_consents(consents_cells: DataFrame) -> DataFrame:
+def prepare_consents(consents_cells: DataFrame, kept: DataFrame) -> DataFrame:
     """Kept consents rows that are years or labels, pivoted to the raw consents layout.
 
     A row passes when its period cell is a number, or numeric text, or its
-    text contains 'Month' or 'ended'.  Each column takes the text of the
-    row's cell under the exactly matching cleaned header (smallest column
-    wins); a missing column or cell gives NULL.
+    text contains 'Month' or 'ended'.  Each output column takes the text of
+    the row's cell in the column whose cleaned header matches exactly; when
+    several columns share that header the one with the smallest index wins,
+    and an empty cell there (or no such column) gives NULL.
     """
     passing = (consents_cells.where(
         (F.col("key_kind") == "number") | is_decimal_text(strip_whitespace(F.col("key_text")))
         | F.col("key_text").contains("Month") | F.col("key_text").contains("ended")))
-    picks = [F.min(F.when(F.col("column_name") == source, F.struct("col_idx", "text"))).alias(target)
+    names = normalize_headers(kept).where(F.col("family") == "consents")
+    winners = names.groupBy("path", F.col("name").alias("column_name")).agg(F.min("col_idx").alias("col_idx"))
+    cells = passing.join(winners, ["path", "column_name", "col_idx"], "left_semi")
+    picks = [F.max(F.when(F.col("column_name") == source, F.col("text"))).alias(target)
              for target, source in CONSENTS_LAYOUT]
-    pivoted = passing.groupBy("path", "row_idx").agg(*picks)
-    return pivoted.select("path", "row_idx", *[F.col(f"{target}.text").alias(target) for target, _ in CONSENTS_LAYOUT])
+    return cells.groupBy("path", "row_idx").agg(*picks).select("path", "row_idx", *[t for t, _ in CONSENTS_LAYOUT])
 
 
 def prepare_rental(rental_rows: DataFrame) -> DataFrame:

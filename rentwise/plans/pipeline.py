@@ -161,7 +161,7 @@ def drop_loads(requests: DataFrame, landed: DataFrame,
         sheets.where(F.col("has_rental_sheet")).select("path"), "path")
     rate_src = rate_chosen.join(sheets.select("path"), "path")
 
-    consents = H.prepare_consents(wb.consents_cells).join(consents_src.select("path", "landing_dir"), "path")
+    consents = H.prepare_consents(wb.consents_cells, wb.kept).join(consents_src.select("path", "landing_dir"), "path")
     rental = H.prepare_rental(wb.rental_rows).join(rental_src.select("path", "landing_dir"), "path")
     rates = wb.rate_rows.join(rate_src.select("path", "landing_dir"), "path").select(
         "landing_dir", "date", "term", F.col("rate_text").alias("rate_pct"), "series")

@@ -225,7 +225,8 @@ def ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_consents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned consents rows in the raw consents layout."""
-    return H.prepare_consents(Workbooks.from_dir(spark, data_dir).consents_cells)
+    wb = Workbooks.from_dir(spark, data_dir)
+    return H.prepare_consents(wb.consents_cells, wb.kept)
 
 
 def prepare_rental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +319,7 @@ def consent_release_history(spark: SparkSession, data_dir: str) -> DataFrame:
                              MONTH_NAMES, lower=True)
     files = wb.landed.select("path", "modification_time", release.alias("release_month")).where(
         F.col("release_month").isNotNull())
-    prepared = H.prepare_consents(wb.consents_cells)
+    prepared = H.prepare_consents(wb.consents_cells, wb.kept)
     rows = prepared.join(files, "path").select(
         "path", "release_month", "modification_time", integer_rule("period", "int").alias("consent_year"),
         *[integer_rule(c).alias(c) for c in CONSENT_COUNTS]).where(F.col("consent_year").between(2001, 2099))

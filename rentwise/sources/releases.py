@@ -27,7 +27,7 @@ LOOKBACK_LAGS = (2, 9)
 
 def release_file_name(source: Column, release_month: Column) -> Column:
     """The file name a statistics release of ``release_month`` is published under."""
-    year = F.year(release_month).cast("string")
+    year = F.lpad(F.year(release_month).cast("string"), 4, "0")
     full = F.lower(month_name(release_month))
     abbrev = F.element_at(F.array(*[F.lit(m) for m in RELEASE_MONTH_ABBREVIATIONS]), F.month(release_month))
     return (F.when(source == "building_consents", F.concat(F.lit("building-consents-issued-"), full, F.lit("-"), year,
@@ -46,7 +46,8 @@ def release_candidates(requests: DataFrame) -> DataFrame:
     return lagged.select(
         "request_id", "source", F.col("lag").cast("int").alias("lag"), release_month.alias("release_month"),
         release_file_name(F.col("source"), release_month).alias("file_name"),
-        F.concat(month_name(release_month), F.lit(" "), F.year(release_month).cast("string")).alias("release_label"))
+        F.concat(month_name(release_month), F.lit(" "), F.lpad(F.year(release_month).cast("string"), 4, "0"))
+        .alias("release_label"))
 
 
 def files_by_folder(files: DataFrame) -> DataFrame:

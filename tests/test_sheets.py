@@ -84,17 +84,19 @@ def plain_python_clean(cells):
                 kind, text = heads.get(col, (None, None))
                 text = text[:10] if kind == "date" else text
                 names[col] = "period" if col == key else (None if text is None else "_".join(text.strip().lower().split()))
-            for row in rows:
-                if (row, key) not in body or body[(row, key)][1].startswith("("):
-                    continue
-                picked = {}
+            # The first kept column carrying each name is the one a name refers to.
+            kept_rows = [row for row in rows if (row, key) in body and not body[(row, key)][1].startswith("(")]
+            first_col = {}
+            for col in kept:
+                first_col.setdefault(names[col], col)
+            for row in kept_rows:
                 for col in kept:
                     if (row, col) in body:
                         consents.append((path, row, col, names[col]) + body[(row, col)])
-                        picked.setdefault(names[col], body[(row, col)][1])
                 kkind, ktext = body[(row, key)]
                 if kkind == "number" or NUMBER.fullmatch(ktext.strip()) or "Month" in ktext or "ended" in ktext:
-                    layout = [picked.get(src) for _, src in H.CONSENTS_LAYOUT]
+                    layout = [body.get((row, first_col[src]), (None, None))[1] if src in first_col else None
+                              for _, src in H.CONSENTS_LAYOUT]
                     prepared.append((path, row, *layout))
         elif family == "rental":
             annual = [col for col in kept if heads.get(col, (None, None))[1] is not None
@@ -164,7 +166,7 @@ def test_clean_rates_matches_plain_python(shaped):
 
 def test_prepare_consents_matches_plain_python(shaped):
     wb, (_, _, _, prepared) = shaped
-    assert rows_of(H.prepare_consents(wb.consents_cells).collect()) == rows_of(prepared)
+    assert rows_of(H.prepare_consents(wb.consents_cells, wb.kept).collect()) == rows_of(prepared)
 
 
 def test_prepare_rental_keeps_only_numbers(shaped):
@@ -185,3 +187,22 @@ def test_preview_rows_are_the_first_three_kept_rows(shaped):
     for path, rows in firsts.items():
         ranked = sorted((r.rank, r.row_idx) for r in got if r.path == path)
         assert ranked == [(i + 1, row) for i, row in enumerate(sorted(rows)[:3])]
+
+
+def test_shared_header_takes_the_first_column_even_when_empty(spark):
+    # Made-up sheet: two columns both named "houses" after cleaning; row 10 has a value only in the second.
+    kept = spark.createDataFrame(
+        [("/w.xlsx", "consents", 0, "Period", "string", 0, True),
+         ("/w.xlsx", "consents", 1, "Houses", "string", 1, False),
+         ("/w.xlsx", "consents", 2, " houses", "string", 2, False)],
+        "path string, family string, col_idx int, header string, header_kind string, position int, is_key boolean")
+    cells = spark.createDataFrame(
+        [("/w.xlsx", 10, 0, "period", "number", "2001", "number", "2001"),
+         ("/w.xlsx", 10, 2, "houses", "number", "5", "number", "2001"),
+         ("/w.xlsx", 11, 0, "period", "string", "Year ended June", "string", "Year ended June"),
+         ("/w.xlsx", 11, 1, "houses", "number", "7", "string", "Year ended June"),
+         ("/w.xlsx", 12, 0, "period", "string", "Source: x", "string", "Source: x")],
+        "path string, row_idx int, col_idx int, column_name string, kind string, text string, "
+        "key_kind string, key_text string")
+    got = {r.row_idx: (r.period, r.houses) for r in H.prepare_consents(cells, kept).collect()}
+    assert got == {10: ("2001", None), 11: ("Year ended June", "7")}
