@@ -20,7 +20,7 @@ from rentwise.operators import quality as Q
 from rentwise.operators import sheets as H
 from rentwise.operators import staging as S
 from rentwise.plans.workbooks import Workbooks, chosen_rate_files, drop_day
-from rentwise.session import job_folder, publish_table
+from rentwise.session import job_folder, materialize, publish_table
 from rentwise.sources import releases as R
 from rentwise.sources.tables import RAW_CONSENTS_COLUMNS, RAW_RATES_COLUMNS, RAW_RENTAL_COLUMNS, conform, read_table
 
@@ -75,7 +75,7 @@ def ingest_stats_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = read_table(spark, data_dir, "ingest_requests")
     landed = read_table(spark, data_dir, "landed_files")
-    chosen = R.latest_release(requests, landed.select("path"))
+    chosen = materialize(R.latest_release(requests, landed.select("path")))
     write_snapshots(requests, landed)
     wb = Workbooks.for_paths(spark, data_dir, chosen.where(F.col("path").isNotNull()))
     sheets = H.workbook_sheets(wb.cells)
@@ -106,7 +106,7 @@ def ingest_rate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     requests = read_table(spark, data_dir, "ingest_requests")
     landed = read_table(spark, data_dir, "landed_files")
-    chosen = R.resolve_rate_files(requests, landed.select("path"))
+    chosen = materialize(R.resolve_rate_files(requests, landed.select("path")))
     wb = Workbooks.for_paths(spark, data_dir, chosen.where(F.col("path").isNotNull()))
     sheets = H.workbook_sheets(wb.cells).select("path", F.lit(True).alias("readable"), F.lit(True).alias("has_sheet"))
     stats = wb.rate_rows.groupBy("path").agg(
@@ -145,9 +145,10 @@ def drop_loads(requests: DataFrame, landed: DataFrame,
     """
     files = landed.select("path")
     stats_latest = R.latest_requests(requests.where(F.col("source").isin(R.STATS_SOURCES)), ["landing_dir", "source"])
-    stats_chosen = R.latest_release(stats_latest, files).join(stats_latest.select("request_id", "landing_dir"),
-                                                              "request_id")
-    rate_chosen = chosen_rate_files(requests, files)
+    # One small row per request: written once, since every table's load and the status read them.
+    stats_chosen = materialize(R.latest_release(stats_latest, files).join(
+        stats_latest.select("request_id", "landing_dir"), "request_id"))
+    rate_chosen = materialize(chosen_rate_files(requests, files))
     wanted = stats_chosen.select("path").unionByName(rate_chosen.select("path")).where(F.col("path").isNotNull())
     if open_workbooks is None:
         wb = Workbooks(landed.join(wanted.distinct(), "path", "left_semi"))
@@ -165,10 +166,11 @@ def drop_loads(requests: DataFrame, landed: DataFrame,
     rental = H.prepare_rental(wb.rental_rows).join(rental_src.select("path", "landing_dir"), "path")
     rates = wb.rate_rows.join(rate_src.select("path", "landing_dir"), "path").select(
         "landing_dir", "date", "term", F.col("rate_text").alias("rate_pct"), "series")
+    # The rows each drop loads are written once: the status counts and every table built from them read them back.
     rows = {
-        "BUILDING_CONSENTS": conform(consents, RAW_CONSENTS_COLUMNS + [("landing_dir", "string")]),
-        "HUD_RENTAL_INDEX": conform(rental, RAW_RENTAL_COLUMNS + [("landing_dir", "string")]),
-        "MORTGAGE_RATES": conform(rates, RAW_RATES_COLUMNS + [("landing_dir", "string")]),
+        "BUILDING_CONSENTS": materialize(conform(consents, RAW_CONSENTS_COLUMNS + [("landing_dir", "string")])),
+        "HUD_RENTAL_INDEX": materialize(conform(rental, RAW_RENTAL_COLUMNS + [("landing_dir", "string")])),
+        "MORTGAGE_RATES": materialize(conform(rates, RAW_RATES_COLUMNS + [("landing_dir", "string")])),
     }
     sources = [("BUILDING_CONSENTS", consents_src), ("HUD_RENTAL_INDEX", rental_src), ("MORTGAGE_RATES", rate_src)]
     loaded = reduce(lambda a, b: a.unionByName(b), [
