@@ -57,3 +57,18 @@ def rental_trends(stg_rental: DataFrame) -> DataFrame:
         F.when(F.col("_earlier") != 0, (F.col("rental_price_index") / F.col("_earlier") - 1) * 100)
         .alias("yoy_change_pct"),
     )
+
+
+def rate_term_spread(stg_rates: DataFrame, short_term: str = "Floating", long_term: str = "5 years") -> DataFrame:
+    """Per month and series: mean short-term and long-term rate and their spread (long minus short).
+
+    One row per month (first day of rate_date's month) and series with a
+    reading of either term; a rate is the mean of that month's non-NULL
+    readings, and the spread is NULL when either rate is.
+    """
+    both = stg_rates.where(F.col("term").isin(short_term, long_term))
+    monthly = both.groupBy(month_start(F.col("rate_date")).alias("month"), "series").agg(
+        F.avg(F.when(F.col("term") == short_term, F.col("rate_pct"))).alias("short_rate"),
+        F.avg(F.when(F.col("term") == long_term, F.col("rate_pct"))).alias("long_rate"))
+    return monthly.select("month", "series", "short_rate", "long_rate",
+                          (F.col("long_rate") - F.col("short_rate")).alias("spread"))

@@ -243,3 +243,8 @@ def listing_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 def days_to_sell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings sold per region and month, with mean, median and 90th-percentile weeks on the market."""
     return L.days_to_sell(read_table(spark, data_dir, "listing_snapshots"))
+
+
+def rate_term_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly floating and five-year rates per series and the spread between them."""
+    return star.rate_term_spread(S.stg_mortgage_rates(read_table(spark, data_dir, "raw_mortgage_rates")))

@@ -119,6 +119,7 @@ QUERIES = {
     "supply_gap": models.supply_gap, "rate_sensitivity": models.rate_sensitivity,
     "listing_current_state": listing_state.listing_current_state,
     "listing_price_cuts": models.listing_price_cuts,
+    "rate_term_spread": models.rate_term_spread,
 }
 
 
