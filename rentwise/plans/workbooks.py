@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions import MONTH_NAMES, RELEASE_MONTH_ABBREVIATIONS, integer_rule, last_segment, strip_whitespace
@@ -313,20 +313,44 @@ CONSENT_COUNTS = ["houses", "apartments", "retirement_units", "townhouses", "all
 
 def consent_release_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly consent totals from the newest consents release reporting each year."""
-    wb = Workbooks.from_dir(spark, data_dir)
+    rows = _consents_by_release(Workbooks.from_dir(spark, data_dir))
+    best = _winner(rows, ["consent_year"], ["release_month", "modification_time"],
+                   {c: F.sum(c) for c in CONSENT_COUNTS})
+    return best.select("consent_year", F.col("w.release_month").alias("release_month"), F.col("w.path").alias("path"),
+                       *[F.col(f"w.{c}").alias(c) for c in CONSENT_COUNTS], F.col("files").alias("releases"))
+
+
+def _consents_by_release(wb: Workbooks) -> DataFrame:
+    """Yearly consent totals per consents release file, with the file's release month and landing time."""
     months = "|".join(m.lower() for m in MONTH_NAMES)
     release = _release_month(last_segment(F.col("path")), rf"^building-consents-issued-({months})-(\d{{4}})\.xlsx$",
                              MONTH_NAMES, lower=True)
     files = wb.landed.select("path", "modification_time", release.alias("release_month")).where(
         F.col("release_month").isNotNull())
     prepared = H.prepare_consents(wb.consents_cells, wb.kept)
-    rows = prepared.join(files, "path").select(
+    return prepared.join(files, "path").select(
         "path", "release_month", "modification_time", integer_rule("period", "int").alias("consent_year"),
         *[integer_rule(c).alias(c) for c in CONSENT_COUNTS]).where(F.col("consent_year").between(2001, 2099))
-    best = _winner(rows, ["consent_year"], ["release_month", "modification_time"],
-                   {c: F.sum(c) for c in CONSENT_COUNTS})
-    return best.select("consent_year", F.col("w.release_month").alias("release_month"), F.col("w.path").alias("path"),
-                       *[F.col(f"w.{c}").alias(c) for c in CONSENT_COUNTS], F.col("files").alias("releases"))
+
+
+def consent_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each year's dwellings consented changed from one consents release to the next.
+
+    One row per consent year and release file reporting it: that file's
+    total (summed over its rows for the year, NULLs skipped), the total in
+    the previous file reporting the year (releases ordered by release month,
+    landing time, path) and the revision between them.  The window runs per
+    year over the releases reporting it, never over the data rows.
+    """
+    wb = Workbooks.from_dir(spark, data_dir)
+    per_file = _consents_by_release(wb).groupBy("consent_year", "path", "release_month", "modification_time").agg(
+        F.sum("all_dwellings").alias("all_dwellings"))
+    order = Window.partitionBy("consent_year").orderBy("release_month", "modification_time", "path")
+    previous = F.lag("all_dwellings").over(order)
+    return per_file.select(
+        "consent_year", "release_month", "path", "all_dwellings",
+        previous.alias("previous_all_dwellings"),
+        (F.col("all_dwellings") - previous).alias("revision"))
 
 
 def drop_day(path) -> Column:

@@ -206,3 +206,25 @@ def test_shared_header_takes_the_first_column_even_when_empty(spark):
         "key_kind string, key_text string")
     got = {r.row_idx: (r.period, r.houses) for r in H.prepare_consents(cells, kept).collect()}
     assert got == {10: ("2001", None), 11: ("Year ended June", "7")}
+
+
+def test_consent_revisions_follow_release_order(spark, data_root):
+    from rentwise.plans import workbooks as W
+    data_dir = str(data_root / "sf0.1")
+    history = {r.consent_year: r for r in W.consent_release_history(spark, data_dir).collect()}
+    rows = W.consent_revisions(spark, data_dir).collect()
+    by_year = defaultdict(list)
+    for r in rows:
+        by_year[r.consent_year].append(r)
+    assert set(by_year) == set(history)
+    landed = {r.path: r.modification_time for r in
+              spark.read.parquet(f"{data_dir}/landed_files.parquet").select("path", "modification_time").collect()}
+    for year, items in by_year.items():
+        items.sort(key=lambda r: (r.release_month, landed[r.path], r.path))
+        assert len(items) == history[year].releases
+        assert items[-1].path == history[year].path and items[-1].all_dwellings == history[year].all_dwellings
+        assert items[0].previous_all_dwellings is None
+        for before, after in zip(items, items[1:]):
+            assert after.previous_all_dwellings == before.all_dwellings
+            if after.all_dwellings is not None and before.all_dwellings is not None:
+                assert after.revision == after.all_dwellings - before.all_dwellings
