@@ -82,3 +82,26 @@ def test_landing_stream_cleans_each_file_once(spark, data_root):
             assert status == "no_sheet"
     stored = state.read("rental").count()
     assert stored == wb.rental_rows.count()
+
+
+def test_replayed_batches_change_nothing(spark, data_root):
+    from rentwise.streaming.landing import LandingIngest
+    from rentwise.streaming.listings import WeeklyListings
+
+    data_dir = data_root / "odd"
+    snaps = spark.read.parquet(str(data_dir / "listing_snapshots.parquet"))
+    weekly = WeeklyListings(spark, tempfile.mkdtemp(prefix="rentwise-replay-weekly-"))
+    older, newer = snaps.where("year(fetched_at) < 2020"), snaps.where("year(fetched_at) >= 2020")
+    weekly.apply(newer, 0)
+    weekly.apply(older, 1)
+    weekly.apply(older, 1)
+    want = duck(data_dir).execute((SQL_DIR / "listings_stream_weekly.sql").read_text()).fetchall()
+    assert rows_of(weekly.result().collect()) == rows_of(want)
+
+    landed = spark.read.parquet(str(data_root / "sf0.01" / "landed_files.parquet"))
+    ingest = LandingIngest(spark, tempfile.mkdtemp(prefix="rentwise-replay-landing-"))
+    ingest.apply(landed, 0)
+    once = rows_of(ingest.status().collect())
+    ingest.apply(landed, 0)
+    assert rows_of(ingest.status().collect()) == once
+    assert ingest.read("rental").count() == Workbooks.from_dir(spark, str(data_root / "sf0.01")).rental_rows.count()
