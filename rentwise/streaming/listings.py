@@ -87,21 +87,27 @@ class WeeklyListings:
         affected = weeks.unionByName(moved).distinct().persist()
         new_first.write.parquet(self._path(f"first_seen/version={new_version()}"))
 
-        # Rows are only ever appended; equal rows (also from a replayed batch) count once when read.
+        # Rows of the touched weeks: those stored by earlier batches plus this batch.  Rows are only
+        # ever appended; equal rows (also from a replayed batch) count once because of the de-duplication.
+        # The touched weeks are few (bounded by the calendar span of one batch); filtering on them by
+        # value prunes the stored rows to their month partitions before any shuffle.
+        touched = [r[0] for r in affected.collect()]
+        months = sorted({d.replace(day=1) for d in touched})
+        week_rows = rows
+        stored = self._read("rows")
+        if stored is not None:
+            earlier = stored.where(F.col("week_month").isin(months) & F.col("week_start").isin(touched))
+            week_rows = week_rows.unionByName(earlier.drop("week_month"))
+        week_rows = week_rows.dropDuplicates()
+
         # Few files per week: a batch spanning many weeks writes one file per week, a batch of a
         # few weeks still spreads each week over several tasks.
         tasks = spark.sparkContext.defaultParallelism
-        spread = max(1, -(-tasks // max(1, weeks.count())))
+        spread = max(1, -(-tasks // max(1, len(touched))))
         salt = F.pmod(F.xxhash64("listing_id"), F.lit(spread))
         rows.withColumn("week_month", F.trunc("week_start", "month")).repartition(tasks, "week_start", salt) \
             .write.mode("append").partitionBy("week_month").parquet(self._path("rows"))
 
-        # The touched weeks are few (bounded by the calendar span of one batch); filtering on them
-        # by value prunes the stored rows to those week partitions before any shuffle.
-        touched = [r[0] for r in affected.collect()]
-        months = sorted({d.replace(day=1) for d in touched})
-        week_rows = (self._read("rows").where(F.col("week_month").isin(months) & F.col("week_start").isin(touched))
-                     .drop("week_month").dropDuplicates())
         tagged = week_rows.join(self._latest_first_seen(), "listing_id", "left").withColumn(
             "is_new", week_start(F.col("first_seen")) == F.col("week_start"))
         weekly = tagged.groupBy("region", "week_start").agg(
