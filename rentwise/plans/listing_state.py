@@ -9,6 +9,9 @@ keyed aggregates and writes new versions, so:
   overwrite newer values);
 * re-applying a batch changes nothing;
 * a failed merge leaves the previous version readable.
+
+The registered job feeds the merges from Structured Streaming, one merge per
+micro-batch of arriving feed files, with a checkpoint so a restart resumes.
 """
 
 from __future__ import annotations
@@ -24,12 +27,16 @@ STATE_COLUMNS = ["listing_id", "first_seen", "last_seen", "fetches", *STATE_VALU
 
 
 class ListingState:
-    """A stored listing-state table in ``folder``, advanced by :meth:`merge`."""
+    """A stored listing-state table in ``folder``, advanced by :meth:`merge`.
+
+    A version is complete once its ``current`` part is written (the fetch
+    keys are written first), so readers and restarts take the newest
+    complete version and a merge that failed half way is ignored.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.version: str | None = None
 
     @classmethod
     def create(cls, spark: SparkSession) -> "ListingState":
@@ -39,20 +46,31 @@ class ListingState:
     def _path(self, part: str, version: str) -> str:
         return f"{self.folder}/{part}/version={version}"
 
-    def current(self) -> DataFrame | None:
-        return None if self.version is None else self.spark.read.parquet(self._path("current", self.version))
+    def version(self) -> str | None:
+        """The newest complete version, or None for an empty state."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/current")
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return None
+        done = sorted(st.getPath().getName().split("=", 1)[1] for st in fs.listStatus(root)
+                      if st.getPath().getName().startswith("version=")
+                      and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+        return done[-1] if done else None
 
-    def _keys(self) -> DataFrame | None:
-        return None if self.version is None else self.spark.read.parquet(self._path("fetch_keys", self.version))
+    def current(self) -> DataFrame | None:
+        version = self.version()
+        return None if version is None else self.spark.read.parquet(self._path("current", version))
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Upsert one batch of snapshot rows and return the new current state."""
         rows = batch.select("listing_id", "fetched_at", *STATE_VALUES)
         keys = rows.select("listing_id", "fetched_at")
         candidates = rows.withColumn("first_seen", F.col("fetched_at"))
-        old_keys, old = self._keys(), self.current()
-        if old is not None:
-            keys = keys.unionByName(old_keys)
+        previous = self.version()
+        if previous is not None:
+            keys = keys.unionByName(self.spark.read.parquet(self._path("fetch_keys", previous)))
+            old = self.spark.read.parquet(self._path("current", previous))
             candidates = candidates.unionByName(
                 old.select("listing_id", F.col("last_seen").alias("fetched_at"), *STATE_VALUES, "first_seen"))
         version = new_version()
@@ -67,11 +85,28 @@ class ListingState:
         state = winners.join(fetches, "listing_id").select(
             "listing_id", "first_seen", "last_seen", "fetches", *[F.col(f"v.{c}").alias(c) for c in STATE_VALUES])
         state.write.parquet(self._path("current", version))
-        self.version = version
         return self.current()
 
 
+def run_state_stream(spark: SparkSession, source: str, state: ListingState, schema,
+                     max_files: int | None = None, file_filter: str | None = None) -> DataFrame:
+    """Merge every arriving file of the feed in folder ``source`` into ``state`` (restartable) until caught up."""
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if file_filter:
+        reader = reader.option("pathGlobFilter", file_filter)
+    query = (reader.parquet(source).writeStream
+             .foreachBatch(lambda batch, batch_id: state.merge(batch))
+             .option("checkpointLocation", f"{state.folder}/_checkpoint")
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    return state.current()
+
+
 def listing_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole listings feed into a fresh stored state and return it."""
+    """Merge each arriving batch of the listings feed into a fresh stored state and return it."""
+    schema = read_table(spark, data_dir, "listing_snapshots").schema
     state = ListingState.create(spark)
-    return state.merge(read_table(spark, data_dir, "listing_snapshots"))
+    return run_state_stream(spark, data_dir, state, schema, file_filter="listing_snapshots.parquet")

@@ -105,3 +105,21 @@ def test_replayed_batches_change_nothing(spark, data_root):
     ingest.apply(landed, 0)
     assert rows_of(ingest.status().collect()) == once
     assert ingest.read("rental").count() == Workbooks.from_dir(spark, str(data_root / "sf0.01")).rental_rows.count()
+
+
+def test_listing_state_stream_resumes_after_restart(spark, data_root):
+    from rentwise.plans.listing_state import run_state_stream
+
+    data_dir = data_root / "odd"
+    source = _split(str(data_dir / "listing_snapshots.parquet"), 4)
+    schema = spark.read.parquet(str(data_dir / "listing_snapshots.parquet")).schema
+    feed = tempfile.mkdtemp(prefix="rentwise-state-feed-")
+    state = ListingState.create(spark)
+    for i in range(2):
+        pq.write_table(pq.read_table(f"{source}/part-{i:03d}.parquet"), f"{feed}/part-{i:03d}.parquet")
+    run_state_stream(spark, feed, state, schema, max_files=1)
+    for i in range(2, 4):
+        pq.write_table(pq.read_table(f"{source}/part-{i:03d}.parquet"), f"{feed}/part-{i:03d}.parquet")
+    got = run_state_stream(spark, feed, ListingState(spark, state.folder), schema, max_files=1)
+    want = L.listing_state(spark.read.parquet(str(data_dir / "listing_snapshots.parquet")))
+    assert rows_of(got.collect()) == rows_of(want.collect())
