@@ -20,7 +20,7 @@ from rentwise.operators import quality as Q
 from rentwise.operators import sheets as H
 from rentwise.operators import staging as S
 from rentwise.plans.workbooks import Workbooks, chosen_rate_files, drop_day
-from rentwise.session import job_folder, materialize, publish_table
+from rentwise.session import job_folder, materialize, new_version, publish_table
 from rentwise.sources import releases as R
 from rentwise.sources.tables import RAW_CONSENTS_COLUMNS, RAW_RATES_COLUMNS, RAW_RENTAL_COLUMNS, conform, read_table
 
@@ -33,25 +33,35 @@ RAW_TABLE_NAMES = {"building_consents": "BUILDING_CONSENTS", "hud_rental_index":
 def write_snapshots(requests: DataFrame, landed: DataFrame) -> DataFrame:
     """Store the untouched bytes of each request's chosen file per landing folder, source and ingest date.
 
-    Only the latest request per folder, source and date counts, so a rerun
-    replaces its earlier snapshot: the write overwrites exactly the
-    partitions it produces.  Returns the stored snapshot rows with a SHA-256
-    of the stored bytes.
+    Only the latest request per folder, source and date counts.  Every write
+    adds a new version under its (folder, source, ingest date) partition and
+    readers take the newest version of each partition, so a rerun replaces its
+    earlier snapshot for every reader while nothing is deleted.  Returns the
+    current snapshot rows of the partitions written, with a SHA-256 of the
+    stored bytes.
     """
     spark = requests.sparkSession
     chosen = R.chosen_files(requests, landed.select("path"))
     latest = R.latest_requests(chosen, ["landing_dir", "source", "as_of"]).where(F.col("path").isNotNull())
+    version = new_version()
     rows = latest.select("landing_dir", "source", F.col("as_of").alias("ingest_date"), "request_id", "path").join(
-        landed.select("path", "length", "content"), "path")
-    folder = job_folder(spark, "snapshots")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("landing_dir", "source", "ingest_date").parquet(folder))
+        landed.select("path", "length", "content"), "path").withColumn("version", F.lit(version))
+    folder = job_folder(spark, "source_snapshots")
+    rows.write.mode("append").partitionBy("landing_dir", "source", "ingest_date", "version").parquet(folder)
     written = latest.select("landing_dir", "source", F.col("as_of").alias("ingest_date")).distinct()
+    return current_snapshots(spark).join(written, ["landing_dir", "source", "ingest_date"], "left_semi")
+
+
+def current_snapshots(spark: SparkSession) -> DataFrame:
+    """The newest stored snapshot of every landing folder, source and ingest date."""
+    folder = job_folder(spark, "source_snapshots")
     stored = (spark.read.option("basePath", folder).parquet(folder)
               .withColumn("ingest_date", F.col("ingest_date").cast("date"))
-              .join(written, ["landing_dir", "source", "ingest_date"], "left_semi"))
-    return stored.select("landing_dir", "source", "ingest_date", "request_id", "path", "length",
-                         F.sha2(F.col("content"), 256).alias("content_sha256"))
+              .withColumn("version", F.col("version").cast("string")))
+    newest = stored.groupBy("landing_dir", "source", "ingest_date").agg(F.max("version").alias("version"))
+    return stored.join(newest, ["landing_dir", "source", "ingest_date", "version"]).select(
+        "landing_dir", "source", "ingest_date", "request_id", "path", "length",
+        F.sha2(F.col("content"), 256).alias("content_sha256"))
 
 
 def snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:
