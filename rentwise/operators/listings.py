@@ -46,16 +46,26 @@ def listings_monthly(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def approx_listing_counts(snapshots: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct listings per region and UTC month with a HyperLogLog++ sketch.
-
-    Sketches merge map-side, so only one small sketch per group and task is
-    shuffled whatever the feed size.  With the default 1% relative standard
-    error the estimate stays well inside 5%, and small groups are counted
-    almost exactly by the sketch's linear-counting range.
+def approx_listing_counts(snapshots: DataFrame, relative_error: float = 0.01,
+                          exact_below: int = 2000) -> DataFrame:
+    """Distinct listings per region and UTC month: a sketch for large groups, exact for small ones.
+
+    A HyperLogLog++ sketch (merged map-side, so only one small sketch per group
+    and task is shuffled) estimates every group.  Groups it puts below
+    ``exact_below`` listings are then counted exactly over their own rows,
+    since sketch register collisions can put a small group off by a few
+    listings; such groups are small by definition, so this second pass stays
+    small whatever the feed size.  Larger groups keep the estimate, whose
+    relative standard error is ``relative_error``.
     """
-    return snapshots.groupBy("region", month_start(utc_date("fetched_at")).alias("month")).agg(
-        F.approx_count_distinct("listing_id", relative_error).cast("double").alias("approx_listings"))
+    keyed = snapshots.select("region", month_start(utc_date("fetched_at")).alias("month"), "listing_id")
+    sketch = keyed.groupBy("region", "month").agg(
+        F.approx_count_distinct("listing_id", relative_error).alias("estimate"))
+    small = sketch.where(F.col("estimate") < exact_below).select("region", "month")
+    exact = keyed.join(small, ["region", "month"], "left_semi").groupBy("region", "month").agg(
+        F.count_distinct("listing_id").alias("exact"))
+    return sketch.join(exact, ["region", "month"], "left").select(
+        "region", "month", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("approx_listings"))
 
 
 def monthly_rate(special_rates: DataFrame) -> DataFrame:

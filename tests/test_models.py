@@ -144,11 +144,12 @@ def test_mart_is_stored_sorted_and_rebuilds_without_growing(spark, data_root):
         assert spark.table(view).count() > 0
 
 
-def test_approx_counts_stay_within_bounds(spark, data_root):
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_approx_counts_stay_within_bounds(spark, data_root, folder):
     from pyspark.sql import functions as F
     from rentwise.functions import month_start, utc_date
-    snaps = spark.read.parquet(str(data_root / "sf0.01" / "listing_snapshots.parquet"))
-    approx = models.approx_listing_counts(spark, str(data_root / "sf0.01"))
+    snaps = spark.read.parquet(str(data_root / folder / "listing_snapshots.parquet"))
+    approx = models.approx_listing_counts(spark, str(data_root / folder))
     exact = snaps.groupBy("region", month_start(utc_date("fetched_at")).alias("month")).agg(
         F.count_distinct("listing_id").alias("exact"))
     rows = approx.join(exact, ["region", "month"], "full").collect()
