@@ -140,7 +140,7 @@ def plain_python_clean(cells):
     return consents, rental, rates, prepared
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "odd"])
 def shaped(request, spark, data_root):
     wb = Workbooks.from_dir(spark, str(data_root / request.param))
     return wb, plain_python_clean(wb.cells.collect())
