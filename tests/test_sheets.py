@@ -228,3 +228,71 @@ def test_consent_revisions_follow_release_order(spark, data_root):
             assert after.previous_all_dwellings == before.all_dwellings
             if after.all_dwellings is not None and before.all_dwellings is not None:
                 assert after.revision == after.all_dwellings - before.all_dwellings
+
+
+def plain_python_layout(cells):
+    """Sheet choice, header rows, kept columns, cleaned names and code labels, one workbook at a time."""
+    by_path = defaultdict(list)
+    for c in cells:
+        by_path[c.path].append(c)
+    choose, detect, kept_rows, names, labels = [], [], [], [], []
+    for path, cs in by_path.items():
+        name = path.rsplit("/", 1)[-1]
+        sheets = {c.sheet: c.sheet_idx for c in cs}
+        chosen = "Data" if "Data" in sheets else min(sheets, key=sheets.get)
+        choose.append((path, chosen, sheets[chosen], "Series Definitions" in sheets))
+        if name.startswith("building-consents-issued-"):
+            family, sheet, header = "consents", "Table 1", 6
+        elif name.startswith("HUD-RPI-Data-for-"):
+            family, sheet, header = "rental", "HUD RPI", 9
+        elif re.search("hb20|hb21|hb30", name):
+            family, sheet = "rates", chosen
+            marks = [c.row_idx for c in cs if c.sheet == sheet and c.text is not None
+                     and c.text.strip().lower() == "date"]
+            header = min(marks) if marks else 4
+            detect.append((path, sheet, header, bool(marks)))
+        else:
+            continue
+        if sheet not in sheets:
+            continue
+        grid = {(c.row_idx, c.col_idx): (c.kind, c.text) for c in cs if c.sheet == sheet and c.row_idx is not None}
+        heads = {col: v for (row, col), v in grid.items() if row == header}
+        kept = sorted({col for (row, col) in grid if row > header})
+        defs = {(c.row_idx, c.col_idx): c.text for c in cs if c.sheet == "Series Definitions" and c.row_idx is not None}
+        id_cols = sorted(col for (row, col), t in defs.items() if row == 0 and t == "Series Id")
+        label_cols = sorted(col for (row, col), t in defs.items() if row == 0 and t == "Series")
+        code_map = {}
+        if id_cols and label_cols:
+            for row in sorted({r for r, _ in defs if r > 0}):
+                if (row, id_cols[0]) in defs and (row, label_cols[0]) in defs:
+                    code_map[defs[(row, id_cols[0])].strip()] = defs[(row, label_cols[0])].strip()
+        for position, col in enumerate(kept):
+            kind, text = heads.get(col, (None, None))
+            kept_rows.append((path, family, col, text, position, position == 0))
+            shown = text[:10] if kind == "date" else text
+            if family == "consents":
+                names.append((path, family, col, text, "period" if position == 0 else
+                              (None if shown is None else "_".join(shown.strip().lower().split()))))
+            elif family == "rental":
+                names.append((path, family, col, text, "region" if position == 0 else
+                              (None if shown is None else shown.strip())))
+            elif position > 0:
+                mapped = text is not None and text in code_map
+                labels.append((path, col, text, code_map[text] if mapped else text, mapped))
+    return choose, detect, kept_rows, names, labels
+
+
+@pytest.fixture(scope="module", params=["sf0.1", "odd"])
+def layout(request, spark, data_root):
+    wb = Workbooks.from_dir(spark, str(data_root / request.param))
+    return wb, plain_python_layout(wb.cells.collect())
+
+
+def test_sheet_layout_matches_plain_python(layout):
+    wb, (choose, detect, kept_rows, names, labels) = layout
+    assert rows_of(H.choose_sheet(wb.cells).collect()) == rows_of(choose)
+    assert rows_of(H.detect_header(wb.cells).collect()) == rows_of(detect)
+    kept = wb.kept.select("path", "family", "col_idx", "header", "position", "is_key")
+    assert rows_of(kept.collect()) == rows_of(kept_rows)
+    assert rows_of(H.normalize_headers(wb.kept).collect()) == rows_of(names)
+    assert rows_of(H.label_codes(wb.cells, wb.kept).collect()) == rows_of(labels)
