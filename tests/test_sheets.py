@@ -296,3 +296,13 @@ def test_sheet_layout_matches_plain_python(layout):
     assert rows_of(kept.collect()) == rows_of(kept_rows)
     assert rows_of(H.normalize_headers(wb.kept).collect()) == rows_of(names)
     assert rows_of(H.label_codes(wb.cells, wb.kept).collect()) == rows_of(labels)
+
+
+def test_cell_parsers_match_plain_python(layout):
+    wb, _ = layout
+    cells = [c for c in wb.cells.collect() if c.row_idx is not None]
+    dates = [(c.path, c.sheet, c.row_idx, c.col_idx, py_date(c.kind, c.text)) for c in cells]
+    numbers = [(c.path, c.sheet, c.row_idx, c.col_idx, py_number(c.kind, c.text)) for c in cells]
+    assert rows_of(H.parse_dates_or_drop(wb.cells).collect()) == rows_of([d for d in dates if d[-1] is not None])
+    assert rows_of(H.parse_numbers_or_drop(wb.cells).collect()) == rows_of(
+        [n for n in numbers if n[-1] is not None and n[-1] == n[-1]])
