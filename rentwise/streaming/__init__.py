@@ -1,0 +1 @@
+"""Structured Streaming jobs: weekly listing activity and continuous workbook ingest."""
