@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm.arrays import WHITE_SPACE, SubstringHash, byte_letters, mix, spans, utf8
+from rentwise.llm.arrays import WHITE_SPACE, SubstringHash, byte_letters, key_groups, mix, spans, utf8
+from rentwise.llm.blocks import in_blocks, smallest_reachable
 from rentwise.llm.components import connected_components
 from rentwise.session import materialize
 from rentwise.sources.tables import read_table
@@ -21,6 +22,9 @@ from rentwise.sources.tables import read_table
 SHINGLE_WORDS = 5
 BANDS, ROWS = 40, 7
 _FUNCTIONS = BANDS * ROWS // 2
+PIVOTS = 4
+# Documents of a large bucket that one task compares with as many others at a time.
+BLOCK = 500
 _BLOCK_BYTES = 2_000_000
 _LETTERS = byte_letters(11, fold_case=True)
 _rng = np.random.default_rng(12)
@@ -121,6 +125,38 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["rep", "shingles"])
 
 
+def _compare(percent: int):
+    """Compare all documents of a bucket by their sets; give each one linked the smallest id it is connected with there."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, starts in key_groups(batches, ["bucket", "low", "high"], 500):
+            ids, component = batch.column("id").to_numpy(), batch.column("component").to_numpy()
+            out = [np.zeros((2, 0), dtype=np.int64)]
+            for s, e in zip(starts, np.append(starts[1:], batch.num_rows), strict=True):
+                if (component[s:e] == component[s]).all():
+                    continue
+                sets = batch.column("shingles").slice(s, e - s)
+                sizes = np.diff(sets.offsets.to_numpy())
+                _, place, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+                common = times > 1  # other shingles are in no intersection
+                column, owner = (np.cumsum(common) - 1)[place], np.repeat(np.arange(e - s), sizes)
+                keep = common[place]
+                column, owner = column[keep], owner[keep]
+                order = np.argsort(column, kind="stable")
+                column, owner = column[order], owner[order]
+                shared = np.zeros((e - s, e - s), dtype=np.float32)
+                for k in range(0, int(common.sum()), 4096):
+                    i, j = np.searchsorted(column, [k, k + 4096])
+                    has = np.zeros((e - s, 4096), dtype=np.float32)
+                    has[owner[i:j], column[i:j] - k] = 1
+                    shared += has @ has.T
+                linked = 100 * shared.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :] - shared.astype(np.int64))
+                a, b = np.nonzero(linked)
+                root = smallest_reachable(ids[s:e], a, b)
+                out.append(np.stack([ids[s:e], root])[:, root != ids[s:e]])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(out, axis=1)], names=["a", "b"])
+    return compare
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` percent of their union.
 
@@ -130,12 +166,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows form one group; rows without an id are kept and not compared.
 
     Texts with the same shingle set stand for each other through their smallest
-    id.  Documents that share a band key form a bucket.  A round compares every
-    bucket's members with a few of its documents (pivots), skipping pairs that
-    are connected already; pivots then leave the bucket and the next round takes
-    sixteen times as many.  So a bucket of many copies settles in one round at a
-    cost in proportion to its size, and no pair that could connect two groups
-    stays untested.
+    id.  Documents that share a band key form a bucket.  First, each bucket's
+    members are compared with a few of them (pivots), which connects most copies
+    at a cost in proportion to the bucket's size.  Then the other members of
+    buckets that still hold several groups are compared with each other in
+    blocks; such a task returns one link per document, never pairs.
     """
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     signed = materialize(rows.mapInArrow(_signatures, "id long, n long, f1 long, f2 long, bands array<long>"))
@@ -146,36 +181,23 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     active = materialize(members.join(shared, "bucket"))
     sets = materialize(rows.join(active.select(F.col("rep").alias("id")).distinct(), "id", "left_semi")
                        .dropDuplicates(["id"]).mapInArrow(_sets, "rep long, shingles array<long>"))
-    links, labels = None, None
-    pivots_per_bucket = 4
-    while not active.isEmpty():
-        placed = active.withColumn("component", F.col("rep"))
-        if labels is not None:
-            placed = active.join(labels.withColumnRenamed("node", "rep"), "rep", "left").withColumn(
-                "component", F.coalesce("component", "rep"))
-        open_ = placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-        placed = materialize(placed.join(open_.select("bucket"), "bucket"))
-        slot = F.pmod(F.xxhash64("rep", "bucket"), F.lit(pivots_per_bucket))
-        pivots = placed.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("rep", "n", "component")).alias("p"))
-        smaller, larger = F.least("n", "p.n"), F.greatest("n", "p.n")
-        pairs = (placed.join(pivots.select("bucket", "p"), "bucket")
-                 .where((F.col("component") != F.col("p.component")) & (100 * smaller >= percent * larger))
-                 .select(F.least("rep", "p.rep").alias("a"), F.greatest("rep", "p.rep").alias("b")).distinct())
-        both = F.size(F.array_intersect("x.shingles", "y.shingles"))
-        union = F.size("x.shingles") + F.size("y.shingles") - both
-        found = (pairs.join(sets.alias("x"), F.col("a") == F.col("x.rep")).join(sets.alias("y"), F.col("b") == F.col("y.rep"))
-                 .where(100 * both >= percent * union).select("a", "b"))
-        found = materialize(found)
-        links = found if links is None else links.unionByName(found)
-        labels = connected_components(links)
-        active = materialize(placed.select("bucket", "rep", "n").join(
-            pivots.select("bucket", F.col("p.rep").alias("rep")), ["bucket", "rep"], "left_anti"))
-        pivots_per_bucket *= 16
+    slot = F.pmod(F.xxhash64("rep", "bucket"), F.lit(PIVOTS))
+    pivots = materialize(active.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("rep", "n")).alias("p")))
+    pairs = (active.join(pivots, "bucket").where((F.col("rep") != F.col("p.rep")) & (100 * F.least("n", "p.n") >= percent * F.greatest("n", "p.n")))
+             .select(F.least("rep", "p.rep").alias("a"), F.greatest("rep", "p.rep").alias("b")).distinct())
+    both = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    union = F.size("x.shingles") + F.size("y.shingles") - both
+    links = materialize(pairs.join(sets.alias("x"), F.col("a") == F.col("x.rep")).join(sets.alias("y"), F.col("b") == F.col("y.rep"))
+                        .where(100 * both >= percent * union).select("a", "b"))
+    labels = connected_components(links).select(F.col("node").alias("rep"), "component")
+    rest = active.join(pivots.select("bucket", F.col("p.rep").alias("rep")), ["bucket", "rep"], "left_anti")
+    rest = materialize(rest.join(labels, "rep", "left").select("bucket", F.col("rep").alias("id"), F.coalesce("component", "rep").alias("component")))
+    open_ = rest.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("bucket")
+    met = in_blocks(sets.withColumnRenamed("rep", "id"), rest.join(open_, "bucket"), ["bucket"], BLOCK)
+    more = materialize(met.mapInArrow(_compare(percent), "a long, b long"))
+    labels = connected_components(links.unionByName(more)).select(F.col("node").alias("rep"), "component")
     groups = reps.select("n", "f1", "f2", "rep")
-    if labels is not None:
-        groups = groups.join(labels.withColumnRenamed("node", "rep"), "rep", "left")
-    else:
-        groups = groups.withColumn("component", F.col("rep"))
+    groups = groups.join(labels, "rep", "left")
     groups = groups.select("n", "f1", "f2", F.coalesce("component", "rep").alias("component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return (signed.select("id", "n", "f1", "f2").join(groups, ["n", "f1", "f2"], "left")

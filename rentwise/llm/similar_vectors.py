@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.llm.arrays import key_groups
+from rentwise.llm.blocks import in_blocks, smallest_reachable
 from rentwise.llm.components import connected_components
 from rentwise.llm.vectors import hadamard, matrices, usable
 from rentwise.session import materialize
@@ -91,10 +92,7 @@ def _compare(least: float):
                 a, b = np.nonzero(near)
                 new = ~_met_before(all_codes[s:e], a, b, code[s])
                 links = np.bincount(a[new], weights=weights[s:e][b[new]], minlength=e - s).astype(np.int64)
-                root, last = ids[s:e].copy(), None
-                while last is None or (root != last).any():  # smallest id reachable within these rows
-                    last = root.copy()
-                    np.minimum.at(root, a, last[b])
+                root = smallest_reachable(ids[s:e], a, b)
                 linked = near.any(axis=1)
                 out.append((ids[s:e][linked], root[linked], links[linked]))
             columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, dtype=np.int64)] * 3
@@ -124,15 +122,8 @@ def similar_vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col
     hashed = materialize(sized.select("id", "label", "dim", "weight", "vector").mapInArrow(
         _hash, f"id long, label {label_type}, dim int, weight long, vector {vector_type}, codes array<long>"))
     keys = ["label", "dim", "code"]
-    sizes = hashed.select("label", "dim", F.explode("codes").alias("code")).groupBy(*keys).agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > BLOCK).select(*keys, F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")))
-    placed = (hashed.withColumn("code", F.explode("codes")).join(large, keys, "left")
-              .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other", "blocks"))
-    order = [*keys, "low", "high"]
-    found = materialize(placed.repartition(*order).sortWithinPartitions(*order).mapInArrow(_compare(least), "a long, b long, links long"))
+    placed = in_blocks(hashed.drop("label", "dim"), hashed.select("id", "label", "dim", F.explode("codes").alias("code")), keys, BLOCK)
+    found = materialize(placed.mapInArrow(_compare(least), "a long, b long, links long"))
     counts = found.groupBy(F.col("a").alias("rep")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "rep")
     reps = (classes.withColumnRenamed("id", "rep").join(counts, "rep", "left").join(groups, "rep", "left")
