@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pyarrow as pa
 from rentwise.llm.arrays import WHITE_SPACE, ranges, spans, utf8
 
 _BLOCK_BYTES = 2_000_000
+_PLAIN_WORD = re.compile(" ?([a-z]+)")
 _ASCII_LETTER = np.zeros(256, dtype=bool)
 _ASCII_LETTER[[*range(65, 91), *range(97, 123)]] = True
 
@@ -55,6 +57,9 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model = self.tokenizer.model
+        # How the model is given " a": tokenizers either drop the space or write it as a sign of its own.
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(" a") if self.tokenizer.normalizer else " a")[-1][0][:-1]
         self._clear()
 
     @classmethod
@@ -67,9 +72,15 @@ class PieceEncoder:
         self.places: dict[bytes, int] = {}
         self.at, self.sizes, self.ids, self.used = np.zeros(1024, np.int64), np.zeros(1024, np.int32), np.zeros(4096, np.uint32), 0
 
+    def _encode(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of each piece.  A plain word goes straight to the model, as no other step of the tokenizer changes it."""
+        plain = [_PLAIN_WORD.fullmatch(p) for p in pieces]
+        rest = iter(self.tokenizer.encode_batch_fast([p for p, m in zip(pieces, plain, strict=True) if not m], add_special_tokens=False))
+        return [[t.id for t in self.model.tokenize(self.space + m[1] if m[0][0] == " " else m[1])] if m else next(rest).ids for m in plain]
+
     def _learn(self, pieces: list[bytes]) -> None:
         for k in range(0, len(pieces), 5000):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in pieces[k:k + 5000]], add_special_tokens=False)]
+            found = self._encode([p.decode() for p in pieces[k:k + 5000]])
             n, sizes = len(self.places), np.fromiter(map(len, found), np.int32, len(found))
             total = int(sizes.sum())
             if n + len(found) > len(self.at):
