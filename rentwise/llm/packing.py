@@ -16,7 +16,7 @@ from rentwise.sources.tables import read_table
 
 SEQUENCE = 1024
 # Lengths are planned in units of so many tokens, rounded up; the plan's size depends on this, never on the data.
-UNIT = 4
+UNIT = 8
 # The plan may use this share more sequences than any plan needs.
 GAP = 0.002
 RANK_PARTS = 256
