@@ -52,7 +52,7 @@ def collapse_whitespace(c: Column | str, sep: str = "_") -> Column:
 
 def is_decimal_text(c: Column) -> Column:
     """True when ``c`` is exactly a decimal number (see :data:`DECIMAL_NUMBER`)."""
-    return c.rlike(f"^{DECIMAL_NUMBER}$")
+    return c.rlike(rf"^{DECIMAL_NUMBER}\z")
 
 
 def number_rule(c: Column | str, strip=strip_spaces) -> Column:
@@ -72,7 +72,8 @@ def integer_rule(c: Column | str, to: str = "bigint", strip=strip_spaces) -> Col
     Anything that is not a decimal number is NULL, as is a value out of range.
     """
     t = strip(c)
-    exact = t.try_cast("decimal(38,10)")
+    first_place = F.regexp_replace(t, r"(\.[0-9])[0-9]*\z", "$1")  # the only one that decides; a cast would round twice
+    exact = first_place.try_cast("decimal(38,10)")
     return F.when(is_decimal_text(t), F.round(exact, 0).try_cast(to))
 
 

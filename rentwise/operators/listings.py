@@ -46,26 +46,15 @@ def listings_monthly(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def approx_listing_counts(snapshots: DataFrame, relative_error: float = 0.01,
-                          exact_below: int = 2000) -> DataFrame:
-    """Distinct listings per region and UTC month: a sketch for large groups, exact for small ones.
-
-    A HyperLogLog++ sketch (merged map-side, so only one small sketch per group
-    and task is shuffled) estimates every group.  Groups it puts below
-    ``exact_below`` listings are then counted exactly over their own rows,
-    since sketch register collisions can put a small group off by a few
-    listings; such groups are small by definition, so this second pass stays
-    small whatever the feed size.  Larger groups keep the estimate, whose
-    relative standard error is ``relative_error``.
+def approx_listing_counts(snapshots: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Approximate distinct listings per region and UTC month.
+
+    One theta sketch per group, merged map-side.  It holds up to about
+    ``2 ** sketch_bits`` listings exactly and estimates beyond, within 1% or so.
     """
     keyed = snapshots.select("region", month_start(utc_date("fetched_at")).alias("month"), "listing_id")
-    sketch = keyed.groupBy("region", "month").agg(
-        F.approx_count_distinct("listing_id", relative_error).alias("estimate"))
-    small = sketch.where(F.col("estimate") < exact_below).select("region", "month")
-    exact = keyed.join(small, ["region", "month"], "left_semi").groupBy("region", "month").agg(
-        F.count_distinct("listing_id").alias("exact"))
-    return sketch.join(exact, ["region", "month"], "left").select(
-        "region", "month", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("approx_listings"))
+    sketches = keyed.groupBy("region", "month").agg(F.theta_sketch_agg("listing_id", sketch_bits).alias("sketch"))
+    return sketches.select("region", "month", F.theta_sketch_estimate("sketch").cast("double").alias("approx_listings"))
 
 
 def monthly_rate(special_rates: DataFrame) -> DataFrame:
@@ -142,8 +131,8 @@ def _newest_first(df: DataFrame):
     ties = []
     for c, empty in (("region", ""), ("suburb", ""), ("property_type", ""), ("bedrooms", -1), ("status", "")):
         ties += [F.col(c).isNotNull(), F.coalesce(F.col(c), F.lit(empty))]
-    return F.struct(F.col("fetched_at"), F.col("asking_price").isNotNull(),
-                    -F.coalesce(F.col("asking_price"), F.lit(0.0)), *ties)
+    price = F.nanvl("asking_price", F.lit(None).cast("double"))
+    return F.struct(F.col("fetched_at"), price.isNotNull(), -F.coalesce(price, F.lit(0.0)), *ties)
 
 
 def listing_state(snapshots: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rentwise.operators.listings import STATE_VALUES, _newest_first
 from rentwise.session import job_folder, new_version
-from rentwise.sources.tables import read_table
+from rentwise.sources.tables import FILES_PER_BATCH, read_table, stream_source
 
 STATE_COLUMNS = ["listing_id", "first_seen", "last_seen", "fetches", *STATE_VALUES]
 
@@ -109,4 +109,5 @@ def listing_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each arriving batch of the listings feed into a fresh stored state and return it."""
     schema = read_table(spark, data_dir, "listing_snapshots").schema
     state = ListingState.create(spark)
-    return run_state_stream(spark, data_dir, state, schema, file_filter="listing_snapshots.parquet")
+    source, file = stream_source(spark, data_dir, "listing_snapshots")
+    return run_state_stream(spark, source, state, schema, max_files=FILES_PER_BATCH, file_filter=file)

@@ -336,16 +336,16 @@ def _consents_by_release(wb: Workbooks) -> DataFrame:
 def consent_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each year's dwellings consented changed from one consents release to the next.
 
-    One row per consent year and release file reporting it: that file's
-    total (summed over its rows for the year, NULLs skipped), the total in
-    the previous file reporting the year (releases ordered by release month,
-    landing time, path) and the revision between them.  The window runs per
-    year over the releases reporting it, never over the data rows.
+    One row per consent year and release month reporting it: the total (summed
+    over the rows for the year, NULLs skipped) of the release's newest file,
+    the previous release's total and the revision between them.
     """
     wb = Workbooks.from_dir(spark, data_dir)
     per_file = _consents_by_release(wb).groupBy("consent_year", "path", "release_month", "modification_time").agg(
         F.sum("all_dwellings").alias("all_dwellings"))
-    order = Window.partitionBy("consent_year").orderBy("release_month", "modification_time", "path")
+    newest = F.max(F.struct("modification_time", "path", "all_dwellings")).alias("newest")
+    per_file = per_file.groupBy("consent_year", "release_month").agg(newest).select("consent_year", "release_month", "newest.*")
+    order = Window.partitionBy("consent_year").orderBy("release_month")
     previous = F.lag("all_dwellings").over(order)
     return per_file.select(
         "consent_year", "release_month", "path", "all_dwellings",

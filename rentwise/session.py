@@ -28,7 +28,6 @@ def shared_root(spark: SparkSession) -> str:
         if key not in _LOCAL_ROOTS:
             _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="rentwise-")
         root = _LOCAL_ROOTS[key]
-        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -76,7 +75,7 @@ def publish_table(df: DataFrame, name: str, sort_by: list | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # an empty partitioned table has no file to tell its columns
 
 
 def _fs(spark: SparkSession, path: str):
@@ -85,6 +84,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath, fs = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def read_published(spark: SparkSession, name: str) -> DataFrame | None:
     """Read the newest complete version of a published table, or None if there is none."""
     jpath, fs = _fs(spark, job_folder(spark, "tables", name))

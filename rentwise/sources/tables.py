@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Most files of a table that one micro-batch of a stream takes.
+FILES_PER_BATCH = 64
+
 # Declared column layouts of the three raw warehouse tables (name, Spark type).
 RAW_CONSENTS_COLUMNS = [
     ("period", "string"), ("houses", "string"), ("apartments", "string"),
@@ -25,6 +28,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream finds table ``name``: the folder to watch, and the file name to pick there.
+
+    A table stored as a folder of parts is watched itself; one stored as a
+    single file is picked out of ``data_dir``.
+    """
+    root, file = data_dir.rstrip("/"), f"{name}.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{file}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (f"{root}/{file}", None) if fs.getFileStatus(path).isDirectory() else (root, file)
+
+
 def conform(df: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     """Align ``df`` to a declared layout by column name.
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from rentwise.operators import sheets as H
 from rentwise.plans.workbooks import Workbooks
-from rentwise.session import job_folder, new_version
-from rentwise.sources.tables import read_table
+from rentwise.session import job_folder, new_version, path_exists
+from rentwise.sources.tables import FILES_PER_BATCH, read_table, stream_source
 
 STATUS_SCHEMA = "path string, family string, status string, row_count bigint, batch_id bigint, attempt string"
 
@@ -63,12 +63,9 @@ class LandingIngest:
 
     def read(self, part: str, schema: str | None = None) -> DataFrame:
         """Rows of one output, keeping only the newest attempt of each batch."""
-        try:
-            df = self.spark.read.parquet(self._path(part))
-        except Exception:
-            if schema is None:
-                raise
+        if schema is not None and not path_exists(self.spark, self._path(part)):  # no batch has run yet
             return self.spark.createDataFrame([], schema)
+        df = self.spark.read.parquet(self._path(part))
         newest = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
         return df.join(newest, ["batch_id", "attempt"])
 
@@ -97,4 +94,5 @@ def landing_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every landed file through a fresh ingest state and return the status per file."""
     schema = read_table(spark, data_dir, "landed_files").schema
     folder = job_folder(spark, "streams", "landing", new_version())
-    return run_landing_stream(spark, data_dir, folder, schema, file_filter="landed_files.parquet").status()
+    source, file = stream_source(spark, data_dir, "landed_files")
+    return run_landing_stream(spark, source, folder, schema, max_files=FILES_PER_BATCH, file_filter=file).status()

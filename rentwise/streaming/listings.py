@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rentwise.functions import utc_date
 from rentwise.session import job_folder, new_version
-from rentwise.sources.tables import read_table
+from rentwise.sources.tables import FILES_PER_BATCH, read_table, stream_source
 
 
 def week_start(ts) -> Column:
@@ -156,4 +156,5 @@ def listings_stream_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole listings feed through a fresh weekly state and return the weekly result."""
     schema = read_table(spark, data_dir, "listing_snapshots").schema
     folder = job_folder(spark, "streams", "listings_weekly", new_version())
-    return run_weekly_stream(spark, data_dir, folder, schema, file_filter="listing_snapshots.parquet")
+    source, file = stream_source(spark, data_dir, "listing_snapshots")
+    return run_weekly_stream(spark, source, folder, schema, max_files=FILES_PER_BATCH, file_filter=file)

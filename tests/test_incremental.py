@@ -123,3 +123,16 @@ def test_listing_state_stream_resumes_after_restart(spark, data_root):
     got = run_state_stream(spark, feed, ListingState(spark, state.folder), schema, max_files=1)
     want = L.listing_state(spark.read.parquet(str(data_dir / "listing_snapshots.parquet")))
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_streams_read_tables_stored_as_folders(spark, data_root):
+    from rentwise.plans.listing_state import listing_current_state
+    from rentwise.streaming.landing import landing_stream_ingest
+    from rentwise.streaming.listings import listings_stream_weekly
+    single = data_root / "sf0.001"
+    parts = tempfile.mkdtemp(prefix="rentwise-folder-tables-")
+    for name in ("listing_snapshots", "landed_files"):
+        spark.read.parquet(str(single / f"{name}.parquet")).repartition(3).write.parquet(f"{parts}/{name}.parquet")
+    for job in (listings_stream_weekly, listing_current_state, landing_stream_ingest):
+        want = rows_of(job(spark, str(single)).collect())
+        assert want and rows_of(job(spark, parts).collect()) == want

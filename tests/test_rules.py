@@ -58,3 +58,13 @@ def test_utc_date_ignores_session_time_zone(spark):
         assert df.select(utc_date("ts")).first()[0] == dt.date(2024, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_numbers_round_once_and_end_where_the_text_ends(spark):
+    from pyspark.sql import functions as F
+
+    from rentwise.functions.rules import integer_rule, number_rule
+    rows = spark.createDataFrame([("2020.49999999999",), ("2020.5",), ("-2.5",), ("2019\n",), ("7",)], "t string")
+    got = rows.select(integer_rule(F.col("t")), number_rule(F.col("t"))).collect()
+    assert [r[0] for r in got] == [2020, 2021, -3, None, 7]
+    assert got[3][1] is None
