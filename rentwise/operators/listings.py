@@ -149,6 +149,54 @@ def listing_state(snapshots: DataFrame) -> DataFrame:
     ).select("listing_id", "first_seen", "last_seen", "fetches", *[F.col(f"v.{c}").alias(c) for c in STATE_VALUES])
 
 
+def listing_periods(stg_listings: DataFrame) -> DataFrame:
+    """Each listing's history as periods of consecutive fetches with the same asking price and status.
+
+    ``valid_to`` is the start of the listing's next period, NULL for its last.
+    """
+    in_order = Window.partitionBy("listing_id").orderBy("fetched_at")
+    same = [F.col(c).eqNullSafe(F.lag(c).over(in_order)) for c in ("asking_price", "status")]
+    begins = (F.row_number().over(in_order) == 1) | ~(same[0] & same[1])
+    numbered = stg_listings.withColumn("begins", begins.cast("int")).withColumn("period", F.sum("begins").over(in_order))
+    periods = numbered.groupBy("listing_id", "period").agg(
+        F.min("fetched_at").alias("valid_from"), F.min("asking_price").alias("asking_price"),
+        F.min("status").alias("status"), F.count(F.lit(1)).alias("fetches"))
+    following = F.lead("valid_from").over(Window.partitionBy("listing_id").orderBy("valid_from"))
+    return periods.select("listing_id", "valid_from", following.alias("valid_to"), "asking_price", "status", "fetches")
+
+
+def listing_flow(stg_listings: DataFrame) -> DataFrame:
+    """Per region and UTC month: listings at the start, come, returned, gone (sold, withdrawn, lapsed) and at the end.
+
+    A listing is on a region's market in the months in which it was fetched
+    there; how it left is told by the fetches of its last month.  Months
+    without fetches between a region's first and last are included.
+    """
+    present = stg_listings.groupBy("listing_id", "region", month_start(utc_date("fetched_at")).alias("month")).agg(
+        *[F.coalesce(F.max(F.col("status") == s), F.lit(False)).alias(s) for s in ("sold", "withdrawn")])
+    stay = Window.partitionBy("listing_id", "region").orderBy("month")
+    before, after = F.lag("month").over(stay), F.lead("month").over(stay)
+    moves = present.select(
+        "region", "month", "sold", "withdrawn", before.isNull().alias("first"),
+        (before < F.add_months("month", -1)).alias("back"),
+        F.coalesce(after > F.add_months("month", 1), F.lit(True)).alias("leaves"))
+    monthly = moves.groupBy("region", "month").agg(
+        F.count(F.lit(1)).alias("closing"), F.count_if("first").alias("new_listings"), F.count_if("back").alias("returned"),
+        F.count_if(F.col("leaves") & F.col("sold")).alias("sold"),
+        F.count_if(F.col("leaves") & ~F.col("sold") & F.col("withdrawn")).alias("withdrawn"),
+        F.count_if(F.col("leaves") & ~F.col("sold") & ~F.col("withdrawn")).alias("lapsed"))
+    counts = ["closing", "new_listings", "returned", "sold", "withdrawn", "lapsed"]
+    calendar = Window.partitionBy("region").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(calendar), -1), F.col("month"))
+    every = monthly.withColumn("until", until).select(
+        "region", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("at"), "month", *counts)
+    every = every.select("region", F.col("at").alias("month"),
+                         *[F.when(F.col("at") == F.col("month"), F.col(c)).otherwise(0).alias(c) for c in counts])
+    earlier = {c: F.coalesce(F.lag(c).over(calendar), F.lit(0)) for c in ("closing", "sold", "withdrawn", "lapsed")}
+    return every.select("region", "month", earlier["closing"].alias("opening"), "new_listings", "returned",
+                        *[earlier[c].alias(c) for c in ("sold", "withdrawn", "lapsed")], "closing")
+
+
 def listing_price_cuts(snapshots: DataFrame) -> DataFrame:
     """Per region and UTC month of fetch: listings, listings whose asking price was cut, and the mean cut.
 

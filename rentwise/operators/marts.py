@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions import guarded_ratio, month_start
@@ -99,6 +99,46 @@ def mart_affordability(stg_rental: DataFrame, stg_rates: DataFrame, stg_consents
     )
 
 
+def affordability_ranking(mart: DataFrame) -> DataFrame:
+    """Rank regions by affordability index in every month (1 = least affordable), with the change on a year earlier.
+
+    A region-month counts with its highest index and its most severe supply
+    pressure.  Ranks come from the number of regions at each index value, so no
+    task sorts all regions of a month.
+    """
+    pressure = F.col("supply_pressure")
+    severity = F.when(pressure == "High Pressure", 2).when(pressure == "Moderate Pressure", 1).otherwise(0)
+    monthly = mart.where(F.col("affordability_index").isNotNull()).groupBy(
+        "region", month_start(F.col("period")).alias("month")).agg(
+        F.max("affordability_index").alias("affordability_index"), F.max_by(pressure, severity).alias("supply_pressure"))
+    higher = Window.partitionBy("month").orderBy(F.desc("affordability_index")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = monthly.groupBy("month", "affordability_index").agg(F.count(F.lit(1)).alias("regions")).select(
+        "month", "affordability_index", (F.coalesce(F.sum("regions").over(higher), F.lit(0)) + 1).cast("int").alias("affordability_rank"))
+    year_ago = Window.partitionBy("region").orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-12, -12)
+    earlier = F.max("affordability_index").over(year_ago)
+    return monthly.withColumn("earlier", earlier).join(ranks, ["month", "affordability_index"]).select(
+        "region", "month", "affordability_index", "affordability_rank",
+        F.when(F.col("earlier") != 0, (F.col("affordability_index") / F.col("earlier") - 1) * 100).alias("yoy_change_pct"),
+        "supply_pressure")
+
+
+def changed_months(marts: DataFrame, previous: DataFrame) -> DataFrame:
+    """Region-months whose rows differ between each landing folder's mart and the one before it.
+
+    ``previous`` pairs each ``landing_dir`` with the ``next_dir`` loaded after it.
+    Rows are compared in all columns and by how often each occurs.
+    """
+    rows = marts.groupBy("landing_dir", *MART_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    new = rows.withColumn("before", F.lit(0).cast("long")).withColumnRenamed("n", "after")
+    old = (rows.join(previous.where(F.col("next_dir").isNotNull()), "landing_dir").drop("landing_dir")
+           .withColumnsRenamed({"next_dir": "landing_dir", "n": "before"}).withColumn("after", F.lit(0).cast("long")))
+    both = new.unionByName(old).groupBy("landing_dir", *MART_COLUMNS).agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+    months = both.groupBy("landing_dir", "region", "period").agg(
+        F.sum("before").alias("rows_before"), F.sum("after").alias("rows_after"), F.max(F.col("before") != F.col("after")).alias("differs"))
+    change = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
+    return months.where("differs").select("landing_dir", "region", "period", change.alias("change"), "rows_before", "rows_after")
+
+
 def mart_sort():
     """Storage order of the mart: region, then period, NULLs last."""
     return [F.asc_nulls_last("region"), F.asc_nulls_last("period")]

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.functions import integer_rule
-from rentwise.operators.staging import STAGED_TERMS
+from rentwise.operators.staging import PROPERTY_TYPES, STAGED_TERMS
 
 ACCEPTED_SERIES = ["mortgage_special_rates", "mortgage_standard_rates", "mortgage_weighted_avg"]
 ACCEPTED_PRESSURE = ["High Pressure", "Moderate Pressure", "Low Pressure"]
 ACCEPTED_STATUS = ["active", "under_offer", "sold", "withdrawn"]
-ACCEPTED_PROPERTY_TYPES = ["House", "Apartment", "Townhouse", "Unit", "Section"]
+ACCEPTED_PROPERTY_TYPES = PROPERTY_TYPES
 ACCEPTED_SOURCES = ["building_consents", "hud_rental_index", *ACCEPTED_SERIES]
 
 

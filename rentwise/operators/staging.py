@@ -23,6 +23,7 @@ SERIES_LABELS = {
     "mortgage_standard_rates": "Standard (Carded)",
     "mortgage_weighted_avg": "Weighted Average",
 }
+PROPERTY_TYPES = ["House", "Apartment", "Townhouse", "Unit", "Section"]
 CONSENT_YEAR_RANGE = (2001, 2099)
 CONSENT_COUNTS = ["houses", "apartments", "retirement_units", "townhouses", "all_dwellings"]
 
@@ -126,6 +127,25 @@ def stg_mortgage_rates(raw_rates: DataFrame, keys: Sequence[str] = ()) -> DataFr
     )
 
 
+def stg_listings(snapshots: DataFrame) -> DataFrame:
+    """One cleaned row per listing and fetch.
+
+    Place names are upper-cased and trimmed, known property types get one
+    spelling and NaN prices become NULL.  Rows delivered again merge column by
+    column into the smallest non-NULL value, so neither their order nor a value
+    missing in one delivery matters.  The only shuffle is by listing id, which
+    later steps per listing can use too.
+    """
+    known = F.initcap(strip_spaces("property_type"))
+    cleaned = snapshots.select(
+        "listing_id", "fetched_at",
+        *[F.upper(strip_spaces(c)).alias(c) for c in ("region", "district", "suburb")],
+        F.when(known.isin(PROPERTY_TYPES), known).otherwise(F.col("property_type")).alias("property_type"),
+        "bedrooms", F.nanvl("asking_price", F.lit(None).cast("double")).alias("asking_price"), "listed_at", "status")
+    return cleaned.repartition("listing_id").groupBy("listing_id", "fetched_at").agg(
+        *[F.min(c).alias(c) for c in cleaned.columns[2:]])
+
+
 def one_year_special_rates(stg_rates: DataFrame, keys: Sequence[str] = (),
                            term: str = "1 year", series: str = "mortgage_special_rates") -> DataFrame:
     """Every staged reading of one term and series (by default the one-year special rate)."""

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentwise.functions import month_start
@@ -10,6 +13,11 @@ from rentwise.functions import month_start
 DWELLING_TYPES = ["houses", "apartments", "retirement_units", "townhouses"]
 
 
+def date_id(month: Column) -> Column:
+    """Key of a calendar month in the time dimension, e.g. 202403."""
+    return F.year(month) * 100 + F.month(month)
+
+
 def time_dimension(months: DataFrame) -> DataFrame:
     """One row per calendar month between the earliest and latest month in ``months`` (column ``month``).
 
@@ -21,7 +29,7 @@ def time_dimension(months: DataFrame) -> DataFrame:
     cal = span.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
     return cal.select(
-        (F.year("month_start") * 100 + F.month("month_start")).alias("date_id"),
+        date_id(F.col("month_start")).alias("date_id"),
         "month_start",
         F.year("month_start").alias("year"),
         F.month("month_start").alias("month"),
@@ -29,10 +37,26 @@ def time_dimension(months: DataFrame) -> DataFrame:
     )
 
 
-def supply_fact(stg_consents: DataFrame) -> DataFrame:
-    """Yearly consents issued per dwelling type (all_dwellings is a total, not a type)."""
+def supply_fact(stg_consents: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Yearly consents issued per dwelling type (all_dwellings is a total, not a type), with the year's columns ``also``."""
     return stg_consents.unpivot(
-        "consent_year", DWELLING_TYPES, "dwelling_type", "consents_issued")
+        ["consent_year", *also], DWELLING_TYPES, "dwelling_type", "consents_issued")
+
+
+def undated_facts(facts: dict[str, DataFrame], dates: DataFrame) -> DataFrame:
+    """How many rows of each fact have a ``date_id`` that the time dimension lacks."""
+    return reduce(DataFrame.unionByName, [
+        fact.join(F.broadcast(dates.select("date_id")), "date_id", "left_anti").groupBy("date_id").agg(
+            F.count(F.lit(1)).alias("row_count")).withColumn("fact", F.lit(name)) for name, fact in facts.items()])
+
+
+def price_mart(prices: DataFrame, supply_gap: DataFrame) -> DataFrame:
+    """Region-by-month prices and rates next to the year's national consents and supply gap (NULL when missing)."""
+    yearly = supply_gap.select("year", F.col("all_dwellings").alias("consents_issued"), "supply_gap")
+    return prices.withColumn("year", F.year("month")).join(F.broadcast(yearly), "year", "left").select(
+        date_id(F.col("month")).alias("date_id"), "region", "avg_asking_price",
+        F.col("one_year_special_rate").alias("one_year_rate"), "consents_issued",
+        F.col("price_affordability_index").alias("affordability_index"), "supply_gap")
 
 
 def mortgage_fact(stg_rates: DataFrame) -> DataFrame:

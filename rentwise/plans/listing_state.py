@@ -1,94 +1,88 @@
-"""Current state per listing, kept by merging (upserting) weekly batches into a stored table.
+"""Stored tables per listing, kept up to date by merging weekly batches of the feed.
 
-The state is two stored tables under one folder: the distinct
-``(listing_id, fetched_at)`` pairs seen so far, which give the fetch count,
-and one current row per listing.  A merge folds the batch into both with
-keyed aggregates and writes new versions, so:
+A merge appends the batch's fetches and works out anew only the listings that
+occur in it, from all their fetches so far.  Readers take each listing's rows
+from the newest merge that touched it, so:
 
-* the newest fetch wins whatever the arrival order (late rows never
-  overwrite newer values);
+* the result is the same in whatever order and batches rows arrive;
 * re-applying a batch changes nothing;
-* a failed merge leaves the previous version readable.
+* a merge writes as much as its batch touches, never the whole table;
+* a failed merge leaves the earlier rows readable.
 
-The registered job feeds the merges from Structured Streaming, one merge per
+The registered jobs feed the merges from Structured Streaming, one merge per
 micro-batch of arriving feed files, with a checkpoint so a restart resumes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentwise.operators.listings import STATE_VALUES, _newest_first
-from rentwise.session import job_folder, new_version
+from rentwise.operators import listings as L
+from rentwise.operators.staging import stg_listings
+from rentwise.session import job_folder, new_version, path_exists
 from rentwise.sources.tables import FILES_PER_BATCH, read_table, stream_source
 
-STATE_COLUMNS = ["listing_id", "first_seen", "last_seen", "fetches", *STATE_VALUES]
+FEED_COLUMNS = ["listing_id", "fetched_at", "region", "district", "suburb", "property_type", "bedrooms", "asking_price",
+                "listed_at", "status"]
 
 
-class ListingState:
-    """A stored listing-state table in ``folder``, advanced by :meth:`merge`.
+class ListingTable:
+    """A stored table in ``folder`` that :meth:`derive` makes from listings' fetches, advanced by :meth:`merge`."""
 
-    A version is complete once its ``current`` part is written (the fetch
-    keys are written first), so readers and restarts take the newest
-    complete version and a merge that failed half way is ignored.
-    """
+    name: str
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
     @classmethod
-    def create(cls, spark: SparkSession) -> "ListingState":
-        """A new, empty state under the session's shared folder."""
-        return cls(spark, job_folder(spark, "state", "listing_current_state", new_version()))
-
-    def _path(self, part: str, version: str) -> str:
-        return f"{self.folder}/{part}/version={version}"
-
-    def version(self) -> str | None:
-        """The newest complete version, or None for an empty state."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/current")
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return None
-        done = sorted(st.getPath().getName().split("=", 1)[1] for st in fs.listStatus(root)
-                      if st.getPath().getName().startswith("version=")
-                      and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
-        return done[-1] if done else None
+    def create(cls, spark: SparkSession) -> ListingTable:
+        """A new, empty table under the session's shared folder."""
+        return cls(spark, job_folder(spark, "state", cls.name, new_version()))
+
+    @staticmethod
+    def derive(fetches: DataFrame) -> DataFrame:
+        """The table's rows for the listings in ``fetches``, each row with its ``listing_id``."""
+        raise NotImplementedError
 
     def current(self) -> DataFrame | None:
-        version = self.version()
-        return None if version is None else self.spark.read.parquet(self._path("current", version))
+        """The newest rows of every listing, or None before the first merge."""
+        path = f"{self.folder}/listings"
+        if not path_exists(self.spark, path):
+            return None
+        newest = F.max("version").over(Window.partitionBy("listing_id"))
+        return self.spark.read.parquet(path).withColumn("newest", newest).where("version = newest").drop("version", "newest")
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        """Upsert one batch of snapshot rows and return the new current state."""
-        rows = batch.select("listing_id", "fetched_at", *STATE_VALUES)
-        keys = rows.select("listing_id", "fetched_at")
-        candidates = rows.withColumn("first_seen", F.col("fetched_at"))
-        previous = self.version()
-        if previous is not None:
-            keys = keys.unionByName(self.spark.read.parquet(self._path("fetch_keys", previous)))
-            old = self.spark.read.parquet(self._path("current", previous))
-            candidates = candidates.unionByName(
-                old.select("listing_id", F.col("last_seen").alias("fetched_at"), *STATE_VALUES, "first_seen"))
+        """Apply one batch of feed rows and return the new current rows."""
         version = new_version()
-        keys.dropDuplicates().repartition("listing_id").write.parquet(self._path("fetch_keys", version))
-        fetches = self.spark.read.parquet(self._path("fetch_keys", version)).groupBy("listing_id").agg(
-            F.count(F.lit(1)).alias("fetches"))
-        winners = candidates.groupBy("listing_id").agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.max_by(F.struct(*STATE_VALUES), _newest_first(candidates)).alias("v"),
-        )
-        state = winners.join(fetches, "listing_id").select(
-            "listing_id", "first_seen", "last_seen", "fetches", *[F.col(f"v.{c}").alias(c) for c in STATE_VALUES])
-        state.write.parquet(self._path("current", version))
+        added = f"{self.folder}/fetches/version={version}"
+        batch.select(*FEED_COLUMNS).write.parquet(added)
+        touched = self.spark.read.parquet(added).select("listing_id").distinct()
+        fetches = self.spark.read.parquet(f"{self.folder}/fetches").select(*FEED_COLUMNS)
+        self.derive(fetches.join(touched, "listing_id", "left_semi")).write.parquet(f"{self.folder}/listings/version={version}")
         return self.current()
 
 
-def run_state_stream(spark: SparkSession, source: str, state: ListingState, schema,
+class ListingState(ListingTable):
+    """One current row per listing."""
+
+    name = "listing_current_state"
+    derive = staticmethod(L.listing_state)
+
+
+class ListingHistory(ListingTable):
+    """Each listing's periods of unchanged asking price and status."""
+
+    name = "listing_history"
+
+    @staticmethod
+    def derive(fetches: DataFrame) -> DataFrame:
+        return L.listing_periods(stg_listings(fetches))
+
+
+def run_state_stream(spark: SparkSession, source: str, state: ListingTable, schema,
                      max_files: int | None = None, file_filter: str | None = None) -> DataFrame:
     """Merge every arriving file of the feed in folder ``source`` into ``state`` (restartable) until caught up."""
     reader = spark.readStream.schema(schema)
@@ -105,9 +99,17 @@ def run_state_stream(spark: SparkSession, source: str, state: ListingState, sche
     return state.current()
 
 
-def listing_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each arriving batch of the listings feed into a fresh stored state and return it."""
+def _from_feed(spark: SparkSession, data_dir: str, state: ListingTable) -> DataFrame:
     schema = read_table(spark, data_dir, "listing_snapshots").schema
-    state = ListingState.create(spark)
     source, file = stream_source(spark, data_dir, "listing_snapshots")
     return run_state_stream(spark, source, state, schema, max_files=FILES_PER_BATCH, file_filter=file)
+
+
+def listing_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each arriving batch of the listings feed into a fresh stored state and return it."""
+    return _from_feed(spark, data_dir, ListingState.create(spark))
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each arriving batch of the listings feed into a fresh stored history and return it."""
+    return _from_feed(spark, data_dir, ListingHistory.create(spark))

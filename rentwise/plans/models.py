@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from rentwise.functions import utc_date, month_start
 from rentwise.operators import listings as L
 from rentwise.operators import marts as M
+from rentwise.operators import price_index
 from rentwise.operators import quality as Q
 from rentwise.operators import staging as S
 from rentwise.operators import star
-from rentwise.session import publish_table
+from rentwise.session import publish_table, read_published
 from rentwise.sources.tables import read_table
 
 RAW_TABLES = ("raw_consents", "raw_rental_index", "raw_mortgage_rates")
@@ -106,6 +107,12 @@ def mart_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_models(spark, data_dir)
 
 
+def affordability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the mart, then rank each month's regions from it, read by name as a later session would."""
+    build_models(spark, data_dir)
+    return M.affordability_ranking(read_published(spark, "mart_affordability"))
+
+
 def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region-months with more than one mart row (rate-reading fan-out, repeated or merged regions)."""
     return Q.repeated_grain(build_mart(*_raw(spark, data_dir)), ["region", "period"])
@@ -235,6 +242,42 @@ def rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.rate_sensitivity(listings_monthly(spark, data_dir), _monthly_rate(spark, data_dir))
 
 
+def stg_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned row per listing and fetch, exposed as the view ``stg_listings``."""
+    df = S.stg_listings(read_table(spark, data_dir, "listing_snapshots"))
+    df.createOrReplaceTempView("stg_listings")
+    return df
+
+
+def listing_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How listings came to, stayed on and left each region's market, per month."""
+    return L.listing_flow(stg_listings(spark, data_dir))
+
+
+def mix_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly asking-price index per region for an unchanged mix of homes."""
+    return price_index.mix_adjusted_prices(stg_listings(spark, data_dir))
+
+
+def star_schema_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the time dimension, the three facts and the region-by-month mart built on them; returns the mart.
+
+    Yearly consents are dated by the year's first month.  Fact rows without a
+    date in the dimension are counted in table ``undated_facts``.
+    """
+    stg_consents = S.stg_building_consents(read_table(spark, data_dir, "raw_consents"))
+    monthly = star.date_id(F.col("month"))
+    dates = publish_table(time_dimension(spark, data_dir), "dim_time")
+    facts = {name: publish_table(df, name) for name, df in {
+        "fact_supply": star.supply_fact(stg_consents, ["floor_area_000sqm", "value_million_nzd"]).withColumn(
+            "date_id", F.col("consent_year") * 100 + 1),
+        "fact_mortgage": mortgage_fact(spark, data_dir).withColumn("date_id", monthly),
+        "fact_listings": listings_monthly(spark, data_dir).withColumn("date_id", monthly)}.items()}
+    publish_table(star.undated_facts(facts, dates), "undated_facts")
+    prices = L.price_affordability(facts["fact_listings"], _monthly_rate(spark, data_dir))
+    return publish_table(star.price_mart(prices, supply_gap(spark, data_dir)), "star_schema_mart")
+
+
 def listing_price_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings with an asking-price cut per region and month, with the mean cut."""
     return L.listing_price_cuts(read_table(spark, data_dir, "listing_snapshots"))

@@ -15,12 +15,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rentwise.functions import last_segment
 from rentwise.operators import marts as M
 from rentwise.operators import quality as Q
 from rentwise.operators import sheets as H
 from rentwise.operators import staging as S
 from rentwise.plans.workbooks import Workbooks, chosen_rate_files, drop_day
-from rentwise.session import job_folder, materialize, new_version, publish_table
+from rentwise.session import job_folder, materialize, new_version, publish_table, read_published
 from rentwise.sources import releases as R
 from rentwise.sources.tables import RAW_CONSENTS_COLUMNS, RAW_RATES_COLUMNS, RAW_RENTAL_COLUMNS, conform, read_table
 
@@ -230,6 +231,32 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.select("landing_dir", "table_name", "loaded", "row_count")
 
 
+def build_loaded_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landing area's raw tables, then build its staging views and mart from the stored tables alone."""
+    load_raw_tables(spark, data_dir)
+    keys = ["area"]
+
+    def loaded(name: str, columns: list[tuple[str, str]]) -> DataFrame:
+        return read_published(spark, f"raw_{name}", ", ".join(f"`{c}` {t}" for c, t in [*columns, ("area", "string")]))
+
+    staged = {
+        "stg_building_consents": S.stg_building_consents(loaded("BUILDING_CONSENTS", RAW_CONSENTS_COLUMNS), keys),
+        "stg_hud_rental": S.stg_hud_rental(loaded("HUD_RENTAL_INDEX", RAW_RENTAL_COLUMNS), keys),
+        "stg_mortgage_rates": S.stg_mortgage_rates(loaded("MORTGAGE_RATES", RAW_RATES_COLUMNS), keys)}
+    for name, df in staged.items():
+        df.createOrReplaceTempView(name)
+    mart = M.mart_affordability(staged["stg_hud_rental"], staged["stg_mortgage_rates"], staged["stg_building_consents"], keys)
+    return publish_table(mart.select(last_segment(F.col("area")).alias("landing_area"), *M.MART_COLUMNS), "loaded_mart_affordability")
+
+
+def mart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the refresh and list the region-months that each drop added to, removed from or changed in its area's mart."""
+    marts = monthly_refresh(spark, data_dir)
+    in_order = Window.partitionBy("area").orderBy("drop_day", "landing_dir")
+    drops = _drops(read_table(spark, data_dir, "ingest_requests"))
+    return M.changed_months(marts, drops.select("landing_dir", F.lead("landing_dir").over(in_order).alias("next_dir")))
+
+
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh for every drop and return each drop's affordability mart.
 

@@ -89,8 +89,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def read_published(spark: SparkSession, name: str) -> DataFrame | None:
-    """Read the newest complete version of a published table, or None if there is none."""
+def read_published(spark: SparkSession, name: str, schema: str | None = None) -> DataFrame | None:
+    """Read the newest complete version of a published table, in this or a later session; None if there is none.
+
+    A partitioned table that may be empty needs its ``schema``.
+    """
     jpath, fs = _fs(spark, job_folder(spark, "tables", name))
     if not fs.exists(jpath):
         return None
@@ -99,4 +102,7 @@ def read_published(spark: SparkSession, name: str) -> DataFrame | None:
         if s.isDirectory() and s.getPath().getName().startswith("version=")
         and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
     )
-    return spark.read.parquet(versions[-1]) if versions else None
+    if not versions:
+        return None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(versions[-1])

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 from conftest import SQL_DIR, duck, rows_of
 from rentwise.operators import listings as L
 from rentwise.operators import sheets as H
-from rentwise.plans.listing_state import ListingState
+from rentwise.operators.staging import stg_listings
+from rentwise.plans.listing_state import ListingHistory, ListingState
 from rentwise.plans.workbooks import Workbooks
 from rentwise.streaming.landing import run_landing_stream
 from rentwise.streaming.listings import run_weekly_stream
@@ -25,6 +26,10 @@ def test_listing_state_merges_batches_in_any_order(spark, data_root):
         state.merge(snaps.where(f"year(fetched_at) = {y}"))
     state.merge(snaps.where(f"year(fetched_at) = {years[len(years) // 2]}"))
     assert rows_of(state.current().collect()) == one_shot
+    history = ListingHistory.create(spark)
+    for y in years[1::2] + years[::2] + years[:1]:
+        history.merge(snaps.where(f"year(fetched_at) = {y}"))
+    assert rows_of(history.current().collect()) == rows_of(L.listing_periods(stg_listings(snaps)).collect())
 
 
 def _split(table_path: str, parts: int) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -12,6 +13,7 @@ from conftest import SQL_DIR, duck, rows_of
 from rentwise.operators import marts as M
 from rentwise.operators import quality as Q
 from rentwise.operators import staging as S
+from rentwise.operators.price_index import month_effects
 from rentwise.plans import listing_state, models
 
 # Invented raw rows for the test, every column loaded as text; an empty field is NULL.
@@ -120,6 +122,9 @@ QUERIES = {
     "listing_current_state": listing_state.listing_current_state,
     "listing_price_cuts": models.listing_price_cuts,
     "rate_term_spread": models.rate_term_spread,
+    "stg_listings": models.stg_listings, "listing_flow": models.listing_flow,
+    "listing_history": listing_state.listing_history, "affordability_ranking": models.affordability_ranking,
+    "star_schema_mart": models.star_schema_mart,
 }
 
 
@@ -185,3 +190,25 @@ def test_days_to_sell_matches_brute_force(spark, data_root):
         assert abs(row.avg_weeks - sum(values) / len(values)) < 1e-9
         for p, col in ((0.5, row.median_weeks), (0.9, row.p90_weeks)):
             assert col == values[max(0, math.ceil(p * len(values)) - 1)]
+
+
+def test_mix_adjusted_prices_match_a_fit_of_all_rows(spark, data_root):
+    rows = models.stg_listings(spark, str(data_root / "odd")).where("asking_price > 0").toPandas()
+    rows["month"] = rows.fetched_at.dt.strftime("%Y-%m")
+    got = {(r.region, f"{r.month:%Y-%m}"): r for r in models.mix_adjusted_prices(spark, str(data_root / "odd")).collect()}
+    assert len(got) == len(rows.groupby(["region", "month"]))
+    for region, part in rows.groupby("region"):
+        months = pd.get_dummies(part.month).to_numpy(dtype=float)
+        groups = pd.get_dummies(part.groupby(["property_type", "bedrooms"], dropna=False).ngroup()).to_numpy(dtype=float)
+        effects = np.linalg.lstsq(np.hstack([months, groups]), np.log(part.asking_price.to_numpy()), rcond=None)[0]
+        for k, month in enumerate(sorted(part.month.unique())):
+            row = got[region, month]
+            assert row.observations == months[:, k].sum()
+            if row.price_index is not None:
+                assert abs(row.price_index / (100 * np.exp(effects[k] - effects[0])) - 1) < 1e-6
+
+
+def test_months_without_a_shared_group_have_no_index():
+    counts = np.array([[2, 0, 0], [1, 1, 0], [0, 3, 0], [0, 0, 4]], dtype=float)
+    effects = month_effects(counts, counts * np.array([[1.0], [2], [4], [8]]))
+    assert effects[0] == 0 and np.isfinite(effects[:3]).all() and np.isnan(effects[3])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -125,3 +126,28 @@ def test_snapshots_store_exact_bytes(spark, inputs):
     keys = [(s.landing_dir, s.source, s.ingest_date) for s in snaps]
     assert len(keys) == len(set(keys))
     assert workbooks.release_candidates(spark, d).count() > 0
+
+
+def test_models_from_loaded_tables_and_changes_between_drops(spark, inputs):
+    d, *_ = inputs
+    order: dict[str, list[str]] = {}
+    for r in spark.read.parquet(f"{d}/ingest_requests.parquet").select("landing_dir").distinct().collect():
+        order.setdefault(r.landing_dir.rsplit("/", 1)[0], []).append(r.landing_dir)
+    marts: dict[str, Counter] = {}
+    for r in pipeline.monthly_refresh(spark, d).collect():
+        marts.setdefault(r.landing_dir, Counter())[tuple(r)[1:]] += 1
+    loaded: dict[str, Counter] = {}
+    for r in pipeline.build_loaded_models(spark, d).collect():
+        loaded.setdefault(r.landing_area, Counter())[tuple(r)[1:]] += 1
+    changes = {}
+    for area, drops in order.items():
+        drops.sort(key=lambda x: (workbooks_day(x), x))
+        assert loaded.get(area.rsplit("/", 1)[-1], Counter()) == marts.get(drops[-1], Counter())
+        before: Counter = Counter()
+        for drop in drops:
+            after = marts.get(drop, Counter())
+            for key in {row[:2] for row in (before - after) + (after - before)}:
+                n, m = (sum(c for row, c in mart.items() if row[:2] == key) for mart in (before, after))
+                changes[drop, *key] = ("added" if not n else "removed" if not m else "changed", n, m)
+            before = after
+    assert changes == {tuple(r)[:3]: tuple(r)[3:] for r in pipeline.mart_changes(spark, d).collect()}
