@@ -92,26 +92,22 @@ def rate_sensitivity(monthly: DataFrame, rates_by_month: DataFrame) -> DataFrame
     calendar month, with a rate in both months: x is the rate change in
     percentage points, y the relative change in listings.
     """
-    counts = monthly.select("region", "month", "listings")
+    in_order = Window.partitionBy("region").orderBy("month")
+    follows = F.lag("month").over(in_order) == F.add_months("month", -1)
+    counts = monthly.select("region", "month", F.when(follows, F.col("listings") / F.lag("listings").over(in_order) - 1).alias("y"))
     rate = rates_by_month.where(F.col("one_year_special_rate").isNotNull()).select(
         "month", F.col("one_year_special_rate").alias("rate"))
-    prev = counts.select("region", F.add_months("month", 1).alias("month"),
-                         F.col("listings").alias("prev_listings"))
     prev_rate = rate.select(F.add_months("month", 1).alias("month"), F.col("rate").alias("prev_rate"))
-    points = (counts.join(prev, ["region", "month"])
-              .join(F.broadcast(rate), "month").join(F.broadcast(prev_rate), "month")
-              .select("region",
-                      (F.col("rate") - F.col("prev_rate")).alias("x"),
-                      (F.col("listings") / F.col("prev_listings") - 1).alias("y")))
-    fits = points.groupBy("region").agg(
-        F.count(F.lit(1)).alias("points"),
-        F.covar_pop("x", "y").alias("cxy"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
-    regions = counts.select("region").distinct()
-    out = regions.join(fits, "region", "left")
+    changes = rate.join(prev_rate, "month").select("month", (F.col("rate") - F.col("prev_rate")).alias("x"))
+    # One row per calendar month, so broadcasting them is safe.
+    points = counts.join(F.broadcast(changes), "month", "left")
+    x, y = F.when(F.col("y").isNotNull(), F.col("x")), F.when(F.col("x").isNotNull(), F.col("y"))
+    out = points.groupBy("region").agg(
+        F.count(x).alias("points"), F.covar_pop(x, y).alias("cxy"), F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy"))
     ok = (F.col("points") >= 2) & (F.col("vx") > 0)
     return out.select(
         "region",
-        F.coalesce(F.col("points"), F.lit(0)).cast("bigint").alias("points"),
+        F.col("points"),
         F.when(ok, F.col("cxy") / F.col("vx")).alias("slope"),
         F.when(ok & (F.col("vy") > 0), F.col("cxy") / F.sqrt(F.col("vx") * F.col("vy"))).alias("correlation"),
     )

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentwise.functions import guarded_ratio, month_start
-from rentwise.operators.joins import broadcast_if_small
 from rentwise.operators.staging import one_year_special_rates
 
 MART_COLUMNS = [
@@ -38,7 +37,7 @@ def month_aligned_join(stg_rental: DataFrame, special_rates: DataFrame, keys: Se
     """
     rates = special_rates.select(*keys, month_start(F.col("rate_date")).alias("_month"), "one_year_special_rate")
     rental = stg_rental.withColumn("_month", month_start(F.col("period")))
-    joined = rental.join(broadcast_if_small(rates), [*keys, "_month"], "left")
+    joined = rental.join(rates, [*keys, "_month"], "left")
     return joined.select(
         *keys, "region", "period",
         F.year("period").alias("year"), F.month("period").alias("month"),
@@ -59,7 +58,7 @@ def year_join(stg_rental: DataFrame, stg_consents: DataFrame, keys: Sequence[str
         F.col("townhouses").alias("annual_consents_townhouses"),
     )
     rental = stg_rental.withColumn("_year", F.year("period"))
-    joined = rental.join(broadcast_if_small(consents),
+    joined = rental.join(consents,
                          [rental[k] == consents[k] for k in keys] + [rental["_year"] == consents["consent_year"]],
                          "left")
     return joined.select(
@@ -91,7 +90,7 @@ def mart_affordability(stg_rental: DataFrame, stg_rates: DataFrame, stg_consents
         F.col("apartments").alias("annual_consents_apartments"),
         F.col("townhouses").alias("annual_consents_townhouses"),
     )
-    mart = monthly.join(broadcast_if_small(consents), [*keys, "year"], "left")
+    mart = monthly.join(consents, [*keys, "year"], "left")
     return mart.select(
         *keys, *MART_COLUMNS[:-1],
         supply_pressure(F.col("rental_annual_change_pct"), F.col("annual_consents_all_dwellings"))

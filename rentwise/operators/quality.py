@@ -69,14 +69,21 @@ def duplicate_keys(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> Dat
     return _union(frames)
 
 
-def rejected_values(checks: Sequence[tuple[str, DataFrame, str, Sequence[str]]]) -> DataFrame:
-    """One row per checked column and distinct non-NULL value outside its accepted set, with its row count."""
+def rejected_values(tables: Mapping[str, tuple[DataFrame, Mapping[str, Sequence[str]]]]) -> DataFrame:
+    """One row per checked column and distinct non-NULL value outside its accepted set, with its row count.
+
+    ``tables`` gives each table's rows and the accepted values of its checked
+    columns; a table is scanned once for all of them.
+    """
     frames = []
-    for table_name, df, column, accepted in checks:
-        c = F.col(column).cast("string")
-        bad = df.where(c.isNotNull() & ~c.isin(list(accepted)))
-        frames.append(bad.groupBy(c.alias("value")).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"), "value", "row_count"))
+    for table_name, (df, accepted) in tables.items():
+        outside = F.array(*[
+            F.struct(F.lit(column).alias("column_name"),
+                     F.when(~F.col(column).isin(list(values)), F.col(column).cast("string")).alias("value"))
+            for column, values in accepted.items()])
+        bad = df.select(F.explode(F.filter(outside, lambda v: v["value"].isNotNull())).alias("v")).select("v.*")
+        frames.append(bad.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(table_name).alias("table_name"), "column_name", "value", "row_count"))
     return _union(frames)
 
 

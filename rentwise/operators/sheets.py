@@ -282,20 +282,12 @@ def prepare_rental(rental_rows: DataFrame) -> DataFrame:
 def preview_rows(consents_cells: DataFrame, rows: int = 3) -> DataFrame:
     """The first ``rows`` kept consents rows of each workbook in sheet order.
 
-    Found by ``rows`` rounds of a per-workbook minimum over the row indexes
-    not yet taken, so every round is a partially aggregated group-by: a huge
-    workbook never has to be sorted inside one task.
+    Each task keeps only the first ``rows`` rows of a workbook before they are
+    brought together, so a huge workbook costs no more than a small one there.
     """
     kept = consents_cells.select("path", "row_idx", F.col("key_text").alias("period")).distinct()
-    picked = None
-    for rank in range(1, rows + 1):
-        remaining = kept if picked is None else kept.join(
-            picked.groupBy("path").agg(F.max("row_idx").alias("_last")), "path").where(
-            F.col("row_idx") > F.col("_last")).drop("_last")
-        nth = remaining.groupBy("path").agg(F.min("row_idx").alias("row_idx")).withColumn("rank", F.lit(rank))
-        picked = nth if picked is None else picked.unionByName(nth)
-    return picked.join(kept, ["path", "row_idx"]).select(
-        "path", F.col("rank").cast("int").alias("rank"), "row_idx", "period")
+    rank = F.row_number().over(Window.partitionBy("path").orderBy("row_idx"))
+    return kept.withColumn("rank", rank).where(F.col("rank") <= rows).select("path", "rank", "row_idx", "period")
 
 
 def ingest_profile(sheets: DataFrame, kept: DataFrame, consents_cells: DataFrame,

@@ -176,13 +176,11 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = read_table(spark, data_dir, "raw_mortgage_rates")
     snaps = read_table(spark, data_dir, "listing_snapshots")
     requests = read_table(spark, data_dir, "ingest_requests")
-    return Q.rejected_values([
-        ("raw_mortgage_rates", rates, "term", S.STAGED_TERMS),
-        ("raw_mortgage_rates", rates, "series", Q.ACCEPTED_SERIES),
-        ("listing_snapshots", snaps, "status", Q.ACCEPTED_STATUS),
-        ("listing_snapshots", snaps, "property_type", Q.ACCEPTED_PROPERTY_TYPES),
-        ("ingest_requests", requests, "source", Q.ACCEPTED_SOURCES),
-    ])
+    return Q.rejected_values({
+        "raw_mortgage_rates": (rates, {"term": S.STAGED_TERMS, "series": Q.ACCEPTED_SERIES}),
+        "listing_snapshots": (snaps, {"status": Q.ACCEPTED_STATUS, "property_type": Q.ACCEPTED_PROPERTY_TYPES}),
+        "ingest_requests": (requests, {"source": Q.ACCEPTED_SOURCES}),
+    })
 
 
 def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

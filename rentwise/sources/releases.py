@@ -70,8 +70,9 @@ def latest_release(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Per statistics request, the available release with the smallest lag (then smallest path)."""
     cands = release_candidates(requests).join(
         requests.select("request_id", _folder().alias("folder")), "request_id")
-    listing = files_by_folder(files.select("path"))
-    hits = cands.join(listing, (cands["folder"] == listing["folder"]) & (cands["file_name"] == listing["name"]))
+    # One row per folder and name, so a folder above many files doesn't make a large join key.
+    listing = files_by_folder(files.select("path")).groupBy("folder", F.col("name").alias("file_name")).agg(F.min("path").alias("path"))
+    hits = cands.join(listing, ["folder", "file_name"])
     best = hits.groupBy("request_id").agg(F.min(F.struct("lag", "path", "release_month")).alias("b"))
     stats = requests.where(F.col("source").isin(STATS_SOURCES)).select("request_id", "source")
     return stats.join(best, "request_id", "left").select(
@@ -79,25 +80,19 @@ def latest_release(requests: DataFrame, files: DataFrame) -> DataFrame:
         F.col("b.path").alias("path"), F.col("b.path").isNotNull().alias("found"))
 
 
-def rate_file_name(source: Column) -> Column:
-    out = None
-    for src, name in RATE_FILES.items():
-        out = F.when(source == src, name) if out is None else out.when(source == src, name)
-    return out
-
-
 def resolve_rate_files(requests: DataFrame, files: DataFrame) -> DataFrame:
     """Per rate request, its workbook: the exact name first, else the smallest path containing the stem."""
-    rate = requests.where(F.col("source").isin(list(RATE_FILES))).select(
-        "request_id", "source", _folder().alias("folder"), rate_file_name(F.col("source")).alias("file_name"))
-    rate = rate.withColumn("stem", F.regexp_replace(F.regexp_replace("file_name", r"\.xlsx$", ""), "-monthly", ""))
-    listing = files_by_folder(files.select("path"))
-    hits = rate.join(listing, "folder").where(
-        (F.col("name") == F.col("file_name"))
-        | (F.col("name").contains(F.col("stem")) & F.col("name").endswith(".xlsx")))
-    best = hits.groupBy("request_id").agg(
-        F.min(F.struct((F.col("name") != F.col("file_name")).alias("fuzzy"), "path")).alias("b"))
-    return rate.select("request_id", "source").join(best, "request_id", "left").select(
+    rate = requests.where(F.col("source").isin(list(RATE_FILES))).select("request_id", "source", _folder().alias("folder"))
+    name = last_segment(F.col("path"))
+    fits = F.array(*[
+        F.struct(F.lit(source).alias("source"), (name != file).alias("fuzzy"),
+                 (name.contains(file.removesuffix("-monthly.xlsx")) & name.endswith(".xlsx")).alias("fits"))
+        for source, file in RATE_FILES.items()])
+    listed = files.select("path", F.explode(F.filter(fits, lambda f: f["fits"])).alias("f"))
+    # The best file of every folder and source, so a folder above many files doesn't make a large join key.
+    best = files_by_folder(listed).groupBy("folder", F.col("f.source").alias("source")).agg(
+        F.min(F.struct("f.fuzzy", "path")).alias("b"))
+    return rate.join(best, ["folder", "source"], "left").select(
         "request_id", "source", F.col("b.path").alias("path"), (~F.col("b.fuzzy")).alias("exact"))
 
 

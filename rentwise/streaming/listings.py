@@ -5,8 +5,8 @@ stored state by ``foreachBatch``:
 
 * ``rows``: the snapshot rows, appended and partitioned by the month of their
   week, so a batch only reads back the weeks it touches;
-* ``first_seen``: each listing's earliest fetch, which decides the week it
-  counts as new in;
+* ``first_seen``: each listing's earliest fetch in every batch that had it;
+  the earliest of all decides the week it counts as new in;
 * ``weekly``: the result per region and week, a new version of every
   affected week (readers take the newest).
 
@@ -51,47 +51,36 @@ class WeeklyListings:
         jpath, fs = self._fs(self._path(part))
         return self.spark.read.parquet(self._path(part)) if fs.exists(jpath) else None
 
-    def _latest_first_seen(self) -> DataFrame | None:
-        """The newest complete version of the first-seen table."""
-        jpath, fs = self._fs(self._path("first_seen"))
-        if not fs.exists(jpath):
-            return None
-        done = sorted(st.getPath().toString() for st in fs.listStatus(jpath)
-                      if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
-        return self.spark.read.parquet(done[-1]) if done else None
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of snapshot rows into the state and the weekly result."""
         rows = batch.withColumn("week_start", week_start(F.col("fetched_at"))).persist()
         try:
-            self._apply(rows)
+            self._apply(rows, batch_id)
         finally:
             rows.unpersist()
 
-    def _apply(self, rows: DataFrame) -> None:
+    def _apply(self, rows: DataFrame, batch_id: int) -> None:
         spark = self.spark
         weeks = rows.select("week_start").distinct()
         batch_first = rows.groupBy("listing_id").agg(F.min("fetched_at").alias("first_seen"))
 
-        # Earliest fetch per listing; listings whose first week moves earlier change that old week too.
-        old_first = self._latest_first_seen()
-        if old_first is None:
-            new_first = batch_first
-            moved = spark.createDataFrame([], "week_start date")
-        else:
-            new_first = old_first.unionByName(batch_first).groupBy("listing_id").agg(
-                F.min("first_seen").alias("first_seen"))
-            moved = (old_first.alias("o").join(batch_first.alias("b"), "listing_id")
-                     .where(F.col("b.first_seen") < F.col("o.first_seen"))
-                     .select(week_start(F.col("o.first_seen")).alias("week_start")).distinct())
-        affected = weeks.unionByName(moved).distinct().persist()
-        new_first.write.parquet(self._path(f"first_seen/version={new_version()}"))
+        # Listings whose first week moves earlier change that old week too.  What an unfinished run of
+        # this same batch stored is left out, so that a replay finds the same weeks.
+        seen = self._read("first_seen")
+        affected = weeks
+        if seen is not None:
+            earlier = seen.where(F.col("batch_id") != batch_id).join(
+                batch_first.select("listing_id", F.col("first_seen").alias("now")), "listing_id")
+            moved = earlier.groupBy("listing_id", "now").agg(F.min("first_seen").alias("old")).where("now < old")
+            affected = weeks.unionByName(moved.select(week_start(F.col("old")).alias("week_start"))).distinct()
+        affected = affected.persist()
+        touched = [r[0] for r in affected.collect()]
+        batch_first.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(self._path("first_seen"))
 
         # Rows of the touched weeks: those stored by earlier batches plus this batch.  Rows are only
         # ever appended; equal rows (also from a replayed batch) count once because of the de-duplication.
         # The touched weeks are few (bounded by the calendar span of one batch); filtering on them by
         # value prunes the stored rows to their month partitions before any shuffle.
-        touched = [r[0] for r in affected.collect()]
         months = sorted({d.replace(day=1) for d in touched})
         week_rows = rows
         stored = self._read("rows")
@@ -108,7 +97,8 @@ class WeeklyListings:
         rows.withColumn("week_month", F.trunc("week_start", "month")).repartition(tasks, "week_start", salt) \
             .write.mode("append").partitionBy("week_month").parquet(self._path("rows"))
 
-        tagged = week_rows.join(self._latest_first_seen(), "listing_id", "left").withColumn(
+        first = self._read("first_seen").groupBy("listing_id").agg(F.min("first_seen").alias("first_seen"))
+        tagged = week_rows.join(first, "listing_id", "left").withColumn(
             "is_new", week_start(F.col("first_seen")) == F.col("week_start"))
         weekly = tagged.groupBy("region", "week_start").agg(
             F.count_distinct("listing_id").alias("listings"),

@@ -6,7 +6,9 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from rentwise.operators import sheets as H
 from rentwise.plans import pipeline, workbooks
 from rentwise.sources import releases as R
 
@@ -151,3 +153,46 @@ def test_models_from_loaded_tables_and_changes_between_drops(spark, inputs):
                 changes[drop, *key] = ("added" if not n else "removed" if not m else "changed", n, m)
             before = after
     assert changes == {tuple(r)[:3]: tuple(r)[3:] for r in pipeline.mart_changes(spark, d).collect()}
+
+
+def _newest(rows, key, order, value):
+    """Per key, the mean value of the file that is last by ``order``, with the number of files that have the key."""
+    files: dict[tuple, dict[tuple, list[float]]] = {}
+    for r in rows:
+        files.setdefault(key(r), {}).setdefault((*order(r), r.path), []).append(value(r))
+    return {k: (max(f), len(f), pytest.approx(sum(f[max(f)]) / len(f[max(f)]))) for k, f in files.items()}
+
+
+def test_release_histories_take_the_newest_file(spark, inputs):
+    d, _, _, _, _ = inputs
+    wb = workbooks.Workbooks.from_dir(spark, d)
+    landed = {r.path: r.modification_time for r in spark.read.parquet(f"{d}/landed_files.parquet").select("path", "modification_time").collect()}
+    release = {f"HUD-RPI-Data-for-{m}-{y}.xlsx": dt.date(y, i + 1, 1) for y in range(1990, 2040) for i, m in enumerate(SHORT)}
+    month = lambda r: release.get(r.path.rsplit("/", 1)[-1])
+    rental = [r for r in H.prepare_rental(wb.rental_rows).collect() if month(r)]
+    want = _newest(rental, lambda r: (r.region.strip().upper(), r.period), lambda r: (month(r), landed[r.path]), lambda r: r.rental_price_index)
+    got = {(r.region, r.period): ((r.release_month, landed[r.path], r.path), r.releases, r.rental_price_index)
+           for r in workbooks.rental_release_history(spark, d).collect()}
+    assert got == want
+
+    day = lambda path: dt.datetime.strptime(path.split("/drop-")[1].split("/")[0].split("-")[1], "%Y%m%d").date()
+    number = H.cell_number(F.col("rate_kind"), F.col("rate_text")).alias("rate")
+    rates = wb.rate_rows.select("path", "series", "term", "date", number).where("rate is not null").collect()
+    want = _newest(rates, lambda r: (r.series, r.term, r.date), lambda r: (day(r.path), landed[r.path]), lambda r: r.rate)
+    got = {(r.series, r.term, r.date): ((r.drop_day, landed[r.path], r.path), r.files, r.rate_pct)
+           for r in workbooks.rate_release_history(spark, d).collect()}
+    assert got == want
+
+
+def test_prepared_rates_are_those_of_each_folders_latest_request(spark, inputs):
+    d, requests, files, req_rows, _ = inputs
+    chosen = {r.request_id: r.path for r in R.resolve_rate_files(requests, files).collect()}
+    latest = {}
+    for r in sorted(req_rows, key=lambda r: (r.requested_at, r.request_id)):
+        if r.source in R.RATE_FILES:
+            latest[r.landing_dir, r.source] = chosen[r.request_id]
+    per_path: dict[str, list[tuple]] = {}
+    for r in workbooks.Workbooks.from_dir(spark, d).rate_rows.collect():
+        per_path.setdefault(r.path, []).append((r.date, r.term, r.rate_text, r.series))
+    want = Counter((folder, *row) for (folder, _), path in latest.items() for row in per_path.get(path, []))
+    assert want == Counter(tuple(r) for r in workbooks.prepare_rates(spark, d).collect())
