@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -23,10 +25,15 @@ PATTERNS = {
 }
 # Spans that may be personal data: addresses with spelled-out signs, and any longer number.
 GENERATORS = {
-    "email": rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++ ?[(\[] ?at ?[)\]] ?[A-Za-z0-9-]++(?: ?(?:\.|[(\[] ?dot ?[)\]]) ?[A-Za-z0-9-]++)++",
+    "email": rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++ ?[(\[] ?at ?[)\]] ?[A-Za-z0-9-]++(?:(?:\.| \. | ?[(\[] ?dot ?[)\]] ?)[A-Za-z0-9-]++)++",
     "phone": r"(?:\([0-9]|(?<![0-9])[0-9])[ ().0-9-]{6,}[0-9]",
 }
-FEATURES = ["digits", "groups", "spaces", "hyphens", "dots", "brackets", "cue", "joined"]
+# Ordinary words around "at" and a full stop or decimal point ("was at home. Then"), from which addresses are told apart.
+PHRASE = rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++ at [A-Za-z0-9-]++\.(?: [A-Za-z0-9-]++|[0-9]++)"
+ADDRESS_FEATURES = ["labels", "host", "ending", "known", "cue"]
+NUMBER_FEATURES = ["digits", "groups", "spaces", "hyphens", "dots", "brackets", "cue", "joined"]
+ENDINGS = ("com org net edu gov mil int info biz name pro dev app ai io co me tv ac ar at au be bg br ca ch cl cn cz de dk ee es eu fi fr gr hk hr hu id ie il in is it "
+           "jp ke kr lt lu lv mx my ng nl no nz pe ph pk pl pt ro rs ru sa se sg si sk th tr tw ua uk us vn za").split()
 # At most this many distinct feature rows, the most frequent, are used to fit the trees.
 FITTED_ROWS = 20_000
 PRECISION = 0.99
@@ -53,21 +60,22 @@ def _valid(kind: str, match: Column) -> Column:
 
 
 def _matches(text: Column, kind: str, pattern: str, base: bool) -> Column:
-    """All matches as structs; ``gap`` is the number of characters since the previous match."""
+    """All matches as structs; ``gap`` is the number of characters since the previous match.  Those that trees learn from or judge keep their text."""
+    kept = not base or kind == "email"
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     valid = (lambda m: _valid(kind, m)) if base else (lambda m: F.lit(False))
     near = F.transform(found, lambda m, i: F.struct(
-        F.lit(KINDS.index(kind)).alias("kind"), F.lit(base).alias("base"), i.alias("place"), F.length(F.get(gaps, i)).alias("gap"), F.length(m).alias("size"),
-        valid(m).alias("valid"), F.lit("").alias("match") if base else m.alias("match"),
-        F.lit("").alias("before") if base else F.lower(F.right(F.get(gaps, i), F.lit(16))).alias("before"),
-        F.lit("").alias("after") if base else F.left(F.get(gaps, i + 1), F.lit(1)).alias("after")))
+        F.lit([*KINDS, "phrase"].index(kind)).alias("kind"), F.lit(base).alias("base"), i.alias("place"), F.length(F.get(gaps, i)).alias("gap"), F.length(m).alias("size"),
+        valid(m).alias("valid"), m.alias("match") if kept else F.lit("").alias("match"),
+        F.lower(F.right(F.get(gaps, i), F.lit(16))).alias("before") if kept else F.lit("").alias("before"),
+        F.left(F.get(gaps, i + 1), F.lit(1)).alias("after") if kept else F.lit("").alias("after")))
     return near
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
     """One row per match of any pattern with ``start`` and ``end``, and one without a match for a text that has none."""
     text = F.coalesce("text", F.lit(""))
-    arrays = [_matches(text, k, p, True) for k, p in PATTERNS.items()] + [_matches(text, k, p, False) for k, p in GENERATORS.items()]
+    arrays = [_matches(text, k, p, True) for k, p in PATTERNS.items()] + [_matches(text, k, p, False) for k, p in (GENERATORS | {"phrase": PHRASE}).items()]
     found = rows.select(F.monotonically_increasing_id().alias("row"), "id", F.xxhash64("text").alias("text_key"), F.concat(*arrays).alias("found"))
     flat = found.select("row", "id", "text_key", F.explode_outer("found").alias("m")).select("row", "id", "text_key", "m.*")
     along = Window.partitionBy("row", "kind", "base").orderBy("place")
@@ -75,40 +83,62 @@ def _candidates(rows: DataFrame) -> DataFrame:
     return flat.withColumn("end", end).withColumn("start", F.col("end") - F.col("size")).drop("gap", "size", "place")
 
 
-def _described(loose: DataFrame) -> DataFrame:
-    """Format and context of generated spans as small numbers; the label is 1 or 0 where the format decides, else null."""
+def _addresses(found: DataFrame) -> DataFrame:
+    """Domain and context of addresses as small numbers, whichever way their signs are written.
+
+    The label is 1 for addresses of fixed format, 0 for ordinary phrases, null for spelled-out addresses.
+    """
+    email = F.col("kind") == KINDS.index("email")
+    signs = F.regexp_replace(F.regexp_replace("match", r" ?[(\[] ?at ?[)\]] ?| at ", "@"), r" ?[(\[] ?dot ?[)\]] ?| ?\. ?", ".")
+    domain = F.substring_index(signs, "@", -1)
+    ending = F.lower(F.substring_index(domain, ".", -1))
+    small = lambda n: F.least(n, F.lit(20)).cast("double")
+    return found.where(email | (F.col("kind") == len(KINDS))).select(
+        "*", small(F.size(F.split(domain, r"\."))).alias("labels"), small(F.length(domain) - F.length(ending)).alias("host"), small(F.length(ending)).alias("ending"), ending.isin(ENDINGS).cast("double").alias("known"),
+        F.col("before").rlike("mail|contact|write|reach").cast("double").alias("cue"),
+        F.when(F.col("base"), 1.0).when(~email, 0.0).alias("label"))
+
+
+def _numbers(found: DataFrame) -> DataFrame:
+    """Format and context of generated numbers as small numbers; the label is 1 or 0 where the format decides, else null."""
     count = lambda chars: F.least(F.length(F.regexp_replace("match", f"[^{chars}]", "")), F.lit(20)).cast("double")
     digits = _digits(F.col("match"))
     plus = F.col("before").endswith("+")
     sure = (plus & F.length(digits).between(10, 15)) | (F.length(digits).between(14, 19) & luhn(digits))
     wrong = (F.length(digits) < 10) | (F.length(digits) > 13)
-    return loose.select(
+    return found.where(~F.col("base") & (F.col("kind") == KINDS.index("phone"))).select(
         "*", count("0-9").alias("digits"), F.least(F.size(F.split("match", "[^0-9]+")), F.lit(20)).cast("double").alias("groups"),
         count(" ").alias("spaces"), count(r"\-").alias("hyphens"), count(".").alias("dots"), count(r"()\[\]").alias("brackets"),
         F.col("before").rlike("tel|phone|call|mobile|fax|card|visa|mail|contact|reach").cast("double").alias("cue"),
         F.col("after").rlike("[A-Za-z0-9]").cast("double").alias("joined"),
-        F.when(F.col("kind") == KINDS.index("email"), None).when(sure, 1.0).when(wrong, 0.0).alias("label"))
+        F.when(sure, 1.0).when(wrong, 0.0).alias("label"))
 
 
-def _accepted(described: DataFrame) -> DataFrame:
-    """Of the undecided spans, those that boosted trees find as likely as real ones.
+def _accepted(described: DataFrame, features: list[str]) -> DataFrame:
+    """Of the undecided spans of one kind, those that boosted trees find as likely as real ones.
 
-    The trees learn from spans whose format decides; a fifth of the feature
-    rows is held out, and the threshold is the lowest score above which these
-    reach PRECISION.  Without examples of both kinds nothing is accepted.
+    The trees learn from spans with a label; those of a fifth of the texts are
+    held out, and the threshold is the lowest score above which these reach
+    PRECISION.  Both labels weigh the same, as their shares among undecided spans
+    are unknown.  Without examples of both nothing is accepted.
     """
-    seen = described.where("label is not null").groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("weight"))
-    sample = materialize(seen.orderBy(F.desc("weight"), *FEATURES, "label").limit(FITTED_ROWS))
     undecided = described.where("label is null")
-    held = F.pmod(F.xxhash64(*FEATURES), F.lit(5)) == 0
-    assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    fitted = assemble.transform(sample.where(~held)).coalesce(1)
-    if fitted.select("label").distinct().count() < 2:
+    if undecided.isEmpty():
+        return undecided
+    held = F.pmod("text_key", F.lit(5)) == 0
+    seen = described.where("label is not null").groupBy(*features, "label", held.alias("held")).agg(F.count("*").cast("double").alias("n"))
+    sample = materialize(seen.orderBy(F.desc("n"), *features, "label", "held").limit(FITTED_ROWS))
+    totals = {(r.held, r.label): r.n for r in sample.groupBy("held", "label").agg(F.sum("n").alias("n")).collect()}
+    if len(totals) < 4:
         return undecided.where("false")
+    share = lambda held: F.col("n") * 1000 / F.when(F.col("label") == 1, totals[held, 1.0]).otherwise(totals[held, 0.0])
+    assemble = VectorAssembler(inputCols=features, outputCol="features")
+    fitted = assemble.transform(sample.where("not held").withColumn("weight", share(False))).coalesce(1)
     model = GBTClassifier(weightCol="weight", maxIter=8, maxDepth=3, stepSize=0.3, seed=1).fit(fitted)
     score = lambda df: model.transform(assemble.transform(df)).withColumn("score", F.round(vector_to_array("probability")[1], 6))
     down = Window.orderBy(F.desc("score"))
-    by_score = score(sample.where(held)).groupBy("score").agg(F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("right"))
+    by_score = score(sample.where("held").withColumn("weight", share(True))).groupBy("score").agg(
+        F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("right"))
     precise = by_score.select("score", (F.sum("right").over(down) / F.sum("n").over(down)).alias("precision")).where(F.col("precision") >= PRECISION)
     threshold = precise.agg(F.min("score")).first()[0]
     if threshold is None:
@@ -127,7 +157,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     found = materialize(_candidates(rows))
-    added = _accepted(_described(found.where("not base"))).select("row", "id", "text_key", "kind", F.lit(False).alias("base"), "start", "end")
+    judged = [_accepted(_addresses(found), ADDRESS_FEATURES), _accepted(_numbers(found), NUMBER_FEATURES)]
+    added = reduce(DataFrame.unionByName, [a.select("row", "id", "text_key", "kind", F.lit(False).alias("base"), "start", "end") for a in judged])
     # A row without spans stands for each text, so that texts without findings stay.
     none = found.select("row", "id", "text_key").distinct().select("*", F.lit(None).cast("int").alias("kind"), F.lit(False).alias("base"),
                                                                   F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("end"))

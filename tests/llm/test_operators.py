@@ -100,6 +100,14 @@ def test_personal_data(spark):
     assert clean[1] == "[EMAIL][EMAIL] x.y@z" and clean[4] == "[PHONE]." and clean[5] is None
 
 
+def test_spelled_out_addresses(spark):
+    # Made-up addresses and sentences.
+    rows = [(i, f"{WORDS[i]} was at {WORDS[-i][i % 4:]}. {WORDS[i + 1][i % 3:]} wrote to {WORDS[i]}@{WORDS[-i][i % 4:]}.{['com', 'org', 'de'][i % 3]} again") for i in range(1, 150)]
+    rows += [(200, "Ask joe (at) host (dot) com. It helps"), (201, "ann [at] mail.host.org"), (202, "ten pieces (at) 4.50 each"), (203, "see (at) noon.then")]
+    clean = {r.doc_id: r.text for r in personal_data.redact(documents(spark, rows)).collect()}
+    assert [clean[i] for i in range(200, 204)] == ["Ask [EMAIL]. It helps", "[EMAIL]", rows[-2][1], rows[-1][1]]
+
+
 def test_mixing(spark):
     rows = [(i, "w " * (1 + i % 40)) for i in range(2000)] + [(5000, None)]
     plan = mixing.mix_sources(documents(spark, rows)).toPandas()
