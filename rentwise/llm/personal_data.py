@@ -31,7 +31,14 @@ GENERATORS = {
 # Ordinary words around "at" and a full stop or decimal point ("was at home. Then"), from which addresses are told apart.
 PHRASE = rf"(?:(?<!{_LOCAL})|\G){_LOCAL}++ at [A-Za-z0-9-]++\.(?: [A-Za-z0-9-]++|[0-9]++)"
 ADDRESS_FEATURES = ["labels", "host", "ending", "known", "cue"]
-NUMBER_FEATURES = ["digits", "groups", "spaces", "hyphens", "dots", "brackets", "cue", "joined"]
+NUMBER_FEATURES = ["groups", "longest", "spaces", "hyphens", "dots", "brackets", "cue"]
+# Numbers that are no phone numbers: IP addresses, and dates, with or without a time.
+OTHER_NUMBERS = (r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
+                 r"|^(?:19|20)[0-9]{2}([-. ]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12][0-9]|3[01])(?:[^0-9]|(?:[01][0-9]|2[0-3])(?:[0-5][0-9]|\z))"
+                 r"|^(?:0?[1-9]|[12][0-9]|3[01])([-.])(?:0?[1-9]|1[0-2])\2(?:19|20)[0-9]{2}(?![0-9])")
+# Text before a number that makes it part of a longer token, or names it as something else.
+OTHER_BEFORE = (r"[\p{L}_]\z|[0-9]\p{L}+-\z|#\z"
+                r"|\b(?:order|invoice|isbn|ean|article|item|ticket|serial|ref|reference|id|version|timestamp)\b[^0-9\p{L}]*(?:(?:no|nr|number|id)\b[^0-9\p{L}]*)?\z")
 ENDINGS = ("com org net edu gov mil int info biz name pro dev app ai io co me tv ac ar at au be bg br ca ch cl cn cz de dk ee es eu fi fr gr hk hr hu id ie il in is it "
            "jp ke kr lt lu lv mx my ng nl no nz pe ph pk pl pt ro rs ru sa se sg si sk th tr tw ua uk us vn za").split()
 # At most this many distinct feature rows, the most frequent, are used to fit the trees.
@@ -51,6 +58,12 @@ def luhn(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda a, b: a + b) % 10 == 0
 
 
+def _book_number(digits: Column) -> Column:
+    """Whether a string of digits is an ISBN of 13 digits."""
+    values = F.transform(F.filter(F.split(digits, ""), lambda c: c != ""), lambda c, i: c.cast("int") * F.when(i % 2 == 1, 3).otherwise(1))
+    return digits.rlike(r"^97[89][0-9]{10}\z") & (F.aggregate(values, F.lit(0), lambda a, b: a + b) % 10 == 0)
+
+
 def _valid(kind: str, match: Column) -> Column:
     if kind == "ip":
         return F.forall(F.split(match, r"\."), lambda p: F.regexp_replace(p, "^0+", "").rlike(r"^(?:|[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])\z"))
@@ -67,7 +80,7 @@ def _matches(text: Column, kind: str, pattern: str, base: bool) -> Column:
     near = F.transform(found, lambda m, i: F.struct(
         F.lit([*KINDS, "phrase"].index(kind)).alias("kind"), F.lit(base).alias("base"), i.alias("place"), F.length(F.get(gaps, i)).alias("gap"), F.length(m).alias("size"),
         valid(m).alias("valid"), m.alias("match") if kept else F.lit("").alias("match"),
-        F.lower(F.right(F.get(gaps, i), F.lit(16))).alias("before") if kept else F.lit("").alias("before"),
+        F.lower(F.right(F.get(gaps, i), F.lit(32))).alias("before") if kept else F.lit("").alias("before"),
         F.left(F.get(gaps, i + 1), F.lit(1)).alias("after") if kept else F.lit("").alias("after")))
     return near
 
@@ -100,18 +113,24 @@ def _addresses(found: DataFrame) -> DataFrame:
 
 
 def _numbers(found: DataFrame) -> DataFrame:
-    """Format and context of generated numbers as small numbers; the label is 1 or 0 where the format decides, else null."""
-    count = lambda chars: F.least(F.length(F.regexp_replace("match", f"[^{chars}]", "")), F.lit(20)).cast("double")
-    digits = _digits(F.col("match"))
+    """Format and context of generated numbers of 10 to 13 digits as small numbers.
+
+    The label is 1 after a plus sign, 0 for what is known to be another kind of
+    number or part of a longer token, else null.  What decides it is no feature.
+    Numbers with a country code are described without it too, as others lack it.
+    """
     plus = F.col("before").endswith("+")
-    sure = (plus & F.length(digits).between(10, 15)) | (F.length(digits).between(14, 19) & luhn(digits))
-    wrong = (F.length(digits) < 10) | (F.length(digits) > 13)
-    return found.where(~F.col("base") & (F.col("kind") == KINDS.index("phone"))).select(
-        "*", count("0-9").alias("digits"), F.least(F.size(F.split("match", "[^0-9]+")), F.lit(20)).cast("double").alias("groups"),
-        count(" ").alias("spaces"), count(r"\-").alias("hyphens"), count(".").alias("dots"), count(r"()\[\]").alias("brackets"),
-        F.col("before").rlike("tel|phone|call|mobile|fax|card|visa|mail|contact|reach").cast("double").alias("cue"),
-        F.col("after").rlike("[A-Za-z0-9]").cast("double").alias("joined"),
-        F.when(sure, 1.0).when(wrong, 0.0).alias("label"))
+    other = F.col("match").rlike(OTHER_NUMBERS) | F.col("before").rlike(OTHER_BEFORE) | F.col("after").rlike("[\\p{L}_&&[^xX]]") | _book_number(_digits(F.col("match")))
+    national = F.regexp_replace("match", r"^[0-9]{1,3}(?:[ .-]+|(?=\())", "")
+    numbers = found.where(~F.col("base") & (F.col("kind") == KINDS.index("phone")) & F.length(_digits(F.col("match"))).between(10, 13)).select(
+        "*", F.when(plus, 1.0).when(other, 0.0).alias("label"), F.explode(F.when(plus, F.array("match", national)).otherwise(F.array("match"))).alias("form"))
+    small = lambda n: F.least(n, F.lit(20)).cast("double")
+    count = lambda chars: small(F.length(F.regexp_replace("form", f"[^{chars}]", "")))
+    groups = F.regexp_extract_all("form", F.lit("[0-9]+"), F.lit(0))
+    return numbers.select(
+        "*", small(F.size(groups)).alias("groups"), small(F.array_max(F.transform(groups, F.length))).alias("longest"),
+        count(" ").alias("spaces"), count(r"\-").alias("hyphens"), count(".").alias("dots"), count("()").alias("brackets"),
+        F.col("before").rlike("tel|phone|call|mobile|fax|contact|reach").cast("double").alias("cue"))
 
 
 def _accepted(described: DataFrame, features: list[str]) -> DataFrame:

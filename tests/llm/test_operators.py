@@ -108,6 +108,15 @@ def test_spelled_out_addresses(spark):
     assert [clean[i] for i in range(200, 204)] == ["Ask [EMAIL]. It helps", "[EMAIL]", rows[-2][1], rows[-1][1]]
 
 
+def test_numbers_that_are_no_phones_stay(spark):
+    # Made-up numbers and tokens.
+    rows = [(i, f"{WORDS[i]} +1 ({200 + i}) 555-{3000 + i} or +{17435550000 + i}, from 10.{i}.120.131, key a{i + 10**11}f") for i in range(1, 100)]
+    kept = ["at 1700000000000 ms", "2024-01-31 12:30", "202401311230", "order no. 4711 0815 123", "ISBN 978-3-16-148410-0", "2100a60029d9170a161913d4d019930026318f5d", "sum 123456789012"]
+    rows += [(200 + i, t) for i, t in enumerate(kept)] + [(300, "ask (743) 555-3824 now")]
+    clean = {r.doc_id: r.text for r in personal_data.redact(documents(spark, rows)).collect()}
+    assert [clean[200 + i] for i in range(len(kept))] == kept and clean[300] == "ask [PHONE] now"
+
+
 def test_mixing(spark):
     rows = [(i, "w " * (1 + i % 40)) for i in range(2000)] + [(5000, None)]
     plan = mixing.mix_sources(documents(spark, rows)).toPandas()
