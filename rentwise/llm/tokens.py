@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +57,9 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        # Tokens named in a text, such as "<|endoftext|>", have an id of their own and end what stands before them.
+        self.named = {t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.names = re.compile(b"|".join(map(re.escape, sorted(self.named, key=len, reverse=True))) or b"(?!)")
         self.model = self.tokenizer.model
         # How the model is given " a": tokenizers either drop the space or write it as a sign of its own.
         self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(" a") if self.tokenizer.normalizer else " a")[-1][0][:-1]
@@ -74,7 +77,7 @@ class PieceEncoder:
 
     def _encode(self, pieces: list[str]) -> list[list[int]]:
         """Ids of each piece.  A plain word goes straight to the model, as no other step of the tokenizer changes it."""
-        plain = [_PLAIN_WORD.fullmatch(p) for p in pieces]
+        plain = [None if p.encode() in self.named else _PLAIN_WORD.fullmatch(p) for p in pieces]
         rest = iter(self.tokenizer.encode_batch_fast([p for p, m in zip(pieces, plain, strict=True) if not m], add_special_tokens=False))
         return [[t.id for t in self.model.tokenize(self.space + m[1] if m[0][0] == " " else m[1])] if m else next(rest).ids for m in plain]
 
@@ -93,6 +96,14 @@ class PieceEncoder:
             self.used += total
             self.places.update(zip(pieces[k:k + 5000], range(n, n + len(found)), strict=True))
 
+    def _starts(self, data: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Offsets of the pieces of all texts; a named token is one piece, and what surrounds it is cut like texts of their own."""
+        raw = data.tobytes()
+        named = np.array([m.span() for i, j in pairwise(texts.tolist()) for m in self.names.finditer(raw, i, j)], np.int64).reshape(-1, 2)
+        starts = _piece_starts(data, np.union1d(texts, named))
+        inside = np.searchsorted(named[:, 0], starts) > np.searchsorted(named[:, 1], starts, side="right")
+        return starts[~inside]
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the offset of each text's ids; null counts as empty."""
         data, offsets = utf8(texts)
@@ -101,7 +112,7 @@ class PieceEncoder:
             if len(self.places) > self.MOST_PIECES:
                 self._clear()
             block, at = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
-            starts = _piece_starts(block, at) if len(block) else np.zeros(0, np.int64)
+            starts = self._starts(block, at) if len(block) else np.zeros(0, np.int64)
             cuts = pa.py_buffer(np.append(starts, len(block)).astype(np.int32))
             pieces = pa.Array.from_buffers(pa.binary(), len(starts), [None, cuts, pa.py_buffer(np.ascontiguousarray(block))]).dictionary_encode()
             names = pieces.dictionary.to_pylist()

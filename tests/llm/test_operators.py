@@ -52,17 +52,18 @@ def test_repeated_text(spark):
 
 
 def test_encoded_corpus_and_packing_round_trip(spark):
-    docs, path = documents(spark), job_folder(spark, "encoded", new_version())
+    texts = [*TEXTS, (13, "a  <|endoftext|> b<|endoftext|><|startoftext|>c"), (14, "<|endof"), (15, "text|> é\u00a0<|endoftext|>")]
+    docs, path = documents(spark, texts), job_folder(spark, "encoded", new_version())
     words, letters = tokenizer_path("word_bpe_49k.json"), tokenizer_path("byte_bpe_50k.json")
     huffman.write_encoded(docs, path, words, end_id=1)
     plain = Tokenizer.from_file(words)
     stored, start = {r.id: r for r in huffman.read_encoded(spark, path).collect()}, 0
-    for i, t in TEXTS:
+    for i, t in texts:
         ids = [*plain.encode(t or "", add_special_tokens=False).ids, 1]
         assert (stored[i].start, stored[i].tokens) == (start, ids)
         start += len(ids)
     plain, pieces = Tokenizer.from_file(letters), packing.pack_documents(docs, letters).collect()
-    for i, t in TEXTS:
+    for i, t in texts:
         ids, at = [*plain.encode(t or "", add_special_tokens=False).ids, 0], 0
         for p in sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start):
             assert p.start == at and p.ids_crc32 == zlib.crc32(np.array(ids[at:at + p.length], "<u4").tobytes())
