@@ -124,9 +124,9 @@ def nearest_vectors(queries: DataFrame, items: DataFrame, id_col: str = "vec_id"
     some = rows(items).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
     placed = materialize(some.mapInArrow(_place, schema))
     dim = F.size("vector").alias("dim")
-    # A few more bits, drawn from the id, spread equal positions over neighbouring stretches.
+    # A few more bits, drawn from the id, spread equal positions over neighbouring stretches, on each curve in another order.
     spread = lambda df: df.select("id", "vector", dim, F.posexplode("keys").alias("curve", "key")).withColumn(
-        "key", F.col("key") * 1024 + F.pmod(F.xxhash64("id"), F.lit(1024)))
+        "key", F.col("key") * 1024 + F.pmod(F.xxhash64("id", "curve"), F.lit(1024)))
     shares = [i / STRETCHES for i in range(1, STRETCHES)]
     cuts = materialize(spread(placed).groupBy("dim", "curve").agg(
         F.percentile_approx("key", shares, 10_000).alias("cuts"), F.ceil(F.count("*") / (STRETCHES * BLOCK)).cast("int").alias("parts")))

@@ -93,6 +93,19 @@ def test_vectors(spark):
     assert hits >= 0.9 * 29 * 5
 
 
+def test_neighbours_within_a_large_group_of_near_copies(spark):
+    x = RNG.normal(size=(900, 20))
+    x[300:] = x[0] + 1e-4 * x[300:]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(df.where("vec_id >= 300 and vec_id % 5 = 0"), df).collect()
+    unit, hits = x / np.linalg.norm(x, axis=1)[:, None], 0
+    for q in range(300, 900, 5):
+        cosines = unit @ unit[q]
+        cosines[q] = -2
+        hits += len(set(np.argsort(-cosines)[:5]) & {r.vec_id for r in found if r.query_id == q})
+    assert hits >= 0.95 * 120 * 5
+
+
 def test_personal_data(spark):
     rows = [(1, "a@b.c%d@e.f x.y@z"), (2, "1.2.3.4.5 300.1.1.1"), (3, "é 4111 1111 1111 1111, 4111 1111 1111 1112"), (4, "+1 (743) 555-3824."), (5, None), (6, "9" * 20_000)]
     got = {r.doc_id: [(personal_data.KINDS[s.kind], s.start, s.end) for s in r.base] for r in personal_data.find_personal_data(documents(spark, rows)).collect()}
