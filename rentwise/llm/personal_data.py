@@ -146,17 +146,18 @@ def _accepted(described: DataFrame, features: list[str]) -> DataFrame:
         return undecided
     held = F.pmod("text_key", F.lit(5)) == 0
     seen = described.where("label is not null").groupBy(*features, "label", held.alias("held")).agg(F.count("*").cast("double").alias("n"))
-    sample = materialize(seen.orderBy(F.desc("n"), *features, "label", "held").limit(FITTED_ROWS))
-    totals = {(r.held, r.label): r.n for r in sample.groupBy("held", "label").agg(F.sum("n").alias("n")).collect()}
-    if len(totals) < 4:
+    seen = materialize(seen)
+    totals = {(r.held, r.label): r.n for r in seen.groupBy("held", "label").agg(F.sum("n").alias("n")).collect()}
+    sample = materialize(seen.where("not held").orderBy(F.desc("n"), *features, "label").limit(FITTED_ROWS))
+    if len(totals) < 4 or sample.select("label").distinct().count() < 2:
         return undecided.where("false")
     share = lambda held: F.col("n") * 1000 / F.when(F.col("label") == 1, totals[held, 1.0]).otherwise(totals[held, 0.0])
     assemble = VectorAssembler(inputCols=features, outputCol="features")
-    fitted = assemble.transform(sample.where("not held").withColumn("weight", share(False))).coalesce(1)
+    fitted = assemble.transform(sample.withColumn("weight", share(False))).coalesce(1)
     model = GBTClassifier(weightCol="weight", maxIter=8, maxDepth=3, stepSize=0.3, seed=1).fit(fitted)
     score = lambda df: model.transform(assemble.transform(df)).withColumn("score", F.round(vector_to_array("probability")[1], 6))
     down = Window.orderBy(F.desc("score"))
-    by_score = score(sample.where("held").withColumn("weight", share(True))).groupBy("score").agg(
+    by_score = score(seen.where("held").withColumn("weight", share(True))).groupBy("score").agg(
         F.sum("weight").alias("n"), F.sum(F.col("weight") * F.col("label")).alias("right"))
     precise = by_score.select("score", (F.sum("right").over(down) / F.sum("n").over(down)).alias("precision")).where(F.col("precision") >= PRECISION)
     threshold = precise.agg(F.min("score")).first()[0]

@@ -131,6 +131,13 @@ def test_numbers_that_are_no_phones_stay(spark):
     assert [clean[200 + i] for i in range(len(kept))] == kept and clean[300] == "ask [PHONE] now"
 
 
+def test_rare_formats_count_towards_the_precision(spark, monkeypatch):
+    monkeypatch.setattr(personal_data, "FITTED_ROWS", 4)
+    rows = [(k, x, label) for k in (0, 1) for x, label in ((1.0, 1.0), (0.0, 0.0)) for _ in range(10)] + [(1, 1.0, None)]
+    accepted = lambda more: personal_data._accepted(spark.createDataFrame(rows + more, "text_key long, x double, label double"), ["x"]).count()
+    assert accepted([]) == 1 and accepted([(0, 0.9, 0.0)] * 3) == 0
+
+
 def test_mixing(spark):
     rows = [(i, "w " * (1 + i % 40)) for i in range(2000)] + [(5000, None)]
     plan = mixing.mix_sources(documents(spark, rows)).toPandas()
