@@ -7,15 +7,17 @@ function, so one evaluation gives two signature values.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentwise.llm.arrays import WHITE_SPACE, SubstringHash, byte_letters, key_groups, mix, spans, utf8
+from rentwise.llm.arrays import key_groups, mix
 from rentwise.llm.blocks import in_blocks, smallest_reachable
 from rentwise.llm.components import connected_components
+from rentwise.llm.words import word_hashes
 from rentwise.session import materialize
 from rentwise.sources.tables import read_table
 
@@ -25,8 +27,6 @@ _FUNCTIONS = BANDS * ROWS // 2
 PIVOTS = 4
 # Documents of a large bucket that one task compares with as many others at a time.
 BLOCK = 500
-_BLOCK_BYTES = 2_000_000
-_LETTERS = byte_letters(11, fold_case=True)
 _rng = np.random.default_rng(12)
 _A = _rng.integers(0, 1 << 32, _FUNCTIONS, dtype=np.uint32) | np.uint32(1)
 _B = _rng.integers(0, 1 << 32, _FUNCTIONS, dtype=np.uint32)
@@ -35,33 +35,6 @@ _ROW = _rng.integers(0, 1 << 63, ROWS, dtype=np.uint64) | np.uint64(1)
 _BAND = _rng.integers(0, 1 << 63, BANDS, dtype=np.uint64)
 
 
-def _words(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word; ``breaks`` are offsets that no word crosses."""
-    text = ~WHITE_SPACE[data]
-    edge = np.zeros(len(data) + 1, dtype=bool)
-    edge[breaks] = True
-    first, last = text & edge[:-1], text & edge[1:]
-    first[1:] |= text[1:] & ~text[:-1]
-    last[:-1] |= text[:-1] & ~text[1:]
-    if len(data):
-        last[-1] = text[-1]
-    starts = np.flatnonzero(first)
-    return starts, SubstringHash(data, _LETTERS).of(starts, np.flatnonzero(last) + 1)
-
-
-def _long_words(data: np.ndarray) -> np.ndarray:
-    """Word hashes of one text of any length, block by block, cut at white space."""
-    parts, at = [], 0
-    while at < len(data):
-        end = min(at + _BLOCK_BYTES, len(data))
-        while end < len(data) and not WHITE_SPACE[data[end]]:
-            ahead = np.flatnonzero(WHITE_SPACE[data[end:end + _BLOCK_BYTES]])
-            end = end + int(ahead[0]) if len(ahead) else min(end + _BLOCK_BYTES, len(data))
-        parts.append(_words(data[at:end], np.zeros(0, dtype=np.int64))[1])
-        at = end
-    return np.concatenate(parts)
-
-
 def _shingles(words: np.ndarray) -> np.ndarray:
     """The sorted set of shingle hashes; a shorter text counts as one shingle, an empty one has none."""
     n = len(words)
@@ -75,16 +48,9 @@ def _shingles(words: np.ndarray) -> np.ndarray:
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The shingle set of every text, in order."""
-    data, offsets = utf8(texts)
-    for i, j in spans(offsets, _BLOCK_BYTES):
-        block, at = data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i]
-        if len(block) > 2 * _BLOCK_BYTES:
-            yield _shingles(_long_words(block))
-            continue
-        starts, hashes = _words(block, at)
-        cuts = np.searchsorted(starts, at)
-        for k in range(j - i):
-            yield _shingles(hashes[cuts[k]:cuts[k + 1]])
+    for words, cuts in word_hashes(texts):
+        for first, last in pairwise(cuts):
+            yield _shingles(words[first:last])
 
 
 def _bands(shingles: np.ndarray) -> np.ndarray:
