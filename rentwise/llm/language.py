@@ -8,7 +8,7 @@ texts.  A text gets the language whose prototype has the largest cosine.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,10 @@ from rentwise.sources.tables import read_table
 
 DIMENSIONS = 1024
 UNKNOWN = "und"
+# A text of at least so many characters must score this much with some language to count as being in one.
+JUDGED_LETTERS, LEAST_SCORE = 300, 0.4
+# Labelled texts from which a filter learns the languages.
+LEARNED_TEXTS = 50_000
 _SLOTS = 251
 _BLOCK_BYTES = 1_000_000
 _letters = np.random.default_rng(5).choice(np.array([-1, 1], dtype=np.int8), (_SLOTS + 1, DIMENSIONS))
@@ -93,26 +97,38 @@ def learn_prototypes(texts: DataFrame) -> pd.DataFrame:
     return wide[norms > 0].div(norms[norms > 0], axis=0)
 
 
+class _Judge:
+    """Compares texts with the prototypes of languages."""
+
+    def __init__(self, prototypes: pd.DataFrame):
+        self.names = np.array([*prototypes.index, UNKNOWN], dtype=object)
+        self.vectors = prototypes.to_numpy(dtype=np.float32).reshape(-1, DIMENSIONS)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Language and score of each text."""
+        best, scores = [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
+        for x in text_vectors(texts):
+            norms = np.linalg.norm(x, axis=1)
+            known = (norms > 0) & (len(self.vectors) > 0)
+            cosines = x @ self.vectors.T / np.maximum(norms, 1e-9)[:, None] if len(self.vectors) else np.zeros((len(x), 1))
+            best.append(np.where(known, cosines.argmax(axis=1), len(self.vectors)))
+            scores.append(np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0.0))
+        return self.names[np.concatenate(best)], np.concatenate(scores).astype(np.float64)
+
+
 def predict_language(docs: DataFrame, prototypes: pd.DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row of ``docs``: the id, ``lang_pred`` and ``score``, the cosine with that language, at least 0.
 
     A text that is null or has no letter, and any text if no language was
-    learned, gets ``und`` and 0.  Ties go to the first language by name.
+    learned, gets ``und`` and 0.  Ties go to the first language by name.  Texts
+    of any length are read whole; an empty table gives no rows.
     """
-    names, vectors = np.array([*prototypes.index, UNKNOWN], dtype=object), prototypes.to_numpy(dtype=np.float32).reshape(-1, DIMENSIONS)
+    judge = _Judge(prototypes)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best, scores = [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
-            for texts in text_vectors(batch.column(1)):
-                norms = np.linalg.norm(texts, axis=1)
-                known = (norms > 0) & (len(vectors) > 0)
-                cosines = texts @ vectors.T / np.maximum(norms, 1e-9)[:, None] if len(vectors) else np.zeros((len(texts), 1))
-                best.append(np.where(known, cosines.argmax(axis=1), len(vectors)))
-                scores.append(np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0.0))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names[np.concatenate(best)], pa.string()), pa.array(np.concatenate(scores).astype(np.float64))],
-                names=["id", "lang_pred", "score"])
+            languages, scores = judge(batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(scores)], names=["id", "lang_pred", "score"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).mapInArrow(
@@ -129,11 +145,33 @@ def learned_from(docs: DataFrame) -> pd.DataFrame:
     return learn_prototypes(docs.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull()))
 
 
-def with_known_language(docs: DataFrame) -> DataFrame:
-    """Drop documents in which no language is recognised; rows of an id share one decision, rows without an id stay."""
-    found = predict_language(docs, learned_from(docs)).where(F.col("lang_pred") == UNKNOWN)
-    unknown = found.where("doc_id is not null").select("doc_id").distinct()
-    return docs.join(unknown, "doc_id", "left_anti").select(*[docs[f"`{c}`"] for c in docs.columns])
+def in_languages(docs: DataFrame, languages: Sequence[str] | None = None, least_score: float = LEAST_SCORE, text_col: str = "text",
+                 lang_col: str = "lang", learned_texts: int = LEARNED_TEXTS) -> DataFrame:
+    """Keep the rows whose text is in one of ``languages`` (by default any that ``lang_col`` names).
+
+    Rejected are texts in other languages, texts without letters, and texts of
+    ``JUDGED_LETTERS`` characters or more that score below ``least_score`` with
+    every language, such as endless repetitions; shorter texts score low by
+    nature.  Each row is judged by its text alone.  Languages are learned from
+    about ``learned_texts`` labelled texts, drawn by a hash of the text; without
+    any label there is nothing to compare with, and all rows stay.
+    """
+    text = F.col(f"`{text_col}`")
+    labelled = docs.where(F.col(f"`{lang_col}`").isNotNull() & text.isNotNull()).select(text.alias("text"), F.col(f"`{lang_col}`").alias("lang"))
+    share = int(10**6 * min(1.0, learned_texts / max(1, labelled.select("lang").count())))
+    prototypes = learn_prototypes(labelled.where(F.pmod(F.xxhash64("text"), F.lit(10**6)) < share))
+    if prototypes.empty:
+        return docs
+    judge, wanted = _Judge(prototypes), set(prototypes.index if languages is None else languages)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(text_col)
+            found, scores = judge(texts)
+            short = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False) < JUDGED_LETTERS
+            yield batch.filter(pa.array(np.array([lang in wanted for lang in found], dtype=bool) & (short | (scores >= least_score))))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

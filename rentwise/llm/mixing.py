@@ -9,8 +9,8 @@ from rentwise.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
-# Each source's documents are ranked within groups of similar size; big groups are split into this many parts.
-PARTS = 64
+# Each source's documents are ranked within groups of similar size; groups are split into parts of about this many.
+PART_ROWS = 20_000
 
 
 def word_count(text: Column) -> Column:
@@ -40,18 +40,22 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_co
     return s.select("source", "source_size", F.when(free, F.col("weight") * shared).otherwise(F.col("limit")).alias("target"))
 
 
+def size_band(size: Column) -> Column:
+    """A number that documents of similar size share."""
+    return F.floor(F.log2(size + 1) * 16).cast("int")
+
+
 def systematic_copies(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """Add ``copies`` to ``docs`` (id, source, size, expected decimal): how often the sample takes each document.
+    """Add ``copies`` to ``docs`` (id, source, size, band, parts, expected decimal): how often the sample takes each document.
 
     Each source's documents stand in a fixed order; their expected copies are
     summed up along it, a random offset is added once per source, and a document
     is taken once per whole number that its step crosses.  The order goes by
     size, so that long and short documents are taken alike.  The running sum has
-    two levels, within groups of similar size (split into parts) and over the
-    groups of a source, whose number is bounded; no task needs a whole source.
+    two levels, within bands of similar size (dealt into ``parts``) and over
+    these groups of a source; no task needs a whole source.
     """
-    group = F.struct(F.floor(F.log2(F.col("size") + 1) * 16).cast("int").alias("band"),
-                     F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int").alias("part"))
+    group = F.struct("band", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"))
     placed = docs.withColumn("group", group)
     totals = placed.groupBy("source", "group").agg(F.sum("expected").alias("total"))
     along = Window.partitionBy("source").orderBy("group")
@@ -63,7 +67,7 @@ def systematic_copies(docs: DataFrame, seed: int = 7) -> DataFrame:
     summed = placed.withColumn("upto", F.sum("expected").over(within))
     joined = summed.join(totals, F.col("source").eqNullSafe(F.col("s")) & (F.col("group") == F.col("g")))
     end = F.col("base") + F.col("upto")
-    return joined.withColumn("copies", (F.floor(end) - F.floor(end - F.col("expected"))).cast("long")).drop("group", "upto", "s", "g", "base")
+    return joined.withColumn("copies", (F.floor(end) - F.floor(end - F.col("expected"))).cast("long")).drop("band", "parts", "group", "upto", "s", "g", "base")
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -74,15 +78,19 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``source``, ``size``, ``source_size``, ``target`` (words wanted of its
     source), ``copies`` and ``taken`` (copies times size).  Null texts have size
     0; a null source is a source of its own; repeated rows are taken each for
-    itself; an empty table gives no rows.  The result depends on the input only.
+    itself; an empty table gives no rows; a text of any length counts whole.  The
+    result depends on the input only.  A source's taken words differ from its
+    target by about the size of one document of each size band at most.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"),
                        word_count(F.col(f"`{text_col}`")).alias("size"))
-    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_copies)
-    named = targets.select(F.col("source").alias("s"), "source_size", "target")
+    rows = rows.withColumn("band", size_band(F.col("size")))
+    bands = rows.groupBy("source", "band").agg(F.sum("size").alias("band_size"), F.ceil(F.count("*") / PART_ROWS).alias("parts"))
+    targets = source_targets(bands.groupBy("source").agg(F.sum("band_size").alias("source_size")), weights, most_copies)
+    named = bands.withColumnsRenamed({"source": "s", "band": "b"}).join(targets, F.col("s").eqNullSafe(F.col("source"))).select("s", "b", "parts", "source_size", "target")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     expected = F.least(F.floor(rate * 1e12) / F.lit(1e12), F.lit(float(most_copies))).cast("decimal(16,12)")
-    planned = rows.join(named, F.col("source").eqNullSafe(F.col("s"))).drop("s").withColumn("expected", expected)
+    planned = rows.join(named, F.col("source").eqNullSafe(F.col("s")) & (F.col("band") == F.col("b"))).drop("s", "b").withColumn("expected", expected)
     return systematic_copies(planned).select(
         F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
@@ -94,10 +102,11 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows of an id share one decision.
     """
     plan = mix_sources(docs, id_col, text_col, source_col)
-    plan = plan.groupBy(F.col(id_col).alias("mix_id")).agg(F.max("copies").cast("int").alias("mix_copies")).where("mix_copies > 0")
-    taken = docs.join(plan, F.col(f"`{id_col}`").eqNullSafe(F.col("mix_id")))
-    once = F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("mix_copy")
-    return taken.select(*[docs[f"`{c}`"] for c in docs.columns], once).drop("mix_copy")
+    plan = plan.groupBy(F.col(id_col).alias("id")).agg(F.max("copies").cast("int").alias("copies")).where("copies > 0")
+    named = docs.toDF(*[f"c{k}" for k in range(len(docs.columns))])  # the columns may have any names
+    taken = named.join(plan, F.col(f"c{docs.columns.index(id_col)}").eqNullSafe(F.col("id")))
+    once = taken.select(*named.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).drop("copy")
+    return once.toDF(*docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ SEQUENCE = 1024
 UNIT = 8
 # The plan may use this share more sequences than any plan needs.
 GAP = 0.002
-RANK_PARTS = 256
+# Pieces of a size are numbered in so many parts, or more where a part would hold over PART_PIECES of all pieces.
+RANK_PARTS, PART_PIECES = 256, 500_000
 
 
 def _best_pattern(prices: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
@@ -149,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, id_col: str
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     pieces = materialize(rows.mapInArrow(_cut(tokenizer, end_id), "id long, start long, length long, ids_crc32 long, doc_tokens long"))
     sized = pieces.withColumn("units", F.ceil(F.col("length") / UNIT).cast("long")).withColumn(
-        "part", F.pmod(F.xxhash64("id", "start"), F.lit(RANK_PARTS)))
+        "part", F.pmod(F.xxhash64("id", "start"), F.lit(max(RANK_PARTS, -(-pieces.count() // PART_PIECES)))))
     counts = materialize(sized.groupBy("units", "part").agg(F.count("*").alias("pieces")))
     demand = np.zeros(SEQUENCE // UNIT + 1, dtype=np.int64)
     for units, n in counts.groupBy("units").agg(F.sum("pieces")).collect():  # a row per size

@@ -75,14 +75,15 @@ def _valid(kind: str, match: Column) -> Column:
 def _matches(text: Column, kind: str, pattern: str, base: bool) -> Column:
     """All matches as structs; ``gap`` is the number of characters since the previous match.  Those that trees learn from or judge keep their text."""
     kept = not base or kind == "email"
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     valid = (lambda m: _valid(kind, m)) if base else (lambda m: F.lit(False))
-    near = F.transform(found, lambda m, i: F.struct(
+    describe = lambda gaps: lambda m, i: F.struct(
         F.lit([*KINDS, "phrase"].index(kind)).alias("kind"), F.lit(base).alias("base"), i.alias("place"), F.length(F.get(gaps, i)).alias("gap"), F.length(m).alias("size"),
         valid(m).alias("valid"), m.alias("match") if kept else F.lit("").alias("match"),
         F.lower(F.right(F.get(gaps, i), F.lit(32))).alias("before") if kept else F.lit("").alias("before"),
-        F.left(F.get(gaps, i + 1), F.lit(1)).alias("after") if kept else F.lit("").alias("after")))
-    return near
+        F.left(F.get(gaps, i + 1), F.lit(1)).alias("after") if kept else F.lit("").alias("after"))
+    # An array of one makes the text between the matches once, not once per match.
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.transform(F.array(F.split(text, pattern, -1)), lambda gaps: F.transform(found, describe(gaps)))[0]
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
@@ -166,6 +167,27 @@ def _accepted(described: DataFrame, features: list[str]) -> DataFrame:
     return score(undecided).where(F.col("score") >= max(threshold, 0.5)).select(*undecided.columns)
 
 
+def _spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """All spans of personal data as rows, and a row without a span for each text.
+
+    Generated spans stay only if the trees accept them and no span of fixed
+    format overlaps them.  ``upto`` is the end of what came before in the text.
+    """
+    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    found = materialize(_candidates(rows))
+    judged = [_accepted(_addresses(found), ADDRESS_FEATURES), _accepted(_numbers(found), NUMBER_FEATURES)]
+    columns = ["row", "id", "text_key", "kind", "base", "start", "end"]
+    spans = reduce(DataFrame.unionByName, [a.withColumn("base", F.lit(False)).select(*columns) for a in judged], found.where("base and valid").select(*columns))
+    order = Window.partitionBy("row").orderBy("start", "kind", "end")
+    back = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("kind"), F.desc("end"))
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    fixed = lambda c: F.when(F.col("base"), F.col(c))
+    free = (F.coalesce(F.max(fixed("end")).over(before(order)), F.lit(0)) <= F.col("start")) & (F.coalesce(F.min(fixed("start")).over(before(back)), F.col("end")) >= F.col("end"))
+    spans = spans.withColumn("free", free).where("base or free").drop("free")
+    spans = spans.withColumn("upto", F.coalesce(F.max("end").over(before(order)), F.lit(0)))
+    return spans.unionByName(found.select("row", "id", "text_key").distinct(), allowMissingColumns=True)
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Spans of personal data, one row per input row.
 
@@ -173,36 +195,36 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     arrays of (start, kind, end) in code points, end exclusive, sorted.  ``base``
     has what matches a fixed format; ``spans`` adds generated spans that the
     trees accept and that overlap no base span.  Null and empty texts have none;
-    repeated rows are treated each for itself.
+    repeated rows are treated each for itself; an empty table gives no rows.
+    Texts of any length are searched whole.
     """
-    rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    found = materialize(_candidates(rows))
-    judged = [_accepted(_addresses(found), ADDRESS_FEATURES), _accepted(_numbers(found), NUMBER_FEATURES)]
-    added = reduce(DataFrame.unionByName, [a.select("row", "id", "text_key", "kind", F.lit(False).alias("base"), "start", "end") for a in judged])
-    # A row without spans stands for each text, so that texts without findings stay.
-    none = found.select("row", "id", "text_key").distinct().select("*", F.lit(None).cast("int").alias("kind"), F.lit(False).alias("base"),
-                                                                  F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("end"))
-    fixed = found.where("base and valid").select("row", "id", "text_key", "kind", "base", "start", "end")
     span = F.struct("start", "kind", "end")
-    grouped = fixed.unionByName(added).unionByName(none).groupBy("row", "id", "text_key").agg(
-        F.sort_array(F.collect_list(F.when(F.col("base"), span))).alias("base"),
-        F.sort_array(F.collect_set(F.when(~F.col("base") & F.col("start").isNotNull(), span))).alias("more"))
-    free = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return grouped.select(F.col("id").alias(id_col), "text_key", "base", F.sort_array(F.concat("base", free)).alias("spans"))
+    grouped = _spans(docs, id_col, text_col).groupBy("row", "id", "text_key").agg(
+        F.sort_array(F.collect_list(F.when(F.col("base"), span))).alias("base"), F.sort_array(F.collect_list(F.when(F.col("start").isNotNull(), span))).alias("spans"))
+    return grouped.select(F.col("id").alias(id_col), "text_key", "base", "spans")
 
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Replace all personal data in the texts by its kind in brackets; all other columns and rows stay as they are."""
-    found = find_personal_data(docs, id_col, text_col).where(F.size("spans") > 0).select(
-        F.col(id_col).alias("pii_id"), F.col("text_key").alias("pii_key"), F.col("spans").alias("pii_spans")).dropDuplicates(["pii_id", "pii_key"])
-    text, spans = F.col(f"`{text_col}`"), F.col("pii_spans")
-    upto = lambda i: F.coalesce(F.array_max(F.transform(F.slice(spans, 1, i), lambda s: s["end"])), F.lit(0))  # end of what came before
-    tag = lambda s: F.concat(F.lit("["), F.element_at(F.lit([k.upper() for k in KINDS]), s["kind"] + 1), F.lit("]"))
-    piece = lambda s, i: F.when(s["start"] >= upto(i), F.concat(F.substring(text, upto(i) + 1, s["start"] - upto(i)), tag(s))).otherwise("")
-    rest = F.substring(text, upto(F.size(spans)) + 1, F.length(text))
-    new = F.when(spans.isNull(), text).otherwise(F.concat(F.array_join(F.transform(spans, piece), ""), rest))
-    joined = docs.join(found, F.col(f"`{id_col}`").eqNullSafe(F.col("pii_id")) & (F.xxhash64(text) == F.col("pii_key")), "left")
-    return joined.select(*[new.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns])
+    """Replace all personal data in the texts by its kind in brackets; all other columns and rows stay as they are.
+
+    Of overlapping spans, the first gives the kind.  The work grows with the text's length, however many spans it has.
+    """
+    spans = _spans(docs, id_col, text_col).where("start is not null")
+    found = spans.groupBy("row", "id", "text_key").agg(
+        F.sort_array(F.collect_list(F.when(F.col("start") >= F.col("upto"), F.struct("start", "upto", "kind")))).alias("cuts"), F.max("end").alias("done"))
+    found = found.drop("row").dropDuplicates(["id", "text_key"])
+    named = docs.toDF(*[f"c{k}" for k in range(len(docs.columns))])  # the columns may have any names
+    text = F.col(f"c{docs.columns.index(text_col)}")
+    # With four bytes for each character, a piece is found without reading what stands before it.
+    wide, mark = F.encode(text, "UTF-32"), F.lit(bytearray(b"\x00\x00\xfe\xff"))
+    piece = lambda data, first, last: F.decode(F.concat(mark, data.substr(4 * first + 1, 4 * (last - first))), "UTF-32")
+    tags = F.lit([f"[{k.upper()}]" for k in KINDS])
+    new = F.transform(F.array(wide), lambda data: F.concat(
+        F.array_join(F.transform("cuts", lambda s: F.concat(piece(data, s["upto"], s["start"]), F.element_at(tags, s["kind"] + 1))), ""),
+        piece(data, F.col("done"), F.length(text))))[0]
+    joined = named.join(found, F.col(f"c{docs.columns.index(id_col)}").eqNullSafe(F.col("id")) & (F.xxhash64(text) == F.col("text_key")), "left")
+    new = F.when(F.col("done").isNull(), text).otherwise(new)
+    return joined.select(*[(new if c == text_col else F.col(f"c{k}")).alias(c) for k, c in enumerate(docs.columns)])
 
 
 def document_findings(spark: SparkSession, data_dir: str) -> DataFrame:
