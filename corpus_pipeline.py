@@ -16,8 +16,8 @@ from rentwise.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised."""
-    return language.with_known_language(docs)
+    """Drop documents that are in none of the corpus's languages."""
+    return language.in_languages(docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
