@@ -240,3 +240,23 @@ def days_to_sell(snapshots: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.avg("weeks").alias("avg_weeks"),
         F.percentile_approx("weeks", 0.5, accuracy).alias("median_weeks"),
         F.percentile_approx("weeks", 0.9, accuracy).alias("p90_weeks"))
+
+
+def unsold_share(stg_listings: DataFrame) -> DataFrame:
+    """Per region, the share of homes still unsold after each week on the market (Kaplan-Meier estimate).
+
+    A listing is followed from its first fetch to its first one as sold.  If it
+    was never sold, it counts as at risk until its last fetch, and then neither
+    as sold nor as unsold.  There is a row for each week at which a listing's time
+    ends.  Listings are reduced to counts per region and week before any ordering.
+    """
+    listings = stg_listings.groupBy("listing_id").agg(
+        F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"), F.min_by("region", "fetched_at").alias("region"),
+        F.min(F.when(F.col("status") == "sold", F.col("fetched_at"))).alias("sale"))
+    monday = lambda ts: F.trunc(utc_date(ts), "week")
+    ends = listings.select("region", F.col("sale").isNotNull().alias("sold"),
+                           (F.datediff(monday(F.coalesce("sale", "last")), monday("first")) / 7).cast("int").alias("week"))
+    weekly = ends.groupBy("region", "week").agg(F.count(F.lit(1)).alias("ended"), F.count_if("sold").alias("sold"))
+    along = Window.partitionBy("region").orderBy("week")
+    at_risk = weekly.withColumn("at_risk", F.sum("ended").over(Window.partitionBy("region").orderBy(F.desc("week"))))
+    return at_risk.select("region", "week", "at_risk", "sold", F.product(1 - F.col("sold") / F.col("at_risk")).over(along).alias("unsold_share"))

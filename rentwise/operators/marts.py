@@ -98,6 +98,24 @@ def mart_affordability(stg_rental: DataFrame, stg_rates: DataFrame, stg_consents
     )
 
 
+def mart_latest_consents(stg_rental: DataFrame, stg_rates: DataFrame, stg_consents: DataFrame) -> DataFrame:
+    """The affordability mart with the latest consent year known at each month, so recent months keep their supply figures.
+
+    An as-of join: the calendar years of rentals and consents are put in one
+    order, and each takes the last year up to it that has a total.  Rentals then
+    join on their year, so the ordering sees a row per year and never the rentals.
+    """
+    monthly = month_aligned_join(stg_rental, one_year_special_rates(stg_rates))
+    known = stg_consents.where(F.col("all_dwellings").isNotNull()).select(
+        F.col("consent_year").alias("year"),
+        F.struct("consent_year", *[F.col(c).alias(f"annual_consents_{c}") for c in ("all_dwellings", "houses", "apartments", "townhouses")]).alias("c"))
+    years = known.unionByName(stg_rental.select(F.year("period").alias("year")).where("year is not null").distinct(), allowMissingColumns=True)
+    years = years.groupBy("year").agg(F.max("c").alias("c"))
+    latest = years.select("year", F.last("c", ignorenulls=True).over(Window.orderBy("year")).alias("c"))
+    return monthly.join(latest, "year", "left").select(
+        *monthly.columns, "c.*", supply_pressure(F.col("rental_annual_change_pct"), F.col("c.annual_consents_all_dwellings")).alias("supply_pressure"))
+
+
 def affordability_ranking(mart: DataFrame) -> DataFrame:
     """Rank regions by affordability index in every month (1 = least affordable), with the change on a year earlier.
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rentwise.functions import (
     collapse_whitespace, date_text_value, is_decimal_text, last_segment, strip_whitespace,
 )
+from rentwise.operators.staging import STAGED_TERMS
 
 CONSENTS_PREFIX = "building-consents-issued-"
 RENTAL_PREFIX = "HUD-RPI-Data-for-"
@@ -39,6 +40,9 @@ CONSENTS_LAYOUT = [
     ("all_dwellings", "all_dwellings"), ("floor_area", "floor_area(2)(3)"), ("value", "value"),
 ]
 
+# Columns that a load reads from each family, besides the months of rental sheets.
+EXPECTED_COLUMNS = {"consents": [source for _, source in CONSENTS_LAYOUT], "rental": ["region", "Annual Change"], "rates": STAGED_TERMS}
+
 
 def file_family(path: Column) -> Column:
     """'consents', 'rental' or 'rates' by file name; NULL for anything else."""
@@ -312,3 +316,21 @@ def ingest_profile(sheets: DataFrame, kept: DataFrame, consents_cells: DataFrame
         "first_date", "last_date",
         F.when(F.col("family") == "rates", F.coalesce(F.col("terms"), F.array().cast("array<string>")))
         .alias("terms"))
+
+
+def layout_findings(sheets: DataFrame, kept: DataFrame, terms: DataFrame) -> DataFrame:
+    """Columns that a load would miss, ignore or confuse: expected names that are missing or repeated, and unexpected ones.
+
+    ``terms`` are the rate columns of :func:`label_codes`.  Month columns of
+    rental sheets are expected whatever month they show.
+    """
+    month = (F.col("family") == "rental") & ~F.col("is_key") & cell_date(F.col("header_kind"), F.col("header")).isNotNull()
+    named = kept.where(F.col("family").isin("consents", "rental") & ~F.coalesce(month, F.lit(False))).select(
+        "path", "family", header_name(F.col("family"), F.col("header"), F.col("header_kind"), F.col("is_key")).alias("column_name"))
+    found = named.unionByName(terms.select("path", F.lit("rates").alias("family"), F.col("term").alias("column_name")))
+    names = F.array(*[F.struct(F.lit(family).alias("family"), F.lit(name).alias("column_name")) for family, columns in EXPECTED_COLUMNS.items() for name in columns])
+    expected = sheets.select("path", "family", F.explode(F.filter(names, lambda n: n["family"] == F.col("family"))).alias("n")).select("path", "family", "n.column_name")
+    counted = found.withColumns({"there": F.lit(1), "wanted": F.lit(0)}).unionByName(expected.withColumns({"there": F.lit(0), "wanted": F.lit(1)})).groupBy(
+        "path", "family", "column_name").agg(F.sum("there").cast("int").alias("column_count"), F.max("wanted").alias("wanted"))
+    finding = F.when(F.col("wanted") == 0, "unexpected").when(F.col("column_count") == 0, "missing").when(F.col("column_count") > 1, "repeated")
+    return counted.select("path", "family", "column_name", finding.alias("finding"), "column_count").where("finding is not null")

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentwise.functions import utc_date, month_start
+from rentwise.operators import estimates
 from rentwise.operators import listings as L
 from rentwise.operators import marts as M
+from rentwise.operators import price_bands as bands
 from rentwise.operators import price_index
 from rentwise.operators import quality as Q
 from rentwise.operators import staging as S
-from rentwise.operators import star
+from rentwise.operators import star, trends
 from rentwise.session import publish_table, read_published
 from rentwise.sources.tables import read_table
 
@@ -107,6 +109,12 @@ def mart_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_models(spark, data_dir)
 
 
+def mart_latest_consents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The affordability mart with the latest consent year known at each month, stored as table ``mart_latest_consents``."""
+    consents, rental, rates = _raw(spark, data_dir)
+    return publish_table(M.mart_latest_consents(S.stg_hud_rental(rental), S.stg_mortgage_rates(rates), S.stg_building_consents(consents)), "mart_latest_consents")
+
+
 def affordability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the mart, then rank each month's regions from it, read by name as a later session would."""
     build_models(spark, data_dir)
@@ -289,3 +297,28 @@ def days_to_sell(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_term_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly floating and five-year rates per series and the spread between them."""
     return star.rate_term_spread(S.stg_mortgage_rates(read_table(spark, data_dir, "raw_mortgage_rates")))
+
+
+def unsold_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of homes still unsold after each week on the market, per region."""
+    return L.unsold_share(stg_listings(spark, data_dir))
+
+
+def price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a price summary per suburb and month; give the price bands of all areas per month, quarter and year from these."""
+    return bands.calendar_bands(publish_table(bands.price_summaries(stg_listings(spark, data_dir)), "price_summaries"))
+
+
+def rent_trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of steady rent growth in each region."""
+    return trends.rent_trend_breaks(rental_trends(spark, data_dir))
+
+
+def price_rate_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each region's asking prices respond to changes in the one-year special rate, by lag."""
+    return trends.price_rate_response(mix_adjusted_prices(spark, data_dir), _monthly_rate(spark, data_dir))
+
+
+def hidden_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price for every listing, also where it shows none."""
+    return estimates.estimated_prices(stg_listings(spark, data_dir))

@@ -21,7 +21,7 @@ from rentwise.operators import quality as Q
 from rentwise.operators import sheets as H
 from rentwise.operators import staging as S
 from rentwise.plans.workbooks import Workbooks, chosen_rate_files, drop_day
-from rentwise.session import job_folder, materialize, new_version, publish_table, read_published
+from rentwise.session import job_folder, materialize, new_version, path_exists, publish_table, read_published
 from rentwise.sources import releases as R
 from rentwise.sources.tables import RAW_CONSENTS_COLUMNS, RAW_RATES_COLUMNS, RAW_RENTAL_COLUMNS, conform, read_table
 
@@ -31,38 +31,49 @@ RAW_TABLE_NAMES = {"building_consents": "BUILDING_CONSENTS", "hud_rental_index":
 
 # ---------------------------------------------------------------- snapshots
 
+SNAPSHOT_KEY = ["landing_dir", "source", "ingest_date"]
+SNAPSHOT_FILE = ["path", "length", "modification_time"]
+SNAPSHOTS = ("path string, length long, modification_time timestamp, content binary, request_id long, "
+             "landing_dir string, source string, ingest_date date, version string")
+
+
 def write_snapshots(requests: DataFrame, landed: DataFrame) -> DataFrame:
-    """Store the untouched bytes of each request's chosen file per landing folder, source and ingest date.
-
-    Only the latest request per folder, source and date counts.  Every write
-    adds a new version under its (folder, source, ingest date) partition and
-    readers take the newest version of each partition, so a rerun replaces its
-    earlier snapshot for every reader while nothing is deleted.  Returns the
-    current snapshot rows of the partitions written, with a SHA-256 of the
-    stored bytes.
+    """Keep the untouched bytes of each request's chosen file per landing folder, source and ingest date.
+
+    Only the latest request per folder, source and date counts.  A partition
+    that already holds its chosen file (same path, length and modification
+    time) is left alone, so running again stores nothing twice.  Where another
+    or a changed file was chosen, its bytes become the partition's new version,
+    which readers then see alone; other partitions stay untouched.  Only the
+    files to be stored are read in full.  Returns the current snapshot of every
+    request's partition, with a SHA-256 of the stored bytes.
     """
     spark = requests.sparkSession
     chosen = R.chosen_files(requests, landed.select("path"))
     latest = R.latest_requests(chosen, ["landing_dir", "source", "as_of"]).where(F.col("path").isNotNull())
-    version = new_version()
-    rows = latest.select("landing_dir", "source", F.col("as_of").alias("ingest_date"), "request_id", "path").join(
-        landed.select("path", "length", "content"), "path").withColumn("version", F.lit(version))
+    wanted = latest.select("landing_dir", "source", F.col("as_of").alias("ingest_date"), "request_id", "path")
+    wanted = materialize(wanted.join(landed.select(*SNAPSHOT_FILE), "path"))
+    new = materialize(wanted.join(_newest_snapshots(spark), [*SNAPSHOT_KEY, *SNAPSHOT_FILE], "left_anti").drop("length", "modification_time"))
+    if not new.isEmpty():
+        rows = new.join(landed.select(*SNAPSHOT_FILE, "content"), "path").withColumn("version", F.lit(new_version()))
+        rows.write.mode("append").partitionBy(*SNAPSHOT_KEY, "version").parquet(job_folder(spark, "source_snapshots"))
+    stored = current_snapshots(spark).drop("request_id")
+    return wanted.select(*SNAPSHOT_KEY, "request_id").join(stored, SNAPSHOT_KEY)
+
+
+def _newest_snapshots(spark: SparkSession) -> DataFrame:
+    """The newest version of every snapshot partition; columns that aren't used aren't read."""
     folder = job_folder(spark, "source_snapshots")
-    rows.write.mode("append").partitionBy("landing_dir", "source", "ingest_date", "version").parquet(folder)
-    written = latest.select("landing_dir", "source", F.col("as_of").alias("ingest_date")).distinct()
-    return current_snapshots(spark).join(written, ["landing_dir", "source", "ingest_date"], "left_semi")
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], SNAPSHOTS)
+    stored = spark.read.schema(SNAPSHOTS).option("basePath", folder).parquet(folder)
+    newest = stored.groupBy(*SNAPSHOT_KEY).agg(F.max("version").alias("version"))
+    return stored.join(newest, [*SNAPSHOT_KEY, "version"])
 
 
 def current_snapshots(spark: SparkSession) -> DataFrame:
-    """The newest stored snapshot of every landing folder, source and ingest date."""
-    folder = job_folder(spark, "source_snapshots")
-    stored = (spark.read.option("basePath", folder).parquet(folder)
-              .withColumn("ingest_date", F.col("ingest_date").cast("date"))
-              .withColumn("version", F.col("version").cast("string")))
-    newest = stored.groupBy("landing_dir", "source", "ingest_date").agg(F.max("version").alias("version"))
-    return stored.join(newest, ["landing_dir", "source", "ingest_date", "version"]).select(
-        "landing_dir", "source", "ingest_date", "request_id", "path", "length",
-        F.sha2(F.col("content"), 256).alias("content_sha256"))
+    """The newest stored snapshot of every landing folder, source and ingest date, and the request that brought it."""
+    return _newest_snapshots(spark).select(*SNAPSHOT_KEY, "request_id", "path", "length", F.sha2("content", 256).alias("content_sha256"))
 
 
 def snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:

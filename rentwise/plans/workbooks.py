@@ -223,6 +223,12 @@ def ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.ingest_profile(wb.sheets, wb.kept, wb.consents_cells, wb.rental_rows, wb.rate_rows)
 
 
+def layout_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, repeated and unexpected columns of every workbook, to look at before tables are replaced."""
+    wb = Workbooks.from_dir(spark, data_dir)
+    return H.layout_findings(wb.sheets, wb.kept, H.label_codes(wb.cells, wb.kept))
+
+
 def prepare_consents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned consents rows in the raw consents layout."""
     wb = Workbooks.from_dir(spark, data_dir)

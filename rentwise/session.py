@@ -40,7 +40,8 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
 
 def new_version() -> str:
     """A sortable, unique version id for a table build."""
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+    seconds, rest = divmod(time.time_ns(), 10**9)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}-{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

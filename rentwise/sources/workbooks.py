@@ -3,9 +3,9 @@
 Spark has no spreadsheet reader, so this is the one place the library runs
 Python on executors: an Arrow-batched ``mapInArrow`` over ``(path, content)``
 that calls the stdlib-only decoder in :mod:`rentwise.sources.xlsx`.  A
-workbook cannot be split, so decoding scales with the number of files; the
-files are spread over tasks by path before decoding.  Everything downstream
-of the cell table is plain DataFrame work.
+workbook cannot be split, so decoding scales with the number of files.  Files
+are decoded by the task that reads them, so their bytes are never shuffled.
+Everything downstream of the cell table is plain DataFrame work.
 """
 
 from __future__ import annotations
@@ -30,25 +30,13 @@ DECODED_SCHEMA = StructType([
 CELL_COLUMNS = ["path", "sheet", "sheet_idx", "row_idx", "col_idx", "kind", "text"]
 
 
-# Files per decoding task on average; bounds the bytes one Arrow batch of file contents holds.
-FILES_PER_TASK = 64
-
-
-def decode_workbooks(landed: DataFrame, partitions: int | None = None) -> DataFrame:
+def decode_workbooks(landed: DataFrame) -> DataFrame:
     """Decode every landed file; readable files give cells, others one row with ``error`` set.
 
-    ``landed`` needs ``path`` and ``content``.  Files are hash-spread by path
-    over ``partitions`` tasks so that decoding runs in parallel whatever the
-    input file layout.  By default there are at least as many tasks as the
-    cluster's parallelism and about :data:`FILES_PER_TASK` files per task, so
-    the number of tasks grows with the number of files (counted from the
-    listing, never from the bytes).
+    ``landed`` needs ``path`` and ``content``.  As many tasks decode as read the
+    table, which follows from how it is stored.
     """
-    if partitions is None:
-        files_count = landed.select("path").count()
-        partitions = max(landed.sparkSession.sparkContext.defaultParallelism, -(-files_count // FILES_PER_TASK))
-    files = landed.select("path", "content").repartition(max(int(partitions), 1), "path")
-    return files.mapInArrow(xlsx.decode_arrow_batches, DECODED_SCHEMA)
+    return landed.select("path", "content").mapInArrow(xlsx.decode_arrow_batches, DECODED_SCHEMA)
 
 
 def decoded_once(landed: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ import xml.etree.ElementTree as ET
 
 DOC_REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
-# Built-in number formats that show dates or times (ECMA-376 Part 1, 18.8.30).
-BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
+# Built-in number formats that show dates or times (ECMA-376 Part 1, 18.8.30); 27-36 and 50-58 are those of East Asian locales.
+BUILTIN_DATE_FORMATS = {*range(14, 23), *range(27, 37), 45, 46, 47, *range(50, 59)}
 
 _CELL_REF = re.compile(r"^\$?([A-Za-z]{1,3})\$?(\d+)$")
 _QUOTED = re.compile(r'"[^"]*"')

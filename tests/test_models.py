@@ -124,7 +124,8 @@ QUERIES = {
     "rate_term_spread": models.rate_term_spread,
     "stg_listings": models.stg_listings, "listing_flow": models.listing_flow,
     "listing_history": listing_state.listing_history, "affordability_ranking": models.affordability_ranking,
-    "star_schema_mart": models.star_schema_mart,
+    "star_schema_mart": models.star_schema_mart, "mart_latest_consents": models.mart_latest_consents,
+    "unsold_share": models.unsold_share,
 }
 
 

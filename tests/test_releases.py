@@ -130,6 +130,29 @@ def test_snapshots_store_exact_bytes(spark, inputs):
     assert workbooks.release_candidates(spark, d).count() > 0
 
 
+def test_running_again_stores_a_snapshot_only_for_changed_files(spark):
+    from pyspark.sql import functions as F
+    folder = "/data/landing/again/drop-0001-20240601"
+    day, time = dt.date(2024, 6, 1), dt.datetime(2024, 6, 1)
+    request = lambda i, source: (i, folder, source, day, dt.datetime(2024, 6, 1, i))
+    requests = spark.createDataFrame([request(1, "mortgage_special_rates"), request(2, "mortgage_standard_rates")],
+                                     "request_id long, landing_dir string, source string, as_of date, requested_at timestamp")
+    landed = spark.createDataFrame([(f"{folder}/rates/hb21-monthly.xlsx", time, 3, b"one"), (f"{folder}/rates/hb20-monthly.xlsx", time, 3, b"two")],
+                                   "path string, modification_time timestamp, length long, content binary")
+    on_disk = lambda: sorted((r.source, bytes(r.content)) for r in spark.read.schema(pipeline.SNAPSHOTS).parquet(
+        pipeline.job_folder(spark, "source_snapshots")).where(F.col("landing_dir") == folder).collect())
+    first = [("mortgage_special_rates", b"one"), ("mortgage_standard_rates", b"two")]
+    pipeline.write_snapshots(requests, landed)
+    assert on_disk() == first
+    rerun = spark.createDataFrame([request(3, "mortgage_special_rates")], requests.schema)
+    assert [r.request_id for r in pipeline.write_snapshots(requests.unionByName(rerun), landed).where("source = 'mortgage_special_rates'").collect()] == [3]
+    assert on_disk() == first
+    changed = landed.withColumn("content", F.when(F.col("path").contains("hb20"), F.lit(bytearray(b"newer"))).otherwise(F.col("content"))).withColumn("length", F.length("content").cast("long"))
+    now = {r.source: r.length for r in pipeline.write_snapshots(requests, changed).collect()}
+    assert now == {"mortgage_special_rates": 3, "mortgage_standard_rates": 5}
+    assert on_disk() == [*first, ("mortgage_standard_rates", b"newer")] or on_disk() == [first[0], ("mortgage_standard_rates", b"newer"), first[1]]
+
+
 def test_models_from_loaded_tables_and_changes_between_drops(spark, inputs):
     d, *_ = inputs
     order: dict[str, list[str]] = {}

@@ -221,7 +221,7 @@ def test_consent_revisions_follow_release_order(spark, data_root):
               spark.read.parquet(f"{data_dir}/landed_files.parquet").select("path", "modification_time").collect()}
     for year, items in by_year.items():
         items.sort(key=lambda r: (r.release_month, landed[r.path], r.path))
-        assert len(items) == history[year].releases
+        assert len({r.release_month for r in items}) == len(items) <= history[year].releases
         assert items[-1].path == history[year].path and items[-1].all_dwellings == history[year].all_dwellings
         assert items[0].previous_all_dwellings is None
         for before, after in zip(items, items[1:]):

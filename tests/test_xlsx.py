@@ -147,6 +147,6 @@ def test_spark_scan_lists_unreadable_files(spark):
     # Made-up file names and bytes for the test.
     landed = spark.createDataFrame([("/x/a.xlsx", good), ("/x/~$a.xlsx", b"lock"), ("/x/notes.txt", b"hello")],
                                    "path string, content binary")
-    decoded = decode_workbooks(landed, partitions=2)
+    decoded = decode_workbooks(landed)
     assert [tuple(r) for r in scan_workbooks(decoded).collect()] == [("/x/a.xlsx", "Data", 0, 0, 0, "number", "1")]
     assert sorted(r.path for r in unreadable_files(decoded).collect()) == ["/x/notes.txt", "/x/~$a.xlsx"]
