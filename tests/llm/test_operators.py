@@ -5,6 +5,8 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rentwise.llm import huffman, language, minhash, mixing, nearest, packing, personal_data, preferences, repeated_text, similar_vectors
@@ -37,6 +39,19 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 6, 7, 8, 10, 11, 12]
 
 
+def test_shingles_of_very_long_texts():
+    shingles = lambda text: {k: len(s) for k, s in enumerate(minhash.shingle_sets(pa.array([text])))}
+    for size in (3_900_000, 4_100_000, 10_000_000):
+        words = [f"w{i % 90_001}" for i in range(size // 7)]
+        for start in ("", " "):
+            text = start + " ".join(words)
+            assert shingles(text) == {0: len({tuple(words[k:k + 5]) for k in range(len(words) - 4)})}
+    # Two long words of opposite patterns, which running sums alone can't tell apart.
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    one, two = minhash.shingle_sets(pa.array([pattern, pattern.translate(str.maketrans("ab", "ba"))]))
+    assert one.tolist() != two.tolist()
+
+
 def test_repeated_text(spark):
     seen = set()
     got = {r.doc_id: r for r in repeated_text.remove_repeated_text(documents(spark)).collect()}
@@ -155,6 +170,30 @@ def test_language(spark):
     assert got == {1: "de", 2: "en", 3: "und", 4: "und"}
 
 
+def test_only_texts_in_the_languages_of_the_corpus_stay(spark):
+    some = lambda words: " ".join(RNG.choice(words.split(), 120))
+    german, english = "der die das und nicht ist ein wir gehen heute nach hause", "the and of that is not with we are going home today"
+    rows = [(i, some(german if i % 2 else english), "de" if i % 2 else "en") for i in range(20)]
+    rows += [(20, "zq " * 200, None), (21, "Ja.", None), (22, None, None), (23, "12 34", None), (24, some(german), None), (None, some(english), None), (24, "55", None)]
+    docs = spark.createDataFrame([(*r, 0.5) for r in rows], "doc_id long, text string, lang string, score double")
+    kept = [r.doc_id for r in language.in_languages(docs).collect()]
+    assert sorted(kept, key=str) == sorted([*range(20), 21, 24, None], key=str)
+    assert {r.doc_id % 2 for r in language.in_languages(docs.where("doc_id < 20"), ["de"]).collect()} == {1}
+    assert language.in_languages(docs.withColumn("lang", F.lit(None).cast("string"))).count() == len(rows)
+    assert language.in_languages(docs.limit(0)).count() == 0
+
+
+def test_any_column_names_and_many_spans(spark):
+    # Made-up addresses.
+    text = " ".join(f"joe{i}@host{i % 7}.org é" for i in range(20_000))
+    docs = spark.createDataFrame([(1, text, "a", 1, 2, 3), (2, "\ufeffa@b.cd\ufeff", "a", 4, 5, 6), (3, None, None, 7, 8, 9)],
+                                 "doc_id long, text string, source string, pii_id int, mix_id int, copy int")
+    clean = {r.doc_id: r for r in personal_data.redact(docs).collect()}
+    assert clean[1].text == " ".join(["[EMAIL] é"] * 20_000) and clean[2].text == "\ufeff[EMAIL]\ufeff" and clean[3].copy == 9
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns and set(mixed.collect()) <= set(docs.collect())
+
+
 def test_preferences(spark):
     rows = [(1, c, k, "user" if k % 2 == 0 else "assistant", t) for c, turns in ((True, ["hi", "yes", "go", "é!"]), (False, ["hi", "yes", "go", "no"])) for k, t in enumerate(turns)]
     rows += [(2, True, 0, "user", None)]
