@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rentwise.session import materialize
 from rentwise.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 # Each source's documents are ranked within groups of similar size; groups are split into parts of about this many.
-PART_ROWS = 20_000
+PART_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
@@ -84,7 +85,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"),
                        word_count(F.col(f"`{text_col}`")).alias("size"))
-    rows = rows.withColumn("band", size_band(F.col("size")))
+    rows = materialize(rows.withColumn("band", size_band(F.col("size"))))  # so that words are counted once
     bands = rows.groupBy("source", "band").agg(F.sum("size").alias("band_size"), F.ceil(F.count("*") / PART_ROWS).alias("parts"))
     targets = source_targets(bands.groupBy("source").agg(F.sum("band_size").alias("source_size")), weights, most_copies)
     named = bands.withColumnsRenamed({"source": "s", "band": "b"}).join(targets, F.col("s").eqNullSafe(F.col("source"))).select("s", "b", "parts", "source_size", "target")
