@@ -81,9 +81,9 @@ def _matches(text: Column, kind: str, pattern: str, base: bool) -> Column:
         valid(m).alias("valid"), m.alias("match") if kept else F.lit("").alias("match"),
         F.lower(F.right(F.get(gaps, i), F.lit(32))).alias("before") if kept else F.lit("").alias("before"),
         F.left(F.get(gaps, i + 1), F.lit(1)).alias("after") if kept else F.lit("").alias("after"))
-    # An array of one makes the text between the matches once, not once per match.
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return F.transform(F.array(F.split(text, pattern, -1)), lambda gaps: F.transform(found, describe(gaps)))[0]
+    # An array of one makes the text between the matches once, not once per match; texts without a match aren't split at all.
+    found = F.filter(F.array(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))), lambda matches: F.size(matches) > 0)
+    return F.flatten(F.transform(found, lambda matches: F.transform(F.array(F.split(text, pattern, -1)), lambda gaps: F.transform(matches, describe(gaps)))[0]))
 
 
 def _candidates(rows: DataFrame) -> DataFrame:
