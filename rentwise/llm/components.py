@@ -7,13 +7,25 @@ from pyspark.sql import functions as F
 
 from rentwise.session import materialize
 
+# The edges of one node are dealt over as many joins at most.
+PARTS = 1024
+
+
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Edges (a, b) with the smallest neighbour ``m`` of their node a; a node with many edges is split by its neighbours."""
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)).cast("int"))
+    parts = dealt.groupBy("a", "part").agg(F.min("b").alias("m"))
+    least = parts.groupBy("a").agg(F.min("m").alias("m"), F.collect_list("part").alias("parts"))
+    return dealt.join(least.select("a", "m", F.explode("parts").alias("part")), ["a", "part"]).select("a", "b", "m")
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every node of ``edges`` (a, b: long) the smallest node it is connected with.
 
     Alternates two steps until only stars are left: every node hands its larger
     neighbours to its smallest neighbour, then its smaller ones.  Each step is
-    an aggregation and a join on the node, so no task holds a whole component;
+    an aggregation and a join on the node and a part of its neighbours, so no
+    task holds a whole component, nor all edges of its centre;
     the edges shrink to stars in a number of steps that grows with the
     logarithm of the longest path.  Returns ``node, component``; a node without
     edges has no row.  Loops and repeated edges do no harm.
@@ -21,9 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     e = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
     while True:
         both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        e = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        low = e.join(e.groupBy("a").agg(F.min("b").alias("m")), "a")
+        e = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("m", "a").alias("b")).distinct()
+        low = _with_least(e)
         e = low.select("a", F.col("m").alias("b")).unionByName(low.where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")))
         e = materialize(e.distinct())
         ends = e.select(F.col("a").alias("node"), F.lit(1).alias("upward")).unionByName(e.select(F.col("b").alias("node"), F.lit(0).alias("upward")).distinct())
