@@ -5,6 +5,10 @@ Equal strings of 100 bytes share the smallest hash among their 20-byte pieces.
 So the strings of all documents are dealt out by that hash, in segments of
 neighbouring strings with the same one; equal segments are settled by their
 hashes, and only what differs in part is sorted as text.
+
+A line that stands in very many documents gives one hash very many segments.
+They are sorted in parts, and each part hands on only the first of its equal
+strings, to be sorted with those of the other parts.
 """
 
 from __future__ import annotations
@@ -24,8 +28,10 @@ from rentwise.sources.tables import read_table
 LENGTH = 100
 PIECE = 20
 LONGEST_SEGMENT = 256  # strings
-# A hash shared by more segments than this is split: each of its strings then goes by its own hash.
+# A hash shared by more segments than this is split into parts of about this size.
 BUSY = 5_000
+# One document in so many is looked at to find such hashes.  This decides how work is split, never what is found.
+PLANNED = 20
 SORTED_BYTES = 2_000_000
 _BLOCK_BYTES = 1_000_000
 _LETTERS = byte_letters(21)
@@ -103,26 +109,18 @@ def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts of the wanted segments; those of busy keys string by string, each under a key of its own content."""
+    """Texts of the wanted segments."""
     for batch in batches:
         data, offsets = utf8(batch.column("text"))
         rows = np.repeat(np.arange(batch.num_rows), np.diff(batch.column("wanted").offsets.to_numpy()))
         wanted = batch.column("wanted").flatten()
-        key, start, count, busy = (wanted.field(k).to_numpy(zero_copy_only=False) for k in ("key", "start", "strings", "busy"))
-        times = np.where(busy, count, 1)
-        each = np.repeat(np.arange(len(rows)), times)
-        start = start[each] + ranges(np.zeros(len(times), np.int64), times)
-        count = np.where(busy, 1, count)[each].astype(np.int32)
-        key, busy, rows = key[each], busy[each], rows[each]
-        ids = batch.column("id").to_numpy()[rows]
+        start, count = wanted.field("start").to_numpy(), wanted.field("strings").to_numpy()
+        ids, first = batch.column("id").to_numpy()[rows], offsets[rows] + start
         for k in range(0, len(rows), 20_000):
             s = slice(k, k + 20_000)
-            first = offsets[rows[s]] + start[s]
-            texts = [data[a:a + n + LENGTH - 1].tobytes() for a, n in zip(first, count[s], strict=True)]
-            own = [int.from_bytes(hashlib.blake2b(t, digest_size=8).digest(), "little", signed=True) if b else int(x)
-                   for t, b, x in zip(texts, busy[s], key[s], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), pa.array(ids[s]), pa.array(start[s]), pa.array(count[s]), pa.array(texts, pa.binary())],
-                                             names=["key", "id", "start", "strings", "text"])
+            texts = [data[a:a + n + LENGTH - 1].tobytes() for a, n in zip(first[s], count[s], strict=True)]
+            yield pa.RecordBatch.from_arrays([wanted.field("key")[s], wanted.field("part")[s], pa.array(ids[s]), pa.array(start[s]), pa.array(count[s]),
+                                              pa.array(texts, pa.binary())], names=["key", "part", "id", "start", "strings", "text"])
 
 
 def _words(text: np.ndarray) -> np.ndarray:
@@ -191,8 +189,8 @@ def suffix_order(text: np.ndarray, word: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _repeated_strings(lengths: np.ndarray, counts: np.ndarray, text: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Documents and offsets of all strings in the segments that also start earlier in them."""
+def _sorted_strings(lengths: np.ndarray, counts: np.ndarray, text: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """All strings in the segments, by place: document, offset in it, offset in ``text``, and whether an equal one stands earlier."""
     word = _words(text)
     order = suffix_order(text, word)
     segment = np.repeat(np.arange(len(lengths)), lengths)
@@ -204,26 +202,40 @@ def _repeated_strings(lengths: np.ndarray, counts: np.ndarray, text: np.ndarray,
     doc, at = ids[segment[order]], starts[segment[order]] + inside[order]
     run = np.cumsum(np.append(True, ~equal)[:len(order)])
     by_place = np.lexsort((at, doc, run))
-    run, doc, at = run[by_place], doc[by_place], at[by_place]
+    run, doc, at, order = run[by_place], doc[by_place], at[by_place], order[by_place]
     first = np.searchsorted(run, run)
     later = (doc != doc[first]) | (at != at[first])
-    return doc[later], at[later]
+    by_place = np.lexsort((at, doc))
+    return doc[by_place], at[by_place], order[by_place], later[by_place]
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, groups in key_groups(batches, ["key"], 10_000):
+    """Ranges of strings that also start earlier; from segments in parts, also each other string as ``text``, under a key of its own."""
+    for batch, groups in key_groups(batches, ["key", "part"], 10_000):
         lengths = np.diff(np.frombuffer(batch.column("text").buffers()[1], np.int32)[batch.column("text").offset:][:batch.num_rows + 1]).astype(np.int64)
         sizes = np.add.reduceat(lengths, groups)
         cuts = np.append(groups, batch.num_rows)
         for i, j in spans(np.append(0, np.cumsum(sizes)), SORTED_BYTES):
             part = batch.slice(int(cuts[i]), int(cuts[j] - cuts[i]))
-            text = np.frombuffer(b"".join(part.column("text").to_pylist()), dtype=np.uint8)
-            doc, at = _repeated_strings(lengths[cuts[i]:cuts[j]], part.column("strings").to_numpy(), text, part.column("id").to_numpy(), part.column("start").to_numpy())
-            order = np.lexsort((at, doc))
-            doc, at = doc[order], at[order]
+            text, size = b"".join(part.column("text").to_pylist()), lengths[cuts[i]:cuts[j]]
+            doc, at, place, later = _sorted_strings(size, part.column("strings").to_numpy(), np.frombuffer(text, dtype=np.uint8), part.column("id").to_numpy(),
+                                                    part.column("start").to_numpy())
+            first = np.flatnonzero(~later & np.repeat(part.column("part").to_numpy() >= 0, size)[place])
+            strings = [text[k:k + LENGTH] for k in place[first]]
+            keys = [int.from_bytes(hashlib.blake2b(t, digest_size=8).digest(), "little", signed=True) for t in strings]
+            yield pa.RecordBatch.from_arrays([pa.array(doc[first]), pa.array(at[first]), pa.array(at[first] + LENGTH), pa.array(keys, pa.int64()), pa.array(strings, pa.binary())],
+                                             names=["id", "start", "end", "key", "text"])
+            doc, at = doc[later], at[later]
             new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + 1))[:len(doc)])
             last = np.append(new[1:], len(doc)) - 1 if len(doc) else new
-            yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(at[new]), pa.array(at[last] + LENGTH)], names=["id", "start", "end"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(at[new]), pa.array(at[last] + LENGTH), pa.nulls(len(new), pa.int64()), pa.nulls(len(new), pa.binary())],
+                                             names=["id", "start", "end", "key", "text"])
+
+
+def _sorted_by_key(segments: DataFrame) -> DataFrame:
+    """Sort the segments of each key and part as text."""
+    dealt = segments.repartition("key", "part").sortWithinPartitions("key", "part")
+    return dealt.mapInArrow(_find, "id long, start long, end long, key long, text binary")
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -234,22 +246,24 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id are one document.
     """
     rows = docs.where(F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    dealt = rows.mapInArrow(_deal, "key long, hash long, id long, start long, strings int, done boolean, recurs boolean")
-    same_key = Window.partitionBy("key")
+    deal = lambda texts: texts.mapInArrow(_deal, "key long, hash long, id long, start long, strings int, done boolean, recurs boolean")
+    some = deal(rows.where(F.pmod(F.xxhash64("id"), F.lit(PLANNED)) == 0)).groupBy("key").agg((F.count("*") * PLANNED).alias("n"))
+    busy = materialize(some.where(F.col("n") > BUSY).select("key", F.ceil(F.col("n") / BUSY).cast("int").alias("parts")))
+    dealt = deal(rows).join(busy, "key", "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("id"), "parts").cast("int"), F.lit(-1)))
+    together = Window.partitionBy("key", "part")
     found = dealt.select(
-        "key", "id", "start", "strings", "done",
-        F.rank().over(Window.partitionBy("key", "hash").orderBy("id", "start")).alias("place"),
-        ((F.min("hash").over(same_key) < F.max("hash").over(same_key)) | F.col("recurs")).alias("shared"))
-    found = materialize(found.where("done or place > 1 or shared").select("key", "id", "start", "strings", (F.col("done") | (F.col("place") > 1)).alias("settled")))
-    open_ = found.where("not settled")
-    busy = materialize(open_.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > BUSY).select("key", F.lit(True).alias("busy")))
-    wanted = open_.join(busy, "key", "left").groupBy("id").agg(
-        F.collect_list(F.struct("key", "start", "strings", F.coalesce("busy", F.lit(False)).alias("busy"))).alias("wanted"))
-    kind = "key long, id long, start long, strings int, text binary"
-    cut = rows.join(wanted, "id").select("id", "text", "wanted").mapInArrow(_cut_out, kind)
-    sorted_ = cut.repartition("key").sortWithinPartitions("key").mapInArrow(_find, "id long, start long, end long")
+        "key", "part", "id", "start", "strings", "done",
+        F.rank().over(Window.partitionBy("key", "part", "hash").orderBy("id", "start")).alias("place"),
+        ((F.min("hash").over(together) < F.max("hash").over(together)) | F.col("recurs") | (F.col("part") >= 0)).alias("shared"))
+    found = materialize(found.where("done or place > 1 or shared").select(
+        "key", "part", "id", "start", "strings", (F.col("done") | (F.col("place") > 1)).alias("settled")))
+    wanted = found.where("not settled").groupBy("id").agg(F.collect_list(F.struct("key", "part", "start", "strings")).alias("wanted"))
+    cut = rows.join(wanted, "id").select("id", "text", "wanted").mapInArrow(_cut_out, "key long, part int, id long, start long, strings int, text binary")
+    sorted_ = materialize(_sorted_by_key(cut))
+    first = sorted_.where("text is not null").select("key", F.lit(-1).alias("part"), "id", "start", F.lit(1).alias("strings"), "text")
     settled = found.where("settled").select("id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
-    return settled.unionByName(sorted_)
+    return (settled.unionByName(sorted_.where("text is null").select("id", "start", "end"))
+            .unionByName(_sorted_by_key(first).select("id", "start", "end")))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

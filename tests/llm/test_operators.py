@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rentwise.llm import huffman, language, minhash, mixing, nearest, packing, personal_data, preferences, repeated_text, similar_vectors
+from rentwise.llm import components, huffman, language, minhash, mixing, nearest, packing, personal_data, preferences, repeated_text, similar_vectors
 from rentwise.llm.tokens import tokenizer_path
 from rentwise.session import job_folder, new_version
 
@@ -52,10 +52,10 @@ def test_shingles_of_very_long_texts():
     assert one.tolist() != two.tolist()
 
 
-def test_repeated_text(spark):
+def check_repeated_text(spark, texts):
     seen = set()
-    got = {r.doc_id: r for r in repeated_text.remove_repeated_text(documents(spark)).collect()}
-    for i, t in TEXTS:
+    got = {r.doc_id: r for r in repeated_text.remove_repeated_text(documents(spark, texts)).collect()}
+    for i, t in texts:
         b = (t or "").encode()
         gone = np.zeros(len(b), dtype=bool)
         for p in range(len(b) - 99):
@@ -66,6 +66,28 @@ def test_repeated_text(spark):
         assert (got[i].n_bytes, got[i].n_removed) == (len(b), gone.sum())
 
 
+def test_repeated_text(spark):
+    check_repeated_text(spark, TEXTS)
+
+
+def test_a_line_in_every_document(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "BUSY", 20)
+    monkeypatch.setattr(repeated_text, "PLANNED", 2)
+    line = " ".join(RNG.choice(WORDS, 25))
+    texts = [(i, " ".join([*RNG.choice(WORDS, i % 9), line[i % 5:], *RNG.choice(WORDS, i % 4)])) for i in range(300)]
+    check_repeated_text(spark, texts + [(400, line + line), (401, None)])
+    dealt = []
+    monkeypatch.setattr(repeated_text, "_sorted_by_key", lambda df, plain=repeated_text._sorted_by_key: dealt.append(df) or plain(df))
+    repeated_text.repeated_spans(documents(spark, texts))
+    assert len(dealt) == 2 and all(df.groupBy("key", "part").count().agg({"count": "max"}).first()[0] < 100 for df in dealt)
+
+
+def test_connected_components(spark):
+    edges = [(0, i) for i in range(1, 3000)] + [(5000, i) for i in range(3000, 4990)] + [(i, i + 1) for i in range(6000, 6040)] + [(7, 6020), (9, 9), (8000, 8000)]
+    got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == dict.fromkeys([*range(3000), *range(6000, 6041)], 0) | dict.fromkeys([*range(3000, 4990), 5000], 3000)
+
+
 def test_encoded_corpus_and_packing_round_trip(spark):
     texts = [*TEXTS, (13, "a  <|endoftext|> b<|endoftext|><|startoftext|>c"), (14, "<|endof"), (15, "text|> é\u00a0<|endoftext|>")]
     docs, path = documents(spark, texts), job_folder(spark, "encoded", new_version())
