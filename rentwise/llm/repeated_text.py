@@ -7,8 +7,9 @@ neighbouring strings with the same one; equal segments are settled by their
 hashes, and only what differs in part is sorted as text.
 
 A line that stands in very many documents gives one hash very many segments.
-They are sorted in parts, and each part hands on only the first of its equal
-strings, to be sorted with those of the other parts.
+Equal ones are then settled in parts.  Where they differ, as the text around the
+line does, they are sorted in parts too, and each part hands on only the first
+of its equal strings, to be sorted with those of the other parts.
 """
 
 from __future__ import annotations
@@ -247,16 +248,17 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = docs.where(F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     deal = lambda texts: texts.mapInArrow(_deal, "key long, hash long, id long, start long, strings int, done boolean, recurs boolean")
-    some = deal(rows.where(F.pmod(F.xxhash64("id"), F.lit(PLANNED)) == 0)).groupBy("key").agg((F.count("*") * PLANNED).alias("n"))
-    busy = materialize(some.where(F.col("n") > BUSY).select("key", F.ceil(F.col("n") / BUSY).cast("int").alias("parts")))
+    some = deal(rows.where(F.pmod(F.xxhash64("id"), F.lit(PLANNED)) == 0)).groupBy("key", "hash").agg((F.count("*") * PLANNED).alias("n"))
+    some = some.groupBy("key").agg(F.sum("n").alias("n"), (F.count("*") * PLANNED).alias("different"))
+    busy = materialize(some.where(F.col("n") > BUSY).select("key", F.ceil(F.col("n") / BUSY).cast("int").alias("parts"), (F.col("different") > BUSY).alias("differ")))
     dealt = deal(rows).join(busy, "key", "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("id"), "parts").cast("int"), F.lit(-1)))
     together = Window.partitionBy("key", "part")
     found = dealt.select(
-        "key", "part", "id", "start", "strings", "done",
+        "key", F.when(F.col("differ"), F.col("part")).otherwise(-1).alias("sorted_in"), "id", "start", "strings", "done",
         F.rank().over(Window.partitionBy("key", "part", "hash").orderBy("id", "start")).alias("place"),
         ((F.min("hash").over(together) < F.max("hash").over(together)) | F.col("recurs") | (F.col("part") >= 0)).alias("shared"))
     found = materialize(found.where("done or place > 1 or shared").select(
-        "key", "part", "id", "start", "strings", (F.col("done") | (F.col("place") > 1)).alias("settled")))
+        "key", F.col("sorted_in").alias("part"), "id", "start", "strings", (F.col("done") | (F.col("place") > 1)).alias("settled")))
     wanted = found.where("not settled").groupBy("id").agg(F.collect_list(F.struct("key", "part", "start", "strings")).alias("wanted"))
     cut = rows.join(wanted, "id").select("id", "text", "wanted").mapInArrow(_cut_out, "key long, part int, id long, start long, strings int, text binary")
     sorted_ = materialize(_sorted_by_key(cut))

@@ -52,9 +52,9 @@ def test_shingles_of_very_long_texts():
     assert one.tolist() != two.tolist()
 
 
-def check_repeated_text(spark, texts):
+def check_repeated_text(spark, texts, parts=4):
     seen = set()
-    got = {r.doc_id: r for r in repeated_text.remove_repeated_text(documents(spark, texts)).collect()}
+    got = {r.doc_id: r for r in repeated_text.remove_repeated_text(documents(spark, texts).repartition(parts)).collect()}
     for i, t in texts:
         b = (t or "").encode()
         gone = np.zeros(len(b), dtype=bool)
@@ -76,6 +76,7 @@ def test_a_line_in_every_document(spark, monkeypatch):
     line = " ".join(RNG.choice(WORDS, 25))
     texts = [(i, " ".join([*RNG.choice(WORDS, i % 9), line[i % 5:], *RNG.choice(WORDS, i % 4)])) for i in range(300)]
     check_repeated_text(spark, texts + [(400, line + line), (401, None)])
+    check_repeated_text(spark, [(i, line[i % 2:]) for i in range(200)], parts=60)  # equal texts in many tasks
     dealt = []
     monkeypatch.setattr(repeated_text, "_sorted_by_key", lambda df, plain=repeated_text._sorted_by_key: dealt.append(df) or plain(df))
     repeated_text.repeated_spans(documents(spark, texts))
