@@ -1,20 +1,18 @@
 """Removing passages that occur earlier in the corpus, by two-stage suffix sorting.
 
 A passage counts as repeated if 100 bytes or more of it also start earlier.
-Equal strings of 100 bytes share the smallest hash among their 20-byte pieces.
-So the strings of all documents are dealt out by that hash, in segments of
+Equal strings of 100 bytes have the same 20-byte pieces.  So the strings of all
+documents are dealt out by one of these, chosen by its hash, in segments of
 neighbouring strings with the same one; equal segments are settled by their
 hashes, and only what differs in part is sorted as text.
 
-A line that stands in very many documents gives one hash very many segments.
-Equal ones are then settled in parts.  Where they differ, as the text around the
-line does, they are sorted in parts too, and each part hands on only the first
-of its equal strings, to be sorted with those of the other parts.
+Pieces of a line that stands in very many documents are chosen last.  A string
+that runs over the end of such a line then goes by its own surroundings, and
+only strings inside the line, which are equal everywhere, go by the line.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +27,10 @@ from rentwise.sources.tables import read_table
 LENGTH = 100
 PIECE = 20
 LONGEST_SEGMENT = 256  # strings
-# A hash shared by more segments than this is split into parts of about this size.
+# Pieces that occur more often than this are common, at most COMMON of them (the most frequent): every task knows them all.
 BUSY = 5_000
-# One document in so many is looked at to find such hashes.  This decides how work is split, never what is found.
+COMMON = 1_000_000
+# One document in so many is looked at to find them.  This decides how work is split, never what is found.
 PLANNED = 20
 SORTED_BYTES = 2_000_000
 _BLOCK_BYTES = 1_000_000
@@ -58,17 +57,37 @@ def _repeats_itself(hashes: np.ndarray, lowest: np.ndarray, at: np.ndarray, coun
     return two[np.searchsorted(one, at)] < at + count + width - 1
 
 
-def _segments(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Segments of all texts (whose first offsets and end ``texts`` holds): key, text hash, start in ``data``, strings, whether one may recur."""
-    if len(data) < LENGTH:
-        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2 + (np.zeros(0, bool),)
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which 63-bit ``values`` are in the sorted ``known``."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    first_bits = np.zeros(1 << 22, dtype=bool)
+    first_bits[known >> np.uint64(41)] = True
+    found = first_bits[values >> np.uint64(41)]
+    maybe = np.flatnonzero(found)
+    found[maybe] = known[np.minimum(np.searchsorted(known, values[maybe]), len(known) - 1)] == values[maybe]
+    return found
+
+
+def _pieces(data: np.ndarray, texts: np.ndarray, common: np.ndarray) -> tuple[SubstringHash, np.ndarray, np.ndarray, np.ndarray]:
+    """Running sums, the hash of each piece (common ones are the largest), the smallest in each string, and which strings don't run over a text's end."""
     sums = SubstringHash(data, _LETTERS)
     piece = np.arange(len(data) - PIECE + 1)
-    hashes = sums.of(piece, piece + PIECE)
+    hashes = sums.of(piece, piece + PIECE) >> np.uint64(1)
+    hashes |= _among(hashes, common).astype(np.uint64) << np.uint64(63)
     lowest = _lowest(hashes, LENGTH - PIECE + 1)
-    inside = np.zeros(len(lowest) + 1, dtype=bool)  # strings that don't run over a text's end
+    inside = np.zeros(len(lowest) + 1, dtype=bool)
     long = np.diff(texts) >= LENGTH
     inside[ranges(texts[:-1][long], np.diff(texts)[long] - LENGTH + 1)] = True
+    return sums, hashes, lowest, inside
+
+
+def _segments(data: np.ndarray, texts: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Segments of all texts (whose first offsets and end ``texts`` holds): key, text hash, start in ``data``, strings, whether one may recur."""
+    if len(data) < LENGTH:
+        return (np.zeros(0, np.uint64),) * 2 + (np.zeros(0, np.int64),) * 2 + (np.zeros(0, bool),)
+    sums, hashes, lowest, inside = _pieces(data, texts, common)
+    long = np.diff(texts) >= LENGTH
     first = inside.copy()
     first[1:] &= ~inside[:-1] | np.append(lowest[1:] != lowest[:-1], True)
     first[texts[:-1][long]] = True
@@ -90,13 +109,51 @@ def _blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, n
             yield i, at, data[offsets[i] + at:offsets[i] + end], np.array([0, end - at]) if j == i + 1 else offsets[i:j + 1] - offsets[i]
 
 
-def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All segments of the texts; ``done`` marks those whose equal stands earlier in the same block."""
+def _count(batches: Iterator[pa.RecordBatch], near: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """How often segments go by each piece; with ``near``, how often each piece stands in strings that go by one of these."""
+    for batch in batches:
+        data, offsets = utf8(batch.column(1))
+        for _, _, block, texts in _blocks(data, offsets):
+            if len(block) < LENGTH:
+                continue
+            _, hashes, lowest, inside = _pieces(block, texts, np.zeros(0, np.uint64))
+            if near is None:
+                chosen = lowest[inside[:-1] & np.append(True, lowest[1:] != lowest[:-1])]
+            else:
+                edges = np.zeros(len(hashes) + 1, dtype=np.int32)
+                strings = np.flatnonzero(inside[:-1] & _among(lowest, near))
+                edges[strings] += 1
+                edges[strings + LENGTH - PIECE + 1] -= 1
+                chosen = hashes[np.cumsum(edges)[:-1] > 0]
+            pieces, n = np.unique(chosen, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pieces.view(np.int64)), pa.array(n.astype(np.int64))], names=["piece", "n"])
+
+
+def _common_pieces(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Common pieces in ascending order of their hashes, and about how often each occurs."""
+    some = rows.where(F.pmod(F.xxhash64("id"), F.lit(PLANNED)) == 0)
+
+    def most_frequent(near: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        counts = some.mapInArrow(lambda batches: _count(batches, near), "piece long, n long").groupBy("piece").agg((F.sum("n") * PLANNED).alias("n"))
+        found = counts.where(F.col("n") > BUSY).orderBy(F.desc("n"), "piece").limit(COMMON).toArrow()
+        pieces, n = found.column("piece").to_numpy().view(np.uint64), found.column("n").to_numpy()
+        order = np.argsort(pieces)
+        return pieces[order], n[order]
+
+    busy = most_frequent()
+    return most_frequent(busy[0]) if len(busy[0]) else busy
+
+
+def _deal(batches: Iterator[pa.RecordBatch], common: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """All segments of the texts; ``done`` marks those whose equal stands earlier in the same block.
+
+    Segments that go by a common piece are dealt to several parts, others to part -1.
+    """
     for batch in batches:
         ids = batch.column(0).to_numpy()
         data, offsets = utf8(batch.column(1))
         for row, skipped, block, texts in _blocks(data, offsets):
-            key, text, at, count, recurs = _segments(block, texts)
+            key, text, at, count, recurs = _segments(block, texts, common)
             place = np.searchsorted(texts, at, side="right") - 1
             doc, start = ids[row + place], at - texts[place] + skipped
             order = np.lexsort((start, doc, text, key))
@@ -104,9 +161,13 @@ def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new = np.append(True, (key[1:] != key[:-1]) | (text[1:] != text[:-1]))[:len(key)]
             first = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))
             done = (doc != doc[first]) | (start != start[first])
+            part = np.full(len(key), -1, dtype=np.int32)
+            last = np.flatnonzero(~done & (key >> np.uint64(63) > 0))
+            parts = -(-times[np.searchsorted(common, key[last] & np.uint64((1 << 63) - 1))] // BUSY)
+            part[last] = mix(doc[last].astype(np.uint64)) % parts.astype(np.uint64)
             key = np.where(done, mix(key + np.arange(len(key), dtype=np.uint64)), key)  # spread what is settled
-            yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in (key.view(np.int64), text.view(np.int64), doc, start, count.astype(np.int32), done, recurs))],
-                                             names=["key", "hash", "id", "start", "strings", "done", "recurs"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in (key.view(np.int64), part, text.view(np.int64), doc, start, count.astype(np.int32), done, recurs))],
+                                             names=["key", "part", "hash", "id", "start", "strings", "done", "recurs"])
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,8 +181,8 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(0, len(rows), 20_000):
             s = slice(k, k + 20_000)
             texts = [data[a:a + n + LENGTH - 1].tobytes() for a, n in zip(first[s], count[s], strict=True)]
-            yield pa.RecordBatch.from_arrays([wanted.field("key")[s], wanted.field("part")[s], pa.array(ids[s]), pa.array(start[s]), pa.array(count[s]),
-                                              pa.array(texts, pa.binary())], names=["key", "part", "id", "start", "strings", "text"])
+            yield pa.RecordBatch.from_arrays([wanted.field("key")[s], pa.array(ids[s]), pa.array(start[s]), pa.array(count[s]), pa.array(texts, pa.binary())],
+                                             names=["key", "id", "start", "strings", "text"])
 
 
 def _words(text: np.ndarray) -> np.ndarray:
@@ -190,8 +251,8 @@ def suffix_order(text: np.ndarray, word: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _sorted_strings(lengths: np.ndarray, counts: np.ndarray, text: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """All strings in the segments, by place: document, offset in it, offset in ``text``, and whether an equal one stands earlier."""
+def _repeated_strings(lengths: np.ndarray, counts: np.ndarray, text: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and offsets, in order, of all strings in the segments that also start earlier in them."""
     word = _words(text)
     order = suffix_order(text, word)
     segment = np.repeat(np.arange(len(lengths)), lengths)
@@ -203,40 +264,32 @@ def _sorted_strings(lengths: np.ndarray, counts: np.ndarray, text: np.ndarray, i
     doc, at = ids[segment[order]], starts[segment[order]] + inside[order]
     run = np.cumsum(np.append(True, ~equal)[:len(order)])
     by_place = np.lexsort((at, doc, run))
-    run, doc, at, order = run[by_place], doc[by_place], at[by_place], order[by_place]
+    run, doc, at = run[by_place], doc[by_place], at[by_place]
     first = np.searchsorted(run, run)
     later = (doc != doc[first]) | (at != at[first])
+    doc, at = doc[later], at[later]
     by_place = np.lexsort((at, doc))
-    return doc[by_place], at[by_place], order[by_place], later[by_place]
+    return doc[by_place], at[by_place]
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ranges of strings that also start earlier; from segments in parts, also each other string as ``text``, under a key of its own."""
-    for batch, groups in key_groups(batches, ["key", "part"], 10_000):
+    """Ranges of strings that also start earlier in segments of the same key."""
+    for batch, groups in key_groups(batches, ["key"], 10_000):
         lengths = np.diff(np.frombuffer(batch.column("text").buffers()[1], np.int32)[batch.column("text").offset:][:batch.num_rows + 1]).astype(np.int64)
         sizes = np.add.reduceat(lengths, groups)
         cuts = np.append(groups, batch.num_rows)
         for i, j in spans(np.append(0, np.cumsum(sizes)), SORTED_BYTES):
             part = batch.slice(int(cuts[i]), int(cuts[j] - cuts[i]))
-            text, size = b"".join(part.column("text").to_pylist()), lengths[cuts[i]:cuts[j]]
-            doc, at, place, later = _sorted_strings(size, part.column("strings").to_numpy(), np.frombuffer(text, dtype=np.uint8), part.column("id").to_numpy(),
-                                                    part.column("start").to_numpy())
-            first = np.flatnonzero(~later & np.repeat(part.column("part").to_numpy() >= 0, size)[place])
-            strings = [text[k:k + LENGTH] for k in place[first]]
-            keys = [int.from_bytes(hashlib.blake2b(t, digest_size=8).digest(), "little", signed=True) for t in strings]
-            yield pa.RecordBatch.from_arrays([pa.array(doc[first]), pa.array(at[first]), pa.array(at[first] + LENGTH), pa.array(keys, pa.int64()), pa.array(strings, pa.binary())],
-                                             names=["id", "start", "end", "key", "text"])
-            doc, at = doc[later], at[later]
+            text = np.frombuffer(b"".join(part.column("text").to_pylist()), dtype=np.uint8)
+            doc, at = _repeated_strings(lengths[cuts[i]:cuts[j]], part.column("strings").to_numpy(), text, part.column("id").to_numpy(), part.column("start").to_numpy())
             new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (at[1:] > at[:-1] + 1))[:len(doc)])
             last = np.append(new[1:], len(doc)) - 1 if len(doc) else new
-            yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(at[new]), pa.array(at[last] + LENGTH), pa.nulls(len(new), pa.int64()), pa.nulls(len(new), pa.binary())],
-                                             names=["id", "start", "end", "key", "text"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(at[new]), pa.array(at[last] + LENGTH)], names=["id", "start", "end"])
 
 
 def _sorted_by_key(segments: DataFrame) -> DataFrame:
-    """Sort the segments of each key and part as text."""
-    dealt = segments.repartition("key", "part").sortWithinPartitions("key", "part")
-    return dealt.mapInArrow(_find, "id long, start long, end long, key long, text binary")
+    """Sort the segments of each key as text."""
+    return segments.repartition("key").sortWithinPartitions("key").mapInArrow(_find, "id long, start long, end long")
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -247,25 +300,17 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id are one document.
     """
     rows = docs.where(F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    deal = lambda texts: texts.mapInArrow(_deal, "key long, hash long, id long, start long, strings int, done boolean, recurs boolean")
-    some = deal(rows.where(F.pmod(F.xxhash64("id"), F.lit(PLANNED)) == 0)).groupBy("key", "hash").agg((F.count("*") * PLANNED).alias("n"))
-    some = some.groupBy("key").agg(F.sum("n").alias("n"), (F.count("*") * PLANNED).alias("different"))
-    busy = materialize(some.where(F.col("n") > BUSY).select("key", F.ceil(F.col("n") / BUSY).cast("int").alias("parts"), (F.col("different") > BUSY).alias("differ")))
-    dealt = deal(rows).join(busy, "key", "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64("id"), "parts").cast("int"), F.lit(-1)))
+    common, times = _common_pieces(rows)
+    dealt = rows.mapInArrow(lambda batches: _deal(batches, common, times), "key long, part int, hash long, id long, start long, strings int, done boolean, recurs boolean")
     together = Window.partitionBy("key", "part")
     found = dealt.select(
-        "key", F.when(F.col("differ"), F.col("part")).otherwise(-1).alias("sorted_in"), "id", "start", "strings", "done",
-        F.rank().over(Window.partitionBy("key", "part", "hash").orderBy("id", "start")).alias("place"),
+        "key", "id", "start", "strings", "done", F.rank().over(Window.partitionBy("key", "part", "hash").orderBy("id", "start")).alias("place"),
         ((F.min("hash").over(together) < F.max("hash").over(together)) | F.col("recurs") | (F.col("part") >= 0)).alias("shared"))
-    found = materialize(found.where("done or place > 1 or shared").select(
-        "key", F.col("sorted_in").alias("part"), "id", "start", "strings", (F.col("done") | (F.col("place") > 1)).alias("settled")))
-    wanted = found.where("not settled").groupBy("id").agg(F.collect_list(F.struct("key", "part", "start", "strings")).alias("wanted"))
-    cut = rows.join(wanted, "id").select("id", "text", "wanted").mapInArrow(_cut_out, "key long, part int, id long, start long, strings int, text binary")
-    sorted_ = materialize(_sorted_by_key(cut))
-    first = sorted_.where("text is not null").select("key", F.lit(-1).alias("part"), "id", "start", F.lit(1).alias("strings"), "text")
+    found = materialize(found.where("done or place > 1 or shared").select("key", "id", "start", "strings", (F.col("done") | (F.col("place") > 1)).alias("settled")))
+    wanted = found.where("not settled").groupBy("id").agg(F.collect_list(F.struct("key", "start", "strings")).alias("wanted"))
+    cut = rows.join(wanted, "id").select("id", "text", "wanted").mapInArrow(_cut_out, "key long, id long, start long, strings int, text binary")
     settled = found.where("settled").select("id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))
-    return (settled.unionByName(sorted_.where("text is null").select("id", "start", "end"))
-            .unionByName(_sorted_by_key(first).select("id", "start", "end")))
+    return settled.unionByName(_sorted_by_key(cut))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

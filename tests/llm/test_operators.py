@@ -80,7 +80,7 @@ def test_a_line_in_every_document(spark, monkeypatch):
     dealt = []
     monkeypatch.setattr(repeated_text, "_sorted_by_key", lambda df, plain=repeated_text._sorted_by_key: dealt.append(df) or plain(df))
     repeated_text.repeated_spans(documents(spark, texts))
-    assert len(dealt) == 2 and all(df.groupBy("key", "part").count().agg({"count": "max"}).first()[0] < 100 for df in dealt)
+    assert dealt[0].groupBy("key").count().agg({"count": "max"}).first()[0] < 100
 
 
 def test_connected_components(spark):
