@@ -18,7 +18,7 @@ from rentwise.operators import price_bands as bands
 from rentwise.operators import price_index
 from rentwise.operators import quality as Q
 from rentwise.operators import staging as S
-from rentwise.operators import star, trends
+from rentwise.operators import star, supply, trends
 from rentwise.session import publish_table, read_published
 from rentwise.sources.tables import read_table
 
@@ -322,3 +322,13 @@ def price_rate_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def hidden_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price for every listing, also where it shows none."""
     return estimates.estimated_prices(stg_listings(spark, data_dir))
+
+
+def listings_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes on the market per month in the country and every region, district and suburb."""
+    return supply.listings_by_area(stg_listings(spark, data_dir))
+
+
+def sales_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast homes sell in each region while the one-year special rate is in each half-point band."""
+    return supply.sales_by_rate(stg_listings(spark, data_dir), _monthly_rate(spark, data_dir))

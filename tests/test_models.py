@@ -125,7 +125,7 @@ QUERIES = {
     "stg_listings": models.stg_listings, "listing_flow": models.listing_flow,
     "listing_history": listing_state.listing_history, "affordability_ranking": models.affordability_ranking,
     "star_schema_mart": models.star_schema_mart, "mart_latest_consents": models.mart_latest_consents,
-    "unsold_share": models.unsold_share,
+    "unsold_share": models.unsold_share, "listings_by_area": models.listings_by_area, "sales_by_rate": models.sales_by_rate,
 }
 
 
