@@ -130,7 +130,7 @@ def _count(batches: Iterator[pa.RecordBatch], near: np.ndarray | None = None) ->
 
 
 def _common_pieces(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Common pieces in ascending order of their hashes, and about how often each occurs."""
+    """Common pieces in ascending order of their hashes, and the parts to split each one's segments into."""
     some = rows.where(F.pmod(F.xxhash64("id"), F.lit(PLANNED)) == 0)
 
     def most_frequent(near: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -138,13 +138,13 @@ def _common_pieces(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         found = counts.where(F.col("n") > BUSY).orderBy(F.desc("n"), "piece").limit(COMMON).toArrow()
         pieces, n = found.column("piece").to_numpy().view(np.uint64), found.column("n").to_numpy()
         order = np.argsort(pieces)
-        return pieces[order], n[order]
+        return pieces[order], -(-n[order] // BUSY)
 
     busy = most_frequent()
     return most_frequent(busy[0]) if len(busy[0]) else busy
 
 
-def _deal(batches: Iterator[pa.RecordBatch], common: np.ndarray, times: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterator[pa.RecordBatch], common: np.ndarray, parts: np.ndarray) -> Iterator[pa.RecordBatch]:
     """All segments of the texts; ``done`` marks those whose equal stands earlier in the same block.
 
     Segments that go by a common piece are dealt to several parts, others to part -1.
@@ -163,8 +163,7 @@ def _deal(batches: Iterator[pa.RecordBatch], common: np.ndarray, times: np.ndarr
             done = (doc != doc[first]) | (start != start[first])
             part = np.full(len(key), -1, dtype=np.int32)
             last = np.flatnonzero(~done & (key >> np.uint64(63) > 0))
-            parts = -(-times[np.searchsorted(common, key[last] & np.uint64((1 << 63) - 1))] // BUSY)
-            part[last] = mix(doc[last].astype(np.uint64)) % parts.astype(np.uint64)
+            part[last] = mix(doc[last].astype(np.uint64)) % parts[np.searchsorted(common, key[last] & np.uint64((1 << 63) - 1))].astype(np.uint64)
             key = np.where(done, mix(key + np.arange(len(key), dtype=np.uint64)), key)  # spread what is settled
             yield pa.RecordBatch.from_arrays([*(pa.array(x) for x in (key.view(np.int64), part, text.view(np.int64), doc, start, count.astype(np.int32), done, recurs))],
                                              names=["key", "part", "hash", "id", "start", "strings", "done", "recurs"])
@@ -300,13 +299,17 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id are one document.
     """
     rows = docs.where(F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    common, times = _common_pieces(rows)
-    dealt = rows.mapInArrow(lambda batches: _deal(batches, common, times), "key long, part int, hash long, id long, start long, strings int, done boolean, recurs boolean")
+    common, parts = _common_pieces(rows)
+    dealt = rows.mapInArrow(lambda batches: _deal(batches, common, parts), "key long, part int, hash long, id long, start long, strings int, done boolean, recurs boolean")
     together = Window.partitionBy("key", "part")
     found = dealt.select(
-        "key", "id", "start", "strings", "done", F.rank().over(Window.partitionBy("key", "part", "hash").orderBy("id", "start")).alias("place"),
+        "key", "part", "hash", "id", "start", "strings", "done", F.rank().over(Window.partitionBy("key", "part", "hash").orderBy("id", "start")).alias("place"),
         ((F.min("hash").over(together) < F.max("hash").over(together)) | F.col("recurs") | (F.col("part") >= 0)).alias("shared"))
-    found = materialize(found.where("done or place > 1 or shared").select("key", "id", "start", "strings", (F.col("done") | (F.col("place") > 1)).alias("settled")))
+    found = materialize(found.where("done or place > 1 or shared").select(
+        "key", "part", "hash", "id", "start", "strings", (F.col("done") | (F.col("place") > 1)).alias("settled")))
+    # Each part has found the first of its equal segments; the first of these is the first of all.
+    firsts = found.where("not settled and part >= 0").withColumn("settled", F.rank().over(Window.partitionBy("key", "hash").orderBy("id", "start")) > 1)
+    found = found.where("settled or part < 0").unionByName(firsts)
     wanted = found.where("not settled").groupBy("id").agg(F.collect_list(F.struct("key", "start", "strings")).alias("wanted"))
     cut = rows.join(wanted, "id").select("id", "text", "wanted").mapInArrow(_cut_out, "key long, id long, start long, strings int, text binary")
     settled = found.where("settled").select("id", "start", (F.col("start") + F.col("strings") + LENGTH - 1).alias("end"))

@@ -75,6 +75,8 @@ def test_a_line_in_every_document(spark, monkeypatch):
     monkeypatch.setattr(repeated_text, "PLANNED", 2)
     line = " ".join(RNG.choice(WORDS, 25))
     texts = [(i, " ".join([*RNG.choice(WORDS, i % 9), line[i % 5:], *RNG.choice(WORDS, i % 4)])) for i in range(300)]
+    common, parts = repeated_text._common_pieces(documents(spark, texts).selectExpr("doc_id as id", "text"))
+    assert len(common) and parts.min() > 1
     check_repeated_text(spark, texts + [(400, line + line), (401, None)])
     check_repeated_text(spark, [(i, line[i % 2:]) for i in range(200)], parts=60)  # equal texts in many tasks
     dealt = []
