@@ -231,5 +231,6 @@ def document_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in all documents: counts per kind, a checksum of the fixed-format spans, and all spans."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     named = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", F.element_at(F.lit(KINDS), s["kind"] + 1), s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    kinds = F.col("base.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(named("base"), 256).alias("base_sha256"), named("spans").alias("spans"))

@@ -154,6 +154,14 @@ def test_personal_data(spark):
     assert clean[1] == "[EMAIL][EMAIL] x.y@z" and clean[4] == "[PHONE]." and clean[5] is None
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made-up addresses and numbers.
+    rows = [(1, "joe@host.org, ann@host.org and +1 (743) 555-3824"), (2, "from 10.1.2.3"), (3, "4111 1111 1111 1111 or 10.1.2.3 or 10.1.2.4"), (4, "nothing"), (5, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in personal_data.document_findings(spark, str(tmp_path)).collect()}
+    assert got == {1: (2, 0, 0, 1), 2: (0, 1, 0, 0), 3: (0, 2, 1, 0), 4: (0, 0, 0, 0), 5: (0, 0, 0, 0)}
+
+
 def test_spelled_out_addresses(spark):
     # Made-up addresses and sentences.
     rows = [(i, f"{WORDS[i]} was at {WORDS[-i][i % 4:]}. {WORDS[i + 1][i % 3:]} wrote to {WORDS[i]}@{WORDS[-i][i % 4:]}.{['com', 'org', 'de'][i % 3]} again") for i in range(1, 150)]
