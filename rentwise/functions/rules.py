@@ -133,4 +133,4 @@ def lenient_date(c: Column | str) -> Column:
 
 def last_segment(path: Column | str) -> Column:
     """The last '/'-separated segment of a path (the file name)."""
-    return F.regexp_extract(_text(path), r"[^/]*$", 0)
+    return F.substring_index(_text(path), "/", -1)

@@ -79,7 +79,8 @@ def cell_number(kind: Column, text: Column) -> Column:
 
 def workbook_sheets(cells: DataFrame) -> DataFrame:
     """One row per readable workbook: its chosen data sheet and which named sheets it has."""
-    summary = cells.groupBy("path").agg(
+    # A sheet has many cells, so each is brought down to one row first.
+    summary = cells.groupBy("path", "sheet").agg(F.min("sheet_idx").alias("sheet_idx")).groupBy("path").agg(
         F.min(F.struct((F.col("sheet") != "Data").alias("not_data"), "sheet_idx", "sheet")).alias("pick"),
         F.max(F.col("sheet") == DEFINITIONS_SHEET).alias("has_definitions"),
         F.max(F.col("sheet") == CONSENTS_SHEET).alias("has_consents_sheet"),
@@ -109,9 +110,9 @@ def detect_header(cells: DataFrame, sheets: DataFrame | None = None) -> DataFram
         F.col("_marker").isNotNull().alias("marker_found"))
 
 
-def data_sheets(cells: DataFrame) -> DataFrame:
+def data_sheets(cells: DataFrame, sheets: DataFrame | None = None) -> DataFrame:
     """The data sheet and header row of every consents, rental and rate workbook that has one."""
-    sheets = workbook_sheets(cells)
+    sheets = workbook_sheets(cells) if sheets is None else sheets
     consents = sheets.where((F.col("family") == "consents") & F.col("has_consents_sheet")).select(
         "path", "family", F.lit(CONSENTS_SHEET).alias("sheet"), F.lit(CONSENTS_HEADER_ROW).alias("header_row"))
     rental = sheets.where((F.col("family") == "rental") & F.col("has_rental_sheet")).select(

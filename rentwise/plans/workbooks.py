@@ -76,9 +76,14 @@ class Workbooks:
     def unreadable(self) -> DataFrame:
         return unreadable_files(self.decoded)
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        """One row per readable workbook.  It is written, so that what follows from a path isn't worked out for every cell."""
+        return materialize(H.workbook_sheets(self.cells))
+
     @cached_property
     def sheets(self) -> DataFrame:
-        return materialize(H.data_sheets(self.cells))
+        return materialize(H.data_sheets(self.cells, self.summary))
 
     @cached_property
     def body(self) -> DataFrame:
@@ -116,6 +121,10 @@ class _Subset(Workbooks):
     def decoded(self) -> DataFrame:
         return self._only(self._full.decoded)
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        return self._only(self._full.summary)
+
     @cached_property
     def sheets(self) -> DataFrame:
         return self._only(self._full.sheets)
@@ -162,7 +171,8 @@ def choose_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header row of each rate workbook's data sheet."""
-    return H.detect_header(Workbooks.from_dir(spark, data_dir).cells)
+    wb = Workbooks.from_dir(spark, data_dir)
+    return H.detect_header(wb.cells, wb.summary)
 
 
 def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 Spark has no spreadsheet reader, so this is the one place the library runs
 Python on executors: an Arrow-batched ``mapInArrow`` over ``(path, content)``
 that calls the stdlib-only decoder in :mod:`rentwise.sources.xlsx`.  A
-workbook cannot be split, so decoding scales with the number of files.  Files
-are decoded by the task that reads them, so their bytes are never shuffled.
+workbook cannot be split, so decoding scales with the number of files.  Their
+bytes are small next to the work of decoding them, so files are first dealt out
+to all cores, however few parts the table is stored in.
 Everything downstream of the cell table is plain DataFrame work.
 """
 
@@ -27,16 +28,18 @@ DECODED_SCHEMA = StructType([
     StructField("col_idx", IntegerType()), StructField("kind", StringType()),
     StructField("text", StringType()), StructField("error", StringType()),
 ])
+# Several tasks per core even out workbooks of different sizes.
+TASKS_PER_CORE = 4
 CELL_COLUMNS = ["path", "sheet", "sheet_idx", "row_idx", "col_idx", "kind", "text"]
 
 
 def decode_workbooks(landed: DataFrame) -> DataFrame:
     """Decode every landed file; readable files give cells, others one row with ``error`` set.
 
-    ``landed`` needs ``path`` and ``content``.  As many tasks decode as read the
-    table, which follows from how it is stored.
+    ``landed`` needs ``path`` and ``content``.
     """
-    return landed.select("path", "content").mapInArrow(xlsx.decode_arrow_batches, DECODED_SCHEMA)
+    tasks = TASKS_PER_CORE * landed.sparkSession.sparkContext.defaultParallelism
+    return landed.select("path", "content").repartition(tasks, "path").mapInArrow(xlsx.decode_arrow_batches, DECODED_SCHEMA)
 
 
 def decoded_once(landed: DataFrame) -> DataFrame:

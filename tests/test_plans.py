@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from conftest import rows_of
+from rentwise.operators import sheets as H
 from rentwise.plans import models
+from rentwise.plans.workbooks import Workbooks
+from rentwise.sources.workbooks import decode_workbooks
 
 PYTHON_NODES = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -56,3 +59,14 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_file_names_are_read_once_per_workbook(spark, data_root):
+    wb = Workbooks(spark.read.parquet(str(data_root / "odd" / "landed_files.parquet")))
+    assert "substring_index" in executed_plan(H.workbook_sheets(wb.cells)).lower()
+    assert "substring_index" not in executed_plan(H.data_sheets(wb.cells, wb.summary)).lower()
+
+
+def test_workbooks_stored_in_one_part_are_decoded_by_all_cores(spark):
+    landed = spark.createDataFrame([(f"/landing/{i}.xlsx", b"") for i in range(40)], "path string, content binary").coalesce(1)
+    assert decode_workbooks(landed).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
