@@ -3,8 +3,9 @@
 The feed is read with Structured Streaming; each micro-batch is folded into
 stored state by ``foreachBatch``:
 
-* ``rows``: the snapshot rows, appended and partitioned by the month of their
-  week, so a batch only reads back the weeks it touches;
+* ``rows``: what counts of the snapshot rows (see :func:`counted_columns`),
+  appended and partitioned by the month of their week, so a batch only reads
+  back the weeks it touches;
 * ``first_seen``: each listing's earliest fetch in every batch that had it;
   the earliest of all decides the week it counts as new in;
 * ``weekly``: the result per region and week, a new version of every
@@ -32,6 +33,20 @@ def week_start(ts) -> Column:
     return F.date_sub(d, ((F.dayofweek(d) + 5) % 7).cast("int"))
 
 
+def counted_columns(snapshots: DataFrame) -> DataFrame:
+    """The columns that weekly results need, and a hash of all others in ``rest``.
+
+    Rows equal in every column stay equal, and others differ: rows of one
+    listing, fetch time, region and price are told apart by the hash.  So titles
+    and descriptions are neither shuffled nor stored.  Whether a value is null is
+    hashed too, as hashing passes over nulls.
+    """
+    used = ["listing_id", "fetched_at", "region", "asking_price"]
+    others = [F.col(f"`{c}`") for c in snapshots.columns if c not in used]
+    rest = F.xxhash64(*others, *[c.isNull() for c in others]) if others else F.lit(0).cast("long")
+    return snapshots.select(*used, rest.alias("rest"), week_start(F.col("fetched_at")).alias("week_start"))
+
+
 class WeeklyListings:
     """Stored state of the weekly listing activity, advanced one batch at a time."""
 
@@ -53,7 +68,7 @@ class WeeklyListings:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of snapshot rows into the state and the weekly result."""
-        rows = batch.withColumn("week_start", week_start(F.col("fetched_at"))).persist()
+        rows = counted_columns(batch).persist()
         try:
             self._apply(rows, batch_id)
         finally:
@@ -87,7 +102,8 @@ class WeeklyListings:
         if stored is not None:
             earlier = stored.where(F.col("week_month").isin(months) & F.col("week_start").isin(touched))
             week_rows = week_rows.unionByName(earlier.drop("week_month"))
-        week_rows = week_rows.dropDuplicates()
+        # Equal rows share a listing, so one shuffle by listing serves the de-duplication and the join below.
+        week_rows = week_rows.repartition("listing_id").dropDuplicates()
 
         # Few files per week: a batch spanning many weeks writes one file per week, a batch of a
         # few weeks still spreads each week over several tasks.

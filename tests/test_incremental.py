@@ -13,7 +13,7 @@ from rentwise.operators.staging import stg_listings
 from rentwise.plans.listing_state import ListingHistory, ListingState
 from rentwise.plans.workbooks import Workbooks
 from rentwise.streaming.landing import run_landing_stream
-from rentwise.streaming.listings import run_weekly_stream
+from rentwise.streaming.listings import WeeklyListings, run_weekly_stream
 
 
 def test_listing_state_merges_batches_in_any_order(spark, data_root):
@@ -60,6 +60,20 @@ def test_weekly_stream_survives_restart(spark, data_root):
     assert rows_of(got.collect()) == rows_of(want)
 
 
+def test_weekly_stream_stores_only_what_counts(spark):
+    columns = ["listing_id", "fetched_at", "region", "asking_price", "district", "suburb", "title"]
+    one = "1, timestamp'2024-01-03 10:00:00', 'North', "
+    # Made-up listings: one row twice, and rows that differ only in a column that no result shows.
+    rows = spark.sql(f"""select * from values ({one}100.0D, null, 'Bay', 'A'), ({one}100.0D, null, 'Bay', 'A'), ({one}100.0D, 'Bay', null, 'A'),
+                         ({one}100.0D, null, 'Bay', 'B'), ({one}500.0D, null, 'Bay', 'A')""").toDF(*columns)
+    state = WeeklyListings(spark, tempfile.mkdtemp(prefix="rentwise-stored-weekly-"))
+    state.apply(rows, 0)
+    state.apply(rows.limit(2), 1)
+    assert [(r.listings, r.new_listings, r.avg_asking_price) for r in state.result().collect()] == [(1, 1, 200.0)]
+    stored = spark.read.parquet(f"{state.folder}/rows")
+    assert not {"title", "district", "suburb"} & set(stored.columns)
+
+
 def test_landing_stream_cleans_each_file_once(spark, data_root):
     data_dir = data_root / "sf0.01"
     source = _split(str(data_dir / "landed_files.parquet"), 3)
