@@ -24,6 +24,7 @@ from rentwise.plans.workbooks import Workbooks, chosen_rate_files, drop_day
 from rentwise.session import job_folder, materialize, new_version, path_exists, publish_table, read_published
 from rentwise.sources import releases as R
 from rentwise.sources.tables import RAW_CONSENTS_COLUMNS, RAW_RATES_COLUMNS, RAW_RENTAL_COLUMNS, conform, read_table
+from rentwise.sources.workbooks import TASKS_PER_CORE
 
 RAW_TABLE_NAMES = {"building_consents": "BUILDING_CONSENTS", "hud_rental_index": "HUD_RENTAL_INDEX",
                    "mortgage_rates": "MORTGAGE_RATES"}
@@ -56,7 +57,9 @@ def write_snapshots(requests: DataFrame, landed: DataFrame) -> DataFrame:
     new = materialize(wanted.join(_newest_snapshots(spark), [*SNAPSHOT_KEY, *SNAPSHOT_FILE], "left_anti").drop("length", "modification_time"))
     if not new.isEmpty():
         rows = new.join(landed.select(*SNAPSHOT_FILE, "content"), "path").withColumn("version", F.lit(new_version()))
-        rows.write.mode("append").partitionBy(*SNAPSHOT_KEY, "version").parquet(job_folder(spark, "source_snapshots"))
+        # Each partition gets one small file; all cores share in making them.
+        tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        rows.repartition(tasks, "path", *SNAPSHOT_KEY).write.mode("append").partitionBy(*SNAPSHOT_KEY, "version").parquet(job_folder(spark, "source_snapshots"))
     stored = current_snapshots(spark).drop("request_id")
     return wanted.select(*SNAPSHOT_KEY, "request_id").join(stored, SNAPSHOT_KEY)
 
@@ -100,7 +103,7 @@ def ingest_stats_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = materialize(R.latest_release(requests, landed.select("path")))
     write_snapshots(requests, landed)
     wb = Workbooks.for_paths(spark, data_dir, chosen.where(F.col("path").isNotNull()))
-    sheets = H.workbook_sheets(wb.cells)
+    sheets = wb.summary
     counts = (wb.consents_cells.groupBy("path").agg(F.count_distinct("row_idx").alias("n"))
               .unionByName(wb.rental_rows.groupBy("path").agg(F.count(F.lit(1)).alias("n"))))
     report = (chosen.join(sheets.select("path", F.lit(True).alias("readable"), "has_consents_sheet",
@@ -130,7 +133,7 @@ def ingest_rate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_table(spark, data_dir, "landed_files")
     chosen = materialize(R.resolve_rate_files(requests, landed.select("path")))
     wb = Workbooks.for_paths(spark, data_dir, chosen.where(F.col("path").isNotNull()))
-    sheets = H.workbook_sheets(wb.cells).select("path", F.lit(True).alias("readable"), F.lit(True).alias("has_sheet"))
+    sheets = wb.summary.select("path", F.lit(True).alias("readable"), F.lit(True).alias("has_sheet"))
     stats = wb.rate_rows.groupBy("path").agg(
         F.count(F.lit(1)).alias("n"), F.min("date").alias("lo"), F.max("date").alias("hi"))
     report = chosen.join(sheets, "path", "left").withColumn("status", _status("path", "readable", "has_sheet")) \
@@ -176,7 +179,7 @@ def drop_loads(requests: DataFrame, landed: DataFrame,
         wb = Workbooks(landed.join(wanted.distinct(), "path", "left_semi"))
     else:
         wb = open_workbooks(wanted)
-    sheets = H.workbook_sheets(wb.cells)
+    sheets = wb.summary
 
     consents_src = stats_chosen.where(F.col("source") == "building_consents").join(
         sheets.where(F.col("has_consents_sheet")).select("path"), "path")

@@ -61,8 +61,8 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def test_file_names_are_read_once_per_workbook(spark, data_root):
-    wb = Workbooks(spark.read.parquet(str(data_root / "odd" / "landed_files.parquet")))
+def test_file_names_are_read_once_per_workbook(spark):
+    wb = Workbooks(spark.createDataFrame([("/landing/hb21-monthly.xlsx", b"")], "path string, content binary"))
     assert "substring_index" in executed_plan(H.workbook_sheets(wb.cells)).lower()
     assert "substring_index" not in executed_plan(H.data_sheets(wb.cells, wb.summary)).lower()
 
